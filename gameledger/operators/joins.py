@@ -19,3 +19,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where NULL matches NULL, as a group key does.
+
+    Spark plans ``<=>`` keys as an ordinary hash or sort-merge join.
+    """
+    renamed = right.select(
+        *[F.col(k).alias(f"_rk_{k}") for k in keys], *[c for c in right.columns if c not in keys]
+    )
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_rk_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, how).drop(*[f"_rk_{k}" for k in keys])

@@ -10,13 +10,17 @@ session's ``spark.checkpoint.dir`` and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gameledger.operators import checks, cleaning
-from gameledger.plans import reports, warehouse
+
+from gameledger.operators import approx, checks, cleaning
+from gameledger.plans import models, payers, quality, reports, revenue, warehouse
 from gameledger.plans.warehouse import Warehouse
 from gameledger.session import new_run_folder
 from gameledger.sources import json_lines, rates
-from gameledger.sources.tables import read_table
+from gameledger.sources.tables import read_table, table_path
+from gameledger.streaming import jobs as streams
+from gameledger.schemas import RAW_PURCHASES, RAW_REGISTRATIONS
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -235,3 +239,272 @@ def cohort_revenue_horizons(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cohort_payer_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.cohort_payer_conversion(*_ut(spark, base_dir))
+
+
+# ------------------------------------------------------------------ revenue
+
+
+def daily_revenue_usd(spark: SparkSession, base_dir: str) -> DataFrame:
+    return revenue.daily_revenue_usd(_t(spark, base_dir, "payment_fact"))
+
+
+def revenue_running_total_by_app(spark: SparkSession, base_dir: str) -> DataFrame:
+    return revenue.revenue_running_total_by_app(_t(spark, base_dir, "payment_fact"))
+
+
+def rolling_7day_revenue_by_app(spark: SparkSession, base_dir: str) -> DataFrame:
+    return revenue.rolling_7day_revenue_by_app(_t(spark, base_dir, "payment_fact"))
+
+
+def country_revenue_rank_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return revenue.country_revenue_rank_by_month(*_ut(spark, base_dir))
+
+
+def top_spenders_per_app(spark: SparkSession, base_dir: str) -> DataFrame:
+    return revenue.top_spenders_per_app(*_ut(spark, base_dir))
+
+
+def revenue_by_payment_provider(spark: SparkSession, base_dir: str) -> DataFrame:
+    return revenue.revenue_by_payment_provider(_t(spark, base_dir, "payment_fact"))
+
+
+def currency_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return revenue.currency_mix(_t(spark, base_dir, "payment_fact"))
+
+
+def revenue_by_level_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    return revenue.revenue_by_level_band(_t(spark, base_dir, "payment_fact"))
+
+
+def hourly_purchase_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return revenue.hourly_purchase_profile(_t(spark, base_dir, "payment_fact"))
+
+
+def revenue_by_app_version(spark: SparkSession, base_dir: str) -> DataFrame:
+    return revenue.revenue_by_app_version(_t(spark, base_dir, "payment_fact"))
+
+
+def user_purchase_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return revenue.user_purchase_summary(*_ut(spark, base_dir))
+
+
+def daily_new_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    return revenue.daily_new_users(_t(spark, base_dir, "player_dim"))
+
+
+def monthly_cohort_revenue_by_app(spark: SparkSession, base_dir: str) -> DataFrame:
+    return revenue.monthly_cohort_revenue_by_app(*_ut(spark, base_dir))
+
+
+def ltv_curve_by_cohort_week(spark: SparkSession, base_dir: str) -> DataFrame:
+    return revenue.ltv_curve_by_cohort_week(*_ut(spark, base_dir))
+
+
+# ------------------------------------------------------------------ payers
+
+
+def first_purchase_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
+    return payers.first_purchase_per_user(*_ut(spark, base_dir)).drop("app_name")
+
+
+def first_purchase_delay_buckets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return payers.first_purchase_delay_buckets(*_ut(spark, base_dir))
+
+
+def repeat_purchase_rate_by_app(spark: SparkSession, base_dir: str) -> DataFrame:
+    return payers.repeat_purchase_rate_by_app(*_ut(spark, base_dir))
+
+
+def payer_weekly_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return payers.payer_weekly_retention(_t(spark, base_dir, "payment_fact"))
+
+
+def inter_purchase_gap_by_app(spark: SparkSession, base_dir: str) -> DataFrame:
+    return payers.inter_purchase_gap_by_app(*_ut(spark, base_dir))
+
+
+def whale_revenue_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return payers.whale_revenue_share(*_ut(spark, base_dir))
+
+
+def country_mismatch_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    return payers.country_mismatch_purchases(*_ut(spark, base_dir))
+
+
+def platform_mismatch_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    return payers.platform_mismatch_purchases(*_ut(spark, base_dir))
+
+
+# ------------------------------------------------------------------ data quality
+
+
+def raw_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.raw_column_profile(
+        {
+            "register_log": _t(spark, base_dir, "register_log"),
+            "purchase_log": _t(spark, base_dir, "purchase_log"),
+        }
+    )
+
+
+def duplicate_purchase_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.duplicate_purchase_lines(_t(spark, base_dir, "purchase_log"))
+
+
+def late_arriving_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.late_arriving_purchases(_t(spark, base_dir, "purchase_log"))
+
+
+def refund_lines_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.refund_lines_summary(_t(spark, base_dir, "purchase_log"))
+
+
+def _span(spark: SparkSession, base_dir: str):
+    row = rates.purchase_date_span(_t(spark, base_dir, "purchase_log")).first()
+    return row["first_day"], row["last_day"]
+
+
+def lit_date(text: str):
+    return F.lit(text).cast("date")
+
+
+def _fx_in_span(spark: SparkSession, base_dir: str):
+    first, last = _span(spark, base_dir)
+    fx = _rates(spark, base_dir).where(
+        (F.col("rate_date") >= lit_date(first)) & (F.col("rate_date") <= lit_date(last))
+    )
+    return fx, first, last
+
+
+def unpriced_transactions_by_reason(spark: SparkSession, base_dir: str) -> DataFrame:
+    fx, _, _ = _fx_in_span(spark, base_dir)
+    return quality.unpriced_transactions_by_reason(_priced(spark, base_dir), fx)
+
+
+def fx_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    fx, first, last = _fx_in_span(spark, base_dir)
+    return quality.fx_coverage_gaps(fx, first, last)
+
+
+def fx_rate_jumps(spark: SparkSession, base_dir: str) -> DataFrame:
+    fx, _, _ = _fx_in_span(spark, base_dir)
+    return quality.fx_rate_jumps(fx)
+
+
+def loaded_amount_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.loaded_amount_drift(_t(spark, base_dir, "payment_fact"), _priced(spark, base_dir))
+
+
+def user_dim_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.user_dim_drift(_t(spark, base_dir, "player_dim"), _staged(spark, base_dir))
+
+
+def reinstall_registrations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.reinstall_registrations(_t(spark, base_dir, "register_log"))
+
+
+def log_file_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.log_file_manifest(_t(spark, base_dir, "log_lines"))
+
+
+# ------------------------------------------------------------------ approximate
+
+
+def approx_daily_payers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_daily_payers(_t(spark, base_dir, "payment_fact"))
+
+
+def approx_distinct_users_by_app_platform(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_distinct_users_by_app_platform(_t(spark, base_dir, "register_log"))
+
+
+def approx_payer_revenue_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    users, transactions = _ut(spark, base_dir)
+    spend = (
+        reports.per_user_transactions(transactions)
+        .join(users.select("user_id", "app_name"), "user_id")
+        .select("app_name", "revenue")
+    )
+    q = approx.approx_quantiles(spend, ["app_name"], "revenue", [0.5, 0.9, 0.99])
+    return q.select(
+        "app_name",
+        F.col("n").alias("payers"),
+        F.col("_q")[0].cast("decimal(28,2)").alias("p50"),
+        F.col("_q")[1].cast("decimal(28,2)").alias("p90"),
+        F.col("_q")[2].cast("decimal(28,2)").alias("p99"),
+    )
+
+
+def approx_top_devices_by_payers(spark: SparkSession, base_dir: str) -> DataFrame:
+    users, transactions = _ut(spark, base_dir)
+    paying = users.select("user_id", "client_mobile_device").join(
+        transactions.select("user_id").distinct(), "user_id", "left_semi"
+    )
+    return approx.heavy_hitters(paying, "client_mobile_device", 0.015).withColumnRenamed(
+        "count", "payers"
+    )
+
+
+def sample_purchases_by_app(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    return approx.sample_by_key(_t(spark, base_dir, "purchase_log"), 0.01, seed)
+
+
+# ------------------------------------------------------------------ models
+
+
+def payer_propensity_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.payer_propensity_model(*_ut(spark, base_dir))
+
+
+def weekly_revenue_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.weekly_revenue_forecast(_t(spark, base_dir, "payment_fact"))
+
+
+def ltv30_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.ltv30_forecast(*_ut(spark, base_dir))
+
+
+def payer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.payer_segments(*_ut(spark, base_dir))
+
+
+# ------------------------------------------------------------------ streaming
+
+
+def _stream_folder(spark: SparkSession, job: str) -> tuple[str, str]:
+    root = new_run_folder(spark, job)
+    return f"{root}/sink", f"{root}/checkpoint"
+
+
+def _purchase_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return streams.read_log_stream(spark, table_path(base_dir, "purchase_log"), RAW_PURCHASES)
+
+
+def stream_purchase_pricing(spark: SparkSession, base_dir: str) -> DataFrame:
+    sink, ckpt = _stream_folder(spark, "stream_purchase_pricing")
+    return streams.run_purchase_pricing(
+        spark, _purchase_stream(spark, base_dir), _staged(spark, base_dir), _rates(spark, base_dir), sink, ckpt
+    )
+
+
+def stream_first_registration(spark: SparkSession, base_dir: str) -> DataFrame:
+    sink, ckpt = _stream_folder(spark, "stream_first_registration")
+    stream = streams.read_log_stream(spark, table_path(base_dir, "register_log"), RAW_REGISTRATIONS)
+    return streams.run_first_registration(spark, stream, sink, ckpt)
+
+
+def stream_hourly_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    sink, ckpt = _stream_folder(spark, "stream_hourly_purchases")
+    return streams.run_hourly_purchases(spark, _purchase_stream(spark, base_dir), sink, ckpt)
+
+
+def stream_hourly_purchases_watermarked(spark: SparkSession, base_dir: str) -> DataFrame:
+    sink, ckpt = _stream_folder(spark, "stream_hourly_purchases_watermarked")
+    return streams.run_hourly_purchases(
+        spark, _purchase_stream(spark, base_dir), sink, ckpt, watermark="6 hours"
+    )
+
+
+def stream_first_seen_transaction_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    sink, ckpt = _stream_folder(spark, "stream_first_seen_transaction_ids")
+    return streams.run_first_seen_transaction_ids(spark, _purchase_stream(spark, base_dir), sink, ckpt)

@@ -33,62 +33,53 @@ INTEGER_TEXT = r"^[+-]?\d+$"
 DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
-def _is_number_type(t: Column) -> Column:
-    return t.isin(*_INTEGER_TYPES, "FLOAT", "DOUBLE") | t.startswith("DECIMAL")
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
-def _field(variant: Column, name: str) -> tuple[Column, Column]:
-    """The field as a VARIANT and the name of its JSON type (NULL when absent)."""
-    fv = F.variant_get(variant, f"$.{name}", "variant")
-    return fv, F.schema_of_variant(fv)
+def _is_number_type(t: Column) -> Column:
+    return t.isin(*_INTEGER_TYPES, "FLOAT", "DOUBLE") | t.startswith("DECIMAL")
 
 
 def _absent(t: Column) -> Column:
     return t.isNull() | (t == "VOID")
 
 
-def _text(variant: Column, name: str) -> tuple[Column, Column]:
-    fv, t = _field(variant, name)
+# Each converter takes the field as a VARIANT column and the name of its JSON
+# type, and returns (typed value, conversion ok).
+
+
+def _text(fv: Column, t: Column) -> tuple[Column, Column]:
     ok = _absent(t) | (t == "STRING")
-    value = F.when(t == "STRING", F.variant_get(fv, "$", "string"))
-    return value, ok
+    return F.when(t == "STRING", F.variant_get(fv, "$", "string")), ok
 
 
-def _datetime(variant: Column, name: str) -> tuple[Column, Column]:
-    fv, t = _field(variant, name)
+def _datetime(fv: Column, t: Column) -> tuple[Column, Column]:
     text = F.variant_get(fv, "$", "string")
     wall_clock = F.regexp_replace(F.regexp_replace(text, "Z$", ""), "T", " ")
     from_text = F.when(text.rlike(DATETIME_TEXT), wall_clock.try_cast("timestamp_ntz"))
-    millis = F.variant_get(fv, "$", "bigint")
-    from_epoch = F.timestamp_add("MILLISECOND", millis, _EPOCH)
+    from_epoch = F.timestamp_add("MILLISECOND", F.variant_get(fv, "$", "bigint"), _epoch())
     value = F.when(t == "STRING", from_text).when(t.isin(*_INTEGER_TYPES), from_epoch)
-    ok = _absent(t) | value.isNotNull()
-    return value, ok
+    return value, _absent(t) | value.isNotNull()
 
 
-def _smallint(variant: Column, name: str) -> tuple[Column, Column]:
-    fv, t = _field(variant, name)
+def _smallint(fv: Column, t: Column) -> tuple[Column, Column]:
     text = F.variant_get(fv, "$", "string")
     as_long = F.when(t.isin(*_INTEGER_TYPES), F.variant_get(fv, "$", "bigint")).when(
         (t == "STRING") & text.rlike(INTEGER_TEXT), text.try_cast("bigint")
     )
-    in_range = as_long.between(-32768, 32767)
-    value = F.when(in_range, as_long.cast("smallint"))
-    ok = _absent(t) | value.isNotNull()
-    return value, ok
+    value = F.when(as_long.between(-32768, 32767), as_long.cast("smallint"))
+    return value, _absent(t) | value.isNotNull()
 
 
-def _double(variant: Column, name: str) -> tuple[Column, Column]:
-    fv, t = _field(variant, name)
+def _double(fv: Column, t: Column) -> tuple[Column, Column]:
     text = F.variant_get(fv, "$", "string")
     value = F.when(_is_number_type(t), F.variant_get(fv, "$", "double")).when(
         (t == "STRING") & text.rlike(DECIMAL_TEXT), text.try_cast("double")
     )
-    ok = _absent(t) | value.isNotNull()
-    return value, ok
+    return value, _absent(t) | value.isNotNull()
 
 
 _CONVERTERS = {
@@ -109,60 +100,62 @@ def parse_lines(lines: DataFrame, log: str) -> DataFrame:
     """Parse the non-blank lines of one log.
 
     Returns ``line_id, file_name, line_no, line, blank, reason`` and the log's
-    typed fields.  Typed fields of a rejected line are NULL.
+    typed fields.  Typed fields of a line rejected as malformed or mistyped
+    are NULL; a line rejected only for width keeps them.
+
+    The work is staged (parse, pick fields, name their JSON types, convert)
+    so every VARIANT extraction is computed once per line and each stage's
+    generated code stays small.
     """
     fields = LOG_FIELDS[log]
-    scoped = lines.where(log_name(F.col("file_name")) == log)
-    variant = F.try_parse_json(F.col("line"))
-    parsed = scoped.select(
+    base = ["line_id", "file_name", "line_no", "line", "blank"]
+    parsed = lines.where(log_name(F.col("file_name")) == log).select(
         "line_id",
         "file_name",
         "line_no",
         "line",
         F.col("line").rlike(r"^\s*$").alias("blank"),
-        variant.alias("_v"),
+        F.try_parse_json(F.col("line")).alias("_v"),
+    )
+    picked = parsed.select(
+        *base,
+        F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)).alias("_object"),
+        *[F.variant_get("_v", f"$.{n}", "variant").alias(f"_v_{n}") for n in fields],
     )
-    v = F.col("_v")
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    values: dict[str, Column] = {}
-    oks: list[Column] = []
-    for name in fields:
-        value, ok = _CONVERTERS.get(name, _text)(v, name)
-        values[name] = value
+    typed_names = picked.select(
+        *base,
+        "_object",
+        *[F.col(f"_v_{n}") for n in fields],
+        *[F.schema_of_variant(f"_v_{n}").alias(f"_t_{n}") for n in fields],
+    )
+    converted = []
+    oks = []
+    for n in fields:
+        value, ok = _CONVERTERS.get(n, _text)(F.col(f"_v_{n}"), F.col(f"_t_{n}"))
+        converted.append(value.alias(f"_f_{n}"))
         oks.append(ok)
-    types_ok = reduce(lambda a, b: a & b, oks)
+    values = typed_names.select(
+        *base,
+        "_object",
+        reduce(lambda a, b: a & b, oks).alias("_types_ok"),
+        *converted,
+    )
     too_wide = [
-        F.coalesce(F.length(_width_value(name, values[name])) > WIDTHS[name], F.lit(False))
-        for name in fields
-        if name in WIDTHS
+        F.coalesce(F.length(_width_value(n, F.col(f"_f_{n}"))) > WIDTHS[n], F.lit(False))
+        for n in fields
+        if n in WIDTHS
     ]
-    width_ok = ~reduce(lambda a, b: a | b, too_wide)
     reason = (
         F.when(F.col("blank"), F.lit(None))
-        .when(~is_object, F.lit("malformed"))
-        .when(~types_ok, F.lit("type"))
-        .when(~width_ok, F.lit("width"))
+        .when(~F.col("_object"), F.lit("malformed"))
+        .when(~F.col("_types_ok"), F.lit("type"))
+        .when(reduce(lambda a, b: a | b, too_wide), F.lit("width"))
     )
-    well_typed = ~F.col("blank") & (
-        F.col("_reason").isNull() | (F.col("_reason") == "width")
-    )
-    typed = [F.when(well_typed, F.col(f"_f_{n}")).alias(n) for n in fields]
-    return parsed.select(
-        "line_id",
-        "file_name",
-        "line_no",
-        "line",
-        "blank",
-        reason.alias("_reason"),
-        *[values[n].alias(f"_f_{n}") for n in fields],
-    ).select(
-        "line_id",
-        "file_name",
-        "line_no",
-        "line",
-        "blank",
-        F.col("_reason").alias("reason"),
-        *typed,
+    well_typed_line = ~F.col("blank") & F.col("_object") & F.col("_types_ok")
+    return values.select(
+        *base,
+        reason.cast("string").alias("reason"),
+        *[F.when(well_typed_line, F.col(f"_f_{n}")).alias(n) for n in fields],
     )
 
 
