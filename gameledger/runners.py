@@ -47,9 +47,10 @@ def _priced(spark: SparkSession, base_dir: str, asof_days: int | None = None) ->
 
 
 def _new_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _staged(spark, base_dir).join(
+    staged = _staged(spark, base_dir)
+    return staged.join(
         _t(spark, base_dir, "player_dim").select("user_id"), "user_id", "left_anti"
-    )
+    ).select(*staged.columns)
 
 
 def _new_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -170,7 +171,7 @@ def seeded_warehouse(spark: SparkSession, base_dir: str, job: str) -> Warehouse:
     return wh
 
 
-def _build_inputs(spark: SparkSession, base_dir: str, wh: Warehouse):
+def build_inputs(spark: SparkSession, base_dir: str, wh: Warehouse):
     fx = warehouse.refresh_fx_rates(
         _t(spark, base_dir, "rate_payloads"), _t(spark, base_dir, "purchase_log"), wh
     )
@@ -179,17 +180,17 @@ def _build_inputs(spark: SparkSession, base_dir: str, wh: Warehouse):
 
 def warehouse_build(spark: SparkSession, base_dir: str) -> DataFrame:
     wh = seeded_warehouse(spark, base_dir, "warehouse_build")
-    return warehouse.build_warehouse(*_build_inputs(spark, base_dir, wh), wh)
+    return warehouse.build_warehouse(*build_inputs(spark, base_dir, wh), wh)
 
 
 def warehouse_build_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     wh = seeded_warehouse(spark, base_dir, "warehouse_build_quarantine")
-    return warehouse.build_warehouse_quarantine(*_build_inputs(spark, base_dir, wh), wh)
+    return warehouse.build_warehouse_quarantine(*build_inputs(spark, base_dir, wh), wh)
 
 
 def kpi_after_load(spark: SparkSession, base_dir: str) -> DataFrame:
     wh = seeded_warehouse(spark, base_dir, "kpi_after_load")
-    warehouse.build_warehouse_quarantine(*_build_inputs(spark, base_dir, wh), wh)
+    warehouse.build_warehouse_quarantine(*build_inputs(spark, base_dir, wh), wh)
     return wh.read("kpi_summary")
 
 
