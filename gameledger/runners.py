@@ -18,7 +18,7 @@ from gameledger.plans import models, payers, quality, reports, revenue, warehous
 from gameledger.plans.warehouse import Warehouse
 from gameledger.session import new_run_folder
 from gameledger.sources import json_lines, rates
-from gameledger.sources.tables import read_table, table_path
+from gameledger.sources.tables import read_table
 from gameledger.streaming import jobs as streams
 from gameledger.schemas import RAW_PURCHASES, RAW_REGISTRATIONS
 
@@ -478,7 +478,7 @@ def _stream_folder(spark: SparkSession, job: str) -> tuple[str, str]:
 
 
 def _purchase_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return streams.read_log_stream(spark, table_path(base_dir, "purchase_log"), RAW_PURCHASES)
+    return streams.read_log_stream(spark, base_dir, RAW_PURCHASES, file_glob="purchase_log.parquet")
 
 
 def stream_purchase_pricing(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -490,7 +490,9 @@ def stream_purchase_pricing(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_first_registration(spark: SparkSession, base_dir: str) -> DataFrame:
     sink, ckpt = _stream_folder(spark, "stream_first_registration")
-    stream = streams.read_log_stream(spark, table_path(base_dir, "register_log"), RAW_REGISTRATIONS)
+    stream = streams.read_log_stream(
+        spark, base_dir, RAW_REGISTRATIONS, file_glob="register_log.parquet"
+    )
     return streams.run_first_registration(spark, stream, sink, ckpt)
 
 
