@@ -1,9 +1,15 @@
-"""DuckDB SQL stating the expected result of report jobs, over tables registered as views.
+"""DuckDB SQL stating the expected result of jobs, over tables registered as views.
 
 Each ``<job>.sql`` reads the input tables by their names (``player_dim``,
-``payment_fact``, ``register_log``, ``purchase_log``...).  Ratios are computed
-in integer cents and rounded half away from zero with integer arithmetic, so
-the SQL does not depend on how an engine divides decimals.
+``payment_fact``, ``register_log``, ``purchase_log``, ``rate_payloads``...).
+Ratios are computed in integer cents and rounded half away from zero with
+integer arithmetic, so the SQL does not depend on how an engine divides
+decimals.
+
+Shared steps (usable rates, staged users, priced purchases) are kept once in
+``fragments/<name>.sql``.  A job file whose first line is
+``-- uses: a, b`` is run with those steps as common table expressions, in
+that order, around the rest of the file.
 """
 
 from __future__ import annotations
@@ -11,10 +17,21 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
+_USES = "-- uses:"
+
+
+def _fragment(name: str) -> str:
+    return (_HERE / "fragments" / f"{name}.sql").read_text().strip()
 
 
 def reference_sql(job: str) -> str:
-    return (_HERE / f"{job}.sql").read_text()
+    text = (_HERE / f"{job}.sql").read_text()
+    first, _, rest = text.partition("\n")
+    if not first.startswith(_USES):
+        return text
+    names = [n.strip() for n in first[len(_USES):].split(",") if n.strip()]
+    ctes = ",\n".join(f"{n} AS (\n{_fragment(n)}\n)" for n in names)
+    return f"WITH {ctes}\nSELECT * FROM (\n{rest.strip()}\n) AS result"
 
 
 def available() -> list[str]:
