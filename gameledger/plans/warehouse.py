@@ -28,6 +28,7 @@ from gameledger.operators.checks import (
     user_key_violations,
 )
 from gameledger.operators.cleaning import priced_transactions, staged_users
+from gameledger.operators.joins import bounded_broadcast
 from gameledger.plans.reports import kpi_summary
 from gameledger.schemas import (
     FX_RATES,
@@ -297,8 +298,13 @@ def build_warehouse_quarantine(
     staged, new_users, new_transactions = _new_rows(
         registrations, purchases, rates, users, transactions
     )
-    duplicate_users = user_key_violations(staged, users).select(
-        "user_id", F.lit(True).alias("_dup")
+    # Violations are rare, so the keys they name are a small set: each set is
+    # broadcast after a size check and the new rows are marked without being
+    # shuffled by user.
+    new_users = new_users.select(*REGISTRATION_FIELDS).checkpoint()
+    new_transactions = new_transactions.checkpoint()
+    duplicate_users = bounded_broadcast(
+        user_key_violations(staged, users).select("user_id", F.lit(True).alias("_dup"))
     )
     users_flagged = (
         new_users.join(duplicate_users, "user_id", "left")
@@ -312,23 +318,26 @@ def build_warehouse_quarantine(
         .checkpoint()
     )
     valid_users = users_flagged.where(F.col("reason").isNull()).select(*USER_COLUMNS)
-    duplicate_ids = transaction_key_violations(transactions, new_transactions).select(
-        "order_transaction_id", F.lit(True).alias("_dup")
+    duplicate_ids = bounded_broadcast(
+        transaction_key_violations(transactions, new_transactions).select(
+            "order_transaction_id", F.lit(True).alias("_dup")
+        )
     )
-    known = (
-        users.select("user_id")
-        .unionByName(valid_users.select("user_id"))
+    known = users.select("user_id").unionByName(valid_users.select("user_id"))
+    orphan_ids = bounded_broadcast(
+        new_transactions.select("user_id")
         .distinct()
-        .withColumn("_known", F.lit(True))
+        .join(known, "user_id", "left_anti")
+        .withColumn("_orphan", F.lit(True))
     )
     tx_flagged = (
         new_transactions.join(duplicate_ids, "order_transaction_id", "left")
-        .join(known, "user_id", "left")
+        .join(orphan_ids, "user_id", "left")
         .withColumn(
             "reason",
             F.when(F.col("_dup"), F.lit("duplicate_key"))
             .when(over_width(new_transactions), F.lit("width"))
-            .when(F.col("_known").isNull(), F.lit("orphan")),
+            .when(F.col("_orphan"), F.lit("orphan")),
         )
         .select(*TRANSACTION_COLUMNS, "reason")
         .checkpoint()
