@@ -16,9 +16,14 @@ HLL_LG_K = 14
 
 
 def approx_distinct(col) -> Column:
-    """Estimated distinct non-null values, rounded to a whole count."""
+    """Estimated distinct non-null text values, rounded to a whole count.
+
+    The sketch skips empty strings, and ``''`` is a real id here, so every
+    value is prefixed with one character first (distinct values stay distinct).
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(c, HLL_LG_K))).cast("bigint")
+    keyed = F.concat(F.lit("#"), c.cast("string"))
+    return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(keyed, HLL_LG_K))).cast("bigint")
 
 
 def approx_daily_payers(transactions: DataFrame) -> DataFrame:
