@@ -11,23 +11,44 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gameledger.operators.joins import bounded_broadcast
 from gameledger.schemas import WIDTHS
 
 
 def user_key_violations(staged: DataFrame, users: DataFrame) -> DataFrame:
-    """Users with more than one staged row; ``loaded`` when already in ``users``."""
-    loaded = users.select("user_id").distinct().withColumn("loaded", F.lit(True))
-    return (
+    """Users with more than one staged row; ``loaded`` when already in ``users``.
+
+    Only the user ids of the table are read, semi-joined against the
+    violating ids (few), so the join output stays small.
+    """
+    repeated = (
         staged.groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("staged_rows"))
         .where(F.col("staged_rows") > 1)
-        .join(loaded, "user_id", "left")
-        .select("user_id", "staged_rows", F.coalesce("loaded", F.lit(False)).alias("loaded"))
     )
+    loaded = (
+        users.select("user_id")
+        .join(repeated.select("user_id"), "user_id", "left_semi")
+        .distinct()
+        .withColumn("loaded", F.lit(True))
+    )
+    return repeated.join(loaded, "user_id", "left").select(
+        "user_id", "staged_rows", F.coalesce("loaded", F.lit(False)).alias("loaded")
+    )
+
 
+def transaction_key_violations(existing: DataFrame, new: DataFrame, new_ids_only: bool = False) -> DataFrame:
+    """Transaction ids that would occur more than once after appending ``new``.
 
-def transaction_key_violations(existing: DataFrame, new: DataFrame) -> DataFrame:
-    """Transaction ids that would occur more than once after appending ``new``."""
+    With ``new_ids_only`` the existing table is first cut down to the ids of
+    the new rows by a semi-join whose key set is broadcast when its size is
+    within the checked bound, so a large transaction table is scanned on one
+    column but never shuffled.  Ids repeated only among existing rows are then
+    left to the post-load row-count check.
+    """
+    if new_ids_only:
+        ids = bounded_broadcast(new.select("order_transaction_id").distinct())
+        existing = existing.join(ids, "order_transaction_id", "left_semi")
     both = existing.select(
         "order_transaction_id", "user_id", F.lit(1).alias("_existing"), F.lit(0).alias("_new")
     ).unionByName(

@@ -256,7 +256,7 @@ def build_warehouse(
     problems = {
         "user_key_violations": user_key_violations(staged, users).count(),
         "transaction_key_violations": transaction_key_violations(
-            transactions, new_transactions
+            transactions, new_transactions, new_ids_only=True
         ).count(),
         "orphan_transactions": orphan_transactions(new_transactions, users, new_users).count(),
         "width_violations": new_users.where(over_width(new_users)).count()
@@ -319,7 +319,7 @@ def build_warehouse_quarantine(
     )
     valid_users = users_flagged.where(F.col("reason").isNull()).select(*USER_COLUMNS)
     duplicate_ids = bounded_broadcast(
-        transaction_key_violations(transactions, new_transactions).select(
+        transaction_key_violations(transactions, new_transactions, new_ids_only=True).select(
             "order_transaction_id", F.lit(True).alias("_dup")
         )
     )
