@@ -16,6 +16,7 @@ from gameledger.functions.money import ratio, sum_money
 from gameledger.operators.joins import bounded_broadcast, join_null_safe
 from gameledger.operators.selection import kth_smallest
 from gameledger.plans.reports import per_user_transactions
+from gameledger.session import staged
 
 DOLLARS = "order_amount_gross_dollar"
 
@@ -167,7 +168,7 @@ def purchase_gaps(transactions: DataFrame) -> DataFrame:
 def inter_purchase_gap_by_app(users: DataFrame, transactions: DataFrame) -> DataFrame:
     """Per registration app: number of gaps, lower median gap and mean gap, in hours."""
     gaps = purchase_gaps(transactions).join(users.select("user_id", "app_name"), "user_id")
-    gaps = gaps.select("app_name", "gap_hours").checkpoint()
+    gaps = staged(gaps.select("app_name", "gap_hours"), "purchase_gaps")
     median = kth_smallest(gaps, ["app_name"], "gap_hours", 0.5, lambda n: F.ceil(n / 2))
     means = gaps.groupBy("app_name").agg(F.avg("gap_hours").alias("mean_gap_hours"))
     return join_null_safe(median, means, ["app_name"]).select(
@@ -191,8 +192,8 @@ def whale_revenue_share(users: DataFrame, transactions: DataFrame, top_fraction:
         .where(F.col("revenue").isNotNull())
         .join(users.select("user_id", "app_name"), "user_id")
         .select("app_name", "revenue")
-        .checkpoint()
     )
+    spend = staged(spend, "payer_revenue")
 
     def top_count(n):
         return F.ceil(n * F.lit(top_fraction)).cast("bigint")

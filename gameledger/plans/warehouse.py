@@ -8,14 +8,16 @@ A warehouse is a folder of Parquet tables under the cluster's shared folder:
 * ``kpi_summary``: the one-row KPI table, rebuilt after each build;
 * ``quarantine_*``: rows set aside with a reason.
 
-Every job computes its new rows once, checkpoints them to the shared folder
+Every job computes its new rows once, writes them under ``_staging/<run>``
 (cutting the lineage, so a lost executor never re-runs the cleaning), checks
-them, and only then writes.  Appends are driven by anti-joins against the
+them, and only then writes the tables.  Appends are driven by anti-joins against the
 target, so a rerun after a crash appends exactly what is missing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -30,6 +32,7 @@ from gameledger.operators.checks import (
 from gameledger.operators.cleaning import priced_transactions, staged_users
 from gameledger.operators.joins import bounded_broadcast
 from gameledger.plans.reports import kpi_summary
+from gameledger.session import materialize
 from gameledger.schemas import (
     FX_RATES,
     PURCHASE_FIELDS,
@@ -66,6 +69,10 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Materialize an intermediate result in a fresh folder under ``_staging``."""
+        return materialize(df, f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}")
+
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
@@ -132,7 +139,8 @@ def ingest_raw_logs(lines: DataFrame, warehouse: Warehouse, quarantine: bool = F
     with their reason and the rest are loaded.
     """
     parsed = {
-        log: parse_lines(lines, log).checkpoint() for log in (REGISTRATION_LOG, PURCHASE_LOG)
+        log: warehouse.stage(parse_lines(lines, log), f"parsed_{log}")
+        for log in (REGISTRATION_LOG, PURCHASE_LOG)
     }
     stats = _line_stats(parsed[REGISTRATION_LOG], REGISTRATION_LOG).unionByName(
         _line_stats(parsed[PURCHASE_LOG], PURCHASE_LOG)
@@ -192,8 +200,8 @@ def refresh_fx_rates(payloads: DataFrame, purchases: DataFrame, warehouse: Wareh
             )
         )
         .select("rate_date", "currency", "rate")
-        .checkpoint()
     )
+    rates = warehouse.stage(rates, "fx_rates")
     duplicates = (
         rates.groupBy("rate_date", "currency").count().where(F.col("count") > 1).count()
         + rates.where(F.col("rate_date").isNull() | F.col("currency").isNull()).count()
@@ -207,8 +215,8 @@ def refresh_fx_rates(payloads: DataFrame, purchases: DataFrame, warehouse: Wareh
 # ---------------------------------------------------------------- warehouse build
 
 
-def _new_rows(registrations, purchases, rates, users, transactions):
-    staged = staged_users(registrations).checkpoint()
+def _new_rows(warehouse, registrations, purchases, rates, users, transactions):
+    staged = warehouse.stage(staged_users(registrations), "staged_users")
     priced = priced_transactions(purchases, staged, rates)
     new_users = staged.join(users.select("user_id"), "user_id", "left_anti")
     new_transactions = priced.join(
@@ -249,10 +257,10 @@ def build_warehouse(
     users = warehouse.read("users")
     transactions = warehouse.read("transactions")
     staged, new_users, new_transactions = _new_rows(
-        registrations, purchases, rates, users, transactions
+        warehouse, registrations, purchases, rates, users, transactions
     )
-    new_users = new_users.select(*USER_COLUMNS).checkpoint()
-    new_transactions = new_transactions.checkpoint()
+    new_users = warehouse.stage(new_users.select(*USER_COLUMNS), "new_users")
+    new_transactions = warehouse.stage(new_transactions, "new_transactions")
     problems = {
         "user_key_violations": user_key_violations(staged, users).count(),
         "transaction_key_violations": transaction_key_violations(
@@ -296,13 +304,13 @@ def build_warehouse_quarantine(
     users = warehouse.read("users")
     transactions = warehouse.read("transactions")
     staged, new_users, new_transactions = _new_rows(
-        registrations, purchases, rates, users, transactions
+        warehouse, registrations, purchases, rates, users, transactions
     )
     # Violations are rare, so the keys they name are a small set: each set is
     # broadcast after a size check and the new rows are marked without being
     # shuffled by user.
-    new_users = new_users.select(*REGISTRATION_FIELDS).checkpoint()
-    new_transactions = new_transactions.checkpoint()
+    new_users = warehouse.stage(new_users.select(*REGISTRATION_FIELDS), "new_users")
+    new_transactions = warehouse.stage(new_transactions, "new_transactions")
     duplicate_users = bounded_broadcast(
         user_key_violations(staged, users).select("user_id", F.lit(True).alias("_dup"))
     )
@@ -315,8 +323,8 @@ def build_warehouse_quarantine(
             ),
         )
         .select(*USER_COLUMNS, "reason")
-        .checkpoint()
     )
+    users_flagged = warehouse.stage(users_flagged, "users_flagged")
     valid_users = users_flagged.where(F.col("reason").isNull()).select(*USER_COLUMNS)
     duplicate_ids = bounded_broadcast(
         transaction_key_violations(transactions, new_transactions, new_ids_only=True).select(
@@ -340,8 +348,8 @@ def build_warehouse_quarantine(
             .when(F.col("_orphan"), F.lit("orphan")),
         )
         .select(*TRANSACTION_COLUMNS, "reason")
-        .checkpoint()
     )
+    tx_flagged = warehouse.stage(tx_flagged, "transactions_flagged")
     _append_new_quarantine(
         warehouse, "quarantine_users", users_flagged.where(F.col("reason").isNotNull())
     )

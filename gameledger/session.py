@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,3 +29,20 @@ def shared_folder(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_folder(spark)}/gameledger/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return it read back.
+
+    This cuts the lineage like a checkpoint, but computes ``df`` once (a
+    reliable RDD checkpoint computes it a second time to save it) and keeps
+    the columnar layout, so later reads prune columns and push filters.
+    ``path`` must be a fresh folder under the shared folder.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """Materialize ``df`` in a fresh folder of the shared folder (see ``materialize``)."""
+    return materialize(df, new_run_folder(df.sparkSession, job))
