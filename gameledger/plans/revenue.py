@@ -260,3 +260,31 @@ def ltv_curve_by_cohort_week(users: DataFrame, transactions: DataFrame, max_day:
             ratio("revenue", "users", 4, 20).alias("ltv"),
         )
     )
+
+
+def new_vs_returning_revenue(transactions: DataFrame) -> DataFrame:
+    """Per purchase day: payers and revenue from first-time payers versus returning payers.
+
+    A payer is new on the calendar day of their first timed purchase and
+    returning on every later day they buy.
+    """
+    daily = (
+        _timed(transactions)
+        .where(F.col("user_id").isNotNull())
+        .groupBy("user_id", day_of("datetime").alias("purchase_date"))
+        .agg(sum_money(DOLLARS).alias("_rev"))
+    )
+    first = daily.groupBy("user_id").agg(F.min("purchase_date").alias("_first"))
+    is_new = F.col("purchase_date") == F.col("_first")
+    return (
+        daily.join(first, "user_id")
+        .groupBy("purchase_date")
+        .agg(
+            F.count(F.when(is_new, F.lit(1))).alias("new_payers"),
+            F.coalesce(F.sum(F.when(is_new, F.col("_rev"))), F.lit(0)).cast("decimal(28,2)").alias("new_payer_revenue"),
+            F.count(F.when(~is_new, F.lit(1))).alias("returning_payers"),
+            F.coalesce(F.sum(F.when(~is_new, F.col("_rev"))), F.lit(0)).cast("decimal(28,2)").alias(
+                "returning_payer_revenue"
+            ),
+        )
+    )

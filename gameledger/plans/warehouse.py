@@ -360,9 +360,39 @@ def build_warehouse_quarantine(
     warehouse.append(
         "transactions", tx_flagged.where(F.col("reason").isNull()).select(*TRANSACTION_COLUMNS)
     )
+    _record_load(warehouse, users_flagged, tx_flagged)
     return _finish(warehouse)
 
 
+def _record_load(warehouse: Warehouse, users_flagged: DataFrame, tx_flagged: DataFrame) -> None:
+    """Append this run's outcome counts to ``load_report``: appended rows and rows set aside per reason."""
+    run_id = uuid.uuid4().hex[:12]
+
+    def outcomes(flagged: DataFrame, table: str) -> DataFrame:
+        return flagged.groupBy(F.coalesce("reason", F.lit("appended")).alias("outcome")).agg(
+            F.count(F.lit(1)).alias("rows")
+        ).select(F.lit(table).alias("table_name"), "outcome", "rows")
+
+    report = outcomes(users_flagged, "users").unionByName(outcomes(tx_flagged, "transactions"))
+    warehouse.append(
+        "load_report",
+        report.select(
+            F.lit(run_id).alias("run_id"),
+            F.current_timestamp().alias("loaded_at"),
+            "table_name",
+            "outcome",
+            "rows",
+        ),
+    )
+
+
+def latest_load_report(warehouse: Warehouse) -> DataFrame:
+    """Outcome counts of the most recent load run."""
+    report = warehouse.read("load_report")
+    latest = report.agg(F.max_by("run_id", "loaded_at").alias("run_id"))
+    return report.join(latest, "run_id", "left_semi").select("table_name", "outcome", "rows")
+
+
 # ---------------------------------------------------------------- namespaces
 
 

@@ -188,6 +188,12 @@ def warehouse_build_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return warehouse.build_warehouse_quarantine(*build_inputs(spark, base_dir, wh), wh)
 
 
+def load_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    wh = seeded_warehouse(spark, base_dir, "load_report")
+    warehouse.build_warehouse_quarantine(*build_inputs(spark, base_dir, wh), wh)
+    return warehouse.latest_load_report(wh)
+
+
 def kpi_after_load(spark: SparkSession, base_dir: str) -> DataFrame:
     wh = seeded_warehouse(spark, base_dir, "kpi_after_load")
     warehouse.build_warehouse_quarantine(*build_inputs(spark, base_dir, wh), wh)
@@ -257,6 +263,10 @@ def rolling_7day_revenue_by_app(spark: SparkSession, base_dir: str) -> DataFrame
     return revenue.rolling_7day_revenue_by_app(_t(spark, base_dir, "payment_fact"))
 
 
+def new_vs_returning_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    return revenue.new_vs_returning_revenue(_t(spark, base_dir, "payment_fact"))
+
+
 def country_revenue_rank_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return revenue.country_revenue_rank_by_month(*_ut(spark, base_dir))
 
