@@ -86,3 +86,24 @@ def test_first_seen_ids_stream_forwards_each_id_once(spark, data_root, tmp_path)
     want = keyed.join(first_index, ["order_transaction_id", "index"], "left_semi")
     assert got.count() == got.select("order_transaction_id").distinct().count()
     assert normalised(got.collect()) == normalised(want.select(*got.columns).collect())
+
+
+def test_watermark_drops_lines_arriving_too_late(spark, tmp_path):
+    import datetime as dt
+
+    def row(i, ts):
+        # An invented purchase line at the given time.
+        return (i, ts, 1, "ES", 1.0, "store", f"t{i}", "ios", "u1", "1.0", "a1", "Alpha", "EUR")
+
+    first = [row(1, dt.datetime(2020, 5, 1, 10, 0)), row(2, dt.datetime(2020, 5, 1, 20, 0))]
+    second = [row(3, dt.datetime(2020, 5, 1, 10, 30)), row(4, dt.datetime(2020, 5, 1, 15, 10))]
+    landing = str(tmp_path / "landing")
+    got = None
+    for part in (first, second):
+        spark.createDataFrame(part, RAW_PURCHASES).coalesce(1).write.mode("append").parquet(landing)
+        stream = jobs.read_log_stream(spark, landing, RAW_PURCHASES)
+        got = jobs.run_hourly_purchases(
+            spark, stream, str(tmp_path / "sink"), str(tmp_path / "checkpoint"), watermark="6 hours"
+        )
+    counts = {r.hour.hour: r.lines for r in got.collect()}
+    assert counts == {10: 1, 15: 1, 20: 1}
