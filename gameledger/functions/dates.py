@@ -23,3 +23,15 @@ def week_start(ts_or_date) -> Column:
 def month_start(ts_or_date) -> Column:
     """First day of the month of a timestamp or date."""
     return F.trunc(F.to_date(_col(ts_or_date)), "month")
+
+
+def wall_clock(value) -> Column:
+    """A zone-less timestamp literal from a ``datetime``, ``date`` or ISO text.
+
+    Python datetimes become zoned timestamps in Spark; going through ISO text
+    keeps the wall-clock value whatever the session time zone.
+    """
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
+    text = value.isoformat(sep=" ") if hasattr(value, "hour") else str(value)
+    return F.lit(text).cast("timestamp_ntz")

@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gameledger.functions.dates import day_of, week_start
+from gameledger.functions.dates import day_of, wall_clock, week_start
 from gameledger.functions.money import sum_money
 from gameledger.operators.joins import join_null_safe
 from gameledger.plans.reports import daily_user_revenue
@@ -64,10 +64,10 @@ def payer_propensity_model(
     """
     labelled = _features(payer_labels(users, transactions, within_days))
     labelled = labelled.fillna("(null)", subset=CATEGORICAL)
-    start = F.lit(train_before).cast("timestamp_ntz")
+    start = wall_clock(train_before)
     train = labelled.where(F.col("datetime") < start)
     score = labelled.where(
-        (F.col("datetime") >= start) & (F.col("datetime") < F.lit(score_until).cast("timestamp_ntz"))
+        (F.col("datetime") >= start) & (F.col("datetime") < wall_clock(score_until))
     )
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep", stringOrderType="frequencyDesc")

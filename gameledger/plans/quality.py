@@ -17,6 +17,7 @@ from gameledger.operators.joins import bounded_broadcast
 from gameledger.schemas import PURCHASE_FIELDS, PURCHASE_KEY_FIELDS, USER_COLUMNS
 from gameledger.sources.json_lines import log_name, parse_lines
 from gameledger.schemas import PURCHASE_LOG, REGISTRATION_LOG
+from gameledger.session import staged
 
 
 def raw_column_profile(tables: dict[str, DataFrame]) -> DataFrame:
@@ -86,21 +87,26 @@ def duplicate_purchase_lines(purchases: DataFrame) -> DataFrame:
 
 
 def late_arriving_purchases(
-    purchases: DataFrame, late_after_hours: int = 24, block_size: int = 1 << 20
+    purchases: DataFrame, late_after_hours: int = 24, blocks: int | None = None
 ) -> DataFrame:
     """Lines logged more than ``late_after_hours`` before the latest time already logged.
 
     The high-water mark is a running maximum in load order.  Load order is
-    cut into blocks of ``block_size`` consecutive index values: a window per
-    block gives the maximum before each row inside its block, and a running
-    maximum over the (few) per-block maxima gives what came before the block.
-    No task ever sees more than one block.
+    range-partitioned into ordered blocks of similar size (the load ordinal
+    is unique but not dense, so blocks are cut by sampled bounds, not by
+    value).  A window per block gives the maximum before each row inside its
+    block, and a running maximum over the few per-block maxima gives what
+    came before the block, so no task ever holds more than one block.  The
+    blocked rows are written once, so both uses see the same blocks.
     """
-    with_block = purchases.select(
-        "index",
-        "order_transaction_id",
-        "datetime",
-        F.floor(F.col("index") / block_size).alias("_block"),
+    spark = purchases.sparkSession
+    if blocks is None:
+        blocks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with_block = staged(
+        purchases.select("index", "order_transaction_id", "datetime")
+        .repartitionByRange(blocks, "index")
+        .withColumn("_block", F.spark_partition_id()),
+        "load_order_blocks",
     )
     in_block = Window.partitionBy("_block").orderBy("index").rowsBetween(
         Window.unboundedPreceding, -1
@@ -114,19 +120,20 @@ def late_arriving_purchases(
     )
     marked = (
         with_block.withColumn("_before_row", F.max("datetime").over(in_block))
-        .join(bounded_broadcast(block_max), "_block")
+        .join(F.broadcast(block_max), "_block")
         .withColumn("high_water", F.greatest("_before_row", "_before_block"))
     )
-    late_seconds = F.timestamp_diff("SECOND", F.col("datetime"), F.col("high_water"))
+    late_by = F.timestamp_diff("MICROSECOND", F.col("datetime"), F.col("high_water"))
     return marked.where(
-        F.col("datetime").isNotNull()
-        & (F.timestamp_diff("MICROSECOND", F.col("datetime"), F.col("high_water")) > late_after_hours * 3_600_000_000)
+        F.col("datetime").isNotNull() & (late_by > late_after_hours * 3_600_000_000)
     ).select(
         "index",
         "order_transaction_id",
         "datetime",
         "high_water",
-        late_seconds.cast("bigint").alias("lateness_seconds"),
+        F.timestamp_diff("SECOND", F.col("datetime"), F.col("high_water")).cast("bigint").alias(
+            "lateness_seconds"
+        ),
     )
 
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gameledger.functions.dates import day_of
+from gameledger.functions.dates import day_of, wall_clock
 from gameledger.functions.money import ratio, sum_money
 
 DEFAULT_HORIZONS = (0, 3, 7, 15, 30)
@@ -124,10 +124,7 @@ def arppu_by_app_platform(users: DataFrame, transactions: DataFrame) -> DataFram
 
 def cohort_users(users: DataFrame, start, end) -> DataFrame:
     """Users registered in ``[start, end)``; the bounds reach the Parquet scan."""
-    return users.where(
-        (F.col("datetime") >= F.lit(start).cast("timestamp_ntz"))
-        & (F.col("datetime") < F.lit(end).cast("timestamp_ntz"))
-    )
+    return users.where((F.col("datetime") >= wall_clock(start)) & (F.col("datetime") < wall_clock(end)))
 
 
 def cohort_revenue_by_register_day(
