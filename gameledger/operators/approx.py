@@ -8,7 +8,7 @@ the size of the group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # log2 of the HLL sketch size: relative standard error about 1.04 / sqrt(2^14) = 0.8%.
@@ -59,13 +59,13 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float) -> DataFrame:
     """Keys holding at least ``min_share`` of the non-null rows, with their counts.
 
     The per-key counts are a partial aggregate, so each task sends one row
-    per distinct key it saw; the total is a window over the grouped rows.
+    per distinct key it saw.  The total is one number computed first, so the
+    threshold is a literal and no task has to see every key.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("count"))
-    total = F.sum("count").over(Window.partitionBy())
-    return counts.withColumn("_total", total).where(
-        F.col("count") >= F.col("_total") * F.lit(min_share)
-    ).drop("_total")
+    present = df.where(F.col(key).isNotNull())
+    total = present.agg(F.count(F.lit(1))).first()[0]
+    counts = present.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
+    return counts.where(F.col("count") >= F.lit(total * min_share))
 
 
 def sample_by_key(df: DataFrame, fraction: float, seed: int, key: str = "index") -> DataFrame:

@@ -121,11 +121,13 @@ def _ratio_decimal(num, den, places):
 
 def revenue_by_payment_provider(transactions: DataFrame) -> DataFrame:
     """Transactions and dollar revenue per (payment provider, platform) with each revenue share."""
+    total = transactions.agg(_revenue_or_zero()).first()[0]
     grouped = transactions.groupBy("order_payment_provider", "platform").agg(
         F.count(F.lit(1)).alias("transactions"), _revenue_or_zero().alias("revenue")
     )
-    total = F.sum("revenue").over(Window.partitionBy())
-    return grouped.withColumn("revenue_share", _ratio_decimal(F.col("revenue"), total, 4))
+    return grouped.withColumn(
+        "revenue_share", _ratio_decimal(F.col("revenue"), F.lit(total).cast("decimal(28,2)"), 4)
+    )
 
 
 def currency_mix(transactions: DataFrame) -> DataFrame:
