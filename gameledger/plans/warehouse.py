@@ -82,9 +82,14 @@ class Warehouse:
             reader = reader.schema(_SCHEMAS[table])
         return reader.parquet(self.path(table))
 
-    def exists(self, table: str) -> bool:
+    def exists(self, table: str, schema=None) -> bool:
+        """Whether the table's folder exists; with a declared schema no job is launched."""
+        reader = self.spark.read
+        schema = schema if schema is not None else _SCHEMAS.get(table)
+        if schema is not None:
+            reader = reader.schema(schema)
         try:
-            self.spark.read.parquet(self.path(table)).schema
+            reader.parquet(self.path(table))
             return True
         except AnalysisException:
             return False
@@ -280,8 +285,9 @@ def build_warehouse(
 
 def _append_new_quarantine(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
     # A rerun finds the same violations; only rows not yet set aside are added.
-    if warehouse.exists(table):
-        rows = rows.subtract(warehouse.read(table).select(*rows.columns))
+    if warehouse.exists(table, rows.schema):
+        existing = warehouse.spark.read.schema(rows.schema).parquet(warehouse.path(table))
+        rows = rows.subtract(existing)
     warehouse.append(table, rows)
 
 
