@@ -24,7 +24,7 @@ def _fragment(name: str) -> str:
     return (_HERE / "fragments" / f"{name}.sql").read_text().strip()
 
 
-def reference_sql(job: str) -> str:
+def expected_sql(job: str) -> str:
     text = (_HERE / f"{job}.sql").read_text()
     first, _, rest = text.partition("\n")
     if not first.startswith(_USES):

@@ -1,4 +1,4 @@
-"""Run a job's reference SQL in DuckDB and compare its rows with the Spark result."""
+"""Run a job's expected-result SQL in DuckDB and compare its rows with the Spark result."""
 
 from __future__ import annotations
 
