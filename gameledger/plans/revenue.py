@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gameledger.functions.dates import day_of, month_start, week_start
-from gameledger.functions.money import ratio, sum_money
-from gameledger.operators.joins import join_null_safe
+from gameledger.functions.money import price_in_dollars, ratio, sum_money
+from gameledger.operators.joins import bounded_broadcast, join_null_safe
 from gameledger.plans.reports import per_user_transactions
 
 DOLLARS = "order_amount_gross_dollar"
@@ -290,3 +290,33 @@ def new_vs_returning_revenue(transactions: DataFrame) -> DataFrame:
             ),
         )
     )
+
+
+def revenue_at_constant_rates(transactions: DataFrame, rates: DataFrame, rate_day) -> DataFrame:
+    """Per (purchase month, currency): stored dollars against dollars at one fixed day's rates.
+
+    Each stored local amount is priced again with its currency's rate on
+    ``rate_day`` (same rounding as the load); the difference between the two
+    sums is the part of the revenue change due to exchange rates.  Lines
+    whose currency has no rate that day are counted in ``unpriced_at_constant``.
+    The fixed-day rates are one row per currency, broadcast after a size check.
+    """
+    fixed = bounded_broadcast(
+        rates.where(F.col("rate_date") == F.lit(rate_day).cast("date")).select(
+            "currency", F.col("rate").alias("_fixed_rate")
+        )
+    )
+    repriced = (
+        _timed(transactions)
+        .join(fixed, "currency", "left")
+        .withColumn(
+            "_constant",
+            price_in_dollars(F.col("order_amount_gross").cast("double"), F.col("_fixed_rate")),
+        )
+    )
+    return repriced.groupBy(month_start("datetime").alias("month"), "currency").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        sum_money(DOLLARS).alias("revenue"),
+        sum_money("_constant").alias("revenue_at_constant_rates"),
+        F.count(F.when(F.col("_constant").isNull(), F.lit(1))).alias("unpriced_at_constant"),
+    )

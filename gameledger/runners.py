@@ -392,6 +392,12 @@ def unpriced_transactions_by_reason(spark: SparkSession, base_dir: str) -> DataF
     return quality.unpriced_transactions_by_reason(_priced(spark, base_dir), fx)
 
 
+def currency_revenue_at_constant_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    fx, _, _ = _fx_in_span(spark, base_dir)
+    rate_day = fx.agg(F.max("rate_date")).first()[0]
+    return revenue.revenue_at_constant_rates(_t(spark, base_dir, "payment_fact"), fx, rate_day)
+
+
 def fx_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     fx, first, last = _fx_in_span(spark, base_dir)
     return quality.fx_coverage_gaps(fx, first, last)
