@@ -46,3 +46,31 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 def staged(df: DataFrame, job: str) -> DataFrame:
     """Materialize ``df`` in a fresh folder of the shared folder (see ``materialize``)."""
     return materialize(df, new_run_folder(df.sparkSession, job))
+
+
+# Runtime settings for large inputs: adaptive execution re-plans joins from
+# measured sizes, coalesces small shuffle partitions, and splits skewed ones;
+# scan and shuffle partitions target a size that fits executor memory.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.parquet.filterPushdown": "true",
+}
+
+
+def apply_recommended_settings(spark: SparkSession, shuffle_partitions: int | None = None) -> None:
+    """Set the runtime SQL settings the jobs are designed for.
+
+    ``shuffle_partitions`` is the initial shuffle width; with adaptive
+    execution it is an upper bound that small stages coalesce from, so on a
+    large cluster it can be set to a few times the total core count.
+    """
+    for key, value in RECOMMENDED_SETTINGS.items():
+        spark.conf.set(key, value)
+    if shuffle_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
