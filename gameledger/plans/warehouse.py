@@ -2,10 +2,11 @@
 
 A warehouse is a folder of Parquet tables under the cluster's shared folder:
 
-* ``raw_registrations``, ``raw_purchases``: the parsed logs, replaced per ingest;
-* ``fx_rates``: daily rates, replaced per refresh;
+* ``raw_registrations``, ``raw_purchases``: the parsed logs, replaced per ingest
+  (as a new version, see ``Warehouse``);
+* ``fx_rates``: daily rates, replaced per refresh (versioned);
 * ``users``, ``transactions``: the dimension and fact, only ever appended to;
-* ``kpi_summary``: the one-row KPI table, rebuilt after each build;
+* ``kpi_summary``: the one-row KPI table, rebuilt after each build (versioned);
 * ``quarantine_*``: rows set aside with a reason.
 
 Every job computes its new rows once, writes them under ``_staging/<run>``
@@ -16,10 +17,12 @@ target, so a rerun after a crash appends exactly what is missing.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from gameledger.operators.checks import (
@@ -62,8 +65,32 @@ class LoadRejected(RuntimeError):
     """A load found violations and wrote nothing."""
 
 
+def _version_id() -> str:
+    """A new id that sorts after every earlier one: UTC time, then a random suffix."""
+    now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{now}-{uuid.uuid4().hex[:8]}"
+
+
+_VERSIONS = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("version", T.StringType()),
+    ]
+)
+
+# Tables that a job replaces whole; every replace writes a new version.
+REPLACED_TABLES = {"raw_registrations", "raw_purchases", "fx_rates", "kpi_summary", "quarantine_lines"}
+
+
 class Warehouse:
-    """Paths and readers of the tables of one warehouse folder."""
+    """Paths and readers of the tables of one warehouse folder.
+
+    Append-only tables (users, transactions, quarantines, load report) are
+    plain Parquet folders.  Tables that jobs replace whole are versioned:
+    each replace writes ``<table>/v=<version>`` and then appends the version
+    to the ``_versions`` log; readers take the newest logged version.  A
+    replace is thus atomic for readers, and no earlier file is deleted.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -76,40 +103,59 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def read(self, table: str) -> DataFrame:
-        reader = self.spark.read
-        if table in _SCHEMAS:
-            reader = reader.schema(_SCHEMAS[table])
-        return reader.parquet(self.path(table))
-
-    def exists(self, table: str, schema=None) -> bool:
-        """Whether the table's folder exists; with a declared schema no job is launched."""
+    def _latest_version(self, table: str) -> str | None:
+        try:
+            log = self.spark.read.schema(_VERSIONS).parquet(self.path("_versions"))
+        except AnalysisException:
+            return None
+        return log.where(F.col("table_name") == table).agg(F.max("version")).first()[0]
+
+    def _location(self, table: str) -> str:
+        if table not in REPLACED_TABLES:
+            return self.path(table)
+        version = self._latest_version(table)
+        if version is None:
+            raise AnalysisException(f"warehouse table {table} has no version yet")
+        return f"{self.path(table)}/v={version}"
+
+    def read(self, table: str, schema=None) -> DataFrame:
         reader = self.spark.read
         schema = schema if schema is not None else _SCHEMAS.get(table)
         if schema is not None:
             reader = reader.schema(schema)
+        return reader.parquet(self._location(table))
+
+    def exists(self, table: str, schema=None) -> bool:
+        """Whether the table exists; with a declared schema no job is launched."""
+        if table in REPLACED_TABLES:
+            return self._latest_version(table) is not None
         try:
-            reader.parquet(self.path(table))
+            self.read(table, schema)
             return True
         except AnalysisException:
             return False
 
     def replace(self, table: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.path(table))
+        """Write a new version of a replaced table, then make it the current one."""
+        version = _version_id()
+        df.write.mode("errorifexists").parquet(f"{self.path(table)}/v={version}")
+        self.spark.createDataFrame([(table, version)], _VERSIONS).coalesce(1).write.mode(
+            "append"
+        ).parquet(self.path("_versions"))
 
     def append(self, table: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(table))
 
     def seed(self, users: DataFrame, transactions: DataFrame) -> None:
-        """Start the warehouse from existing user and transaction tables."""
-        self.replace("users", users.select(*USER_COLUMNS))
-        self.replace("transactions", transactions.select(*TRANSACTION_COLUMNS))
+        """Start an empty warehouse from existing user and transaction tables."""
+        self.append("users", users.select(*USER_COLUMNS))
+        self.append("transactions", transactions.select(*TRANSACTION_COLUMNS))
 
     def ensure_tables(self) -> None:
         """Create empty user and transaction tables where none exist yet."""
         for table, schema in (("users", USERS), ("transactions", TRANSACTIONS)):
             if not self.exists(table):
-                self.replace(table, self.spark.createDataFrame([], schema))
+                self.append(table, self.spark.createDataFrame([], schema))
 
 
 # ---------------------------------------------------------------- raw ingest
@@ -286,8 +332,7 @@ def build_warehouse(
 def _append_new_quarantine(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
     # A rerun finds the same violations; only rows not yet set aside are added.
     if warehouse.exists(table, rows.schema):
-        existing = warehouse.spark.read.schema(rows.schema).parquet(warehouse.path(table))
-        rows = rows.subtract(existing)
+        rows = rows.subtract(warehouse.read(table, rows.schema))
     warehouse.append(table, rows)
 
 
@@ -405,15 +450,17 @@ def latest_load_report(warehouse: Warehouse) -> DataFrame:
 def seed_namespace_copy(
     spark: SparkSession, source: DataFrame, namespace: str, table: str, location: str
 ) -> DataFrame:
-    """Drop and recreate ``namespace`` at ``location`` and copy ``source`` into it.
+    """Drop and recreate ``namespace`` and copy ``source`` into it as ``table``.
 
+    The copy is an external table whose files live in ``location`` (a fresh
+    folder), so dropping the namespace later removes catalog entries only.
     Returns the copy read back from the catalog.
     """
     ns = f"`{namespace.replace('`', '``')}`"
     name = f"{ns}.`{table.replace('`', '``')}`"
     spark.sql(f"DROP DATABASE IF EXISTS {ns} CASCADE")
-    spark.sql(f"CREATE DATABASE {ns} LOCATION '{location}'")
-    source.write.format("parquet").saveAsTable(name)
+    spark.sql(f"CREATE DATABASE {ns}")
+    source.write.format("parquet").option("path", f"{location}/{table}").saveAsTable(name)
     return spark.table(name)
 
 
