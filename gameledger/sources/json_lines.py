@@ -109,7 +109,8 @@ def parse_lines(lines: DataFrame, log: str) -> DataFrame:
     """
     fields = LOG_FIELDS[log]
     base = ["line_id", "file_name", "line_no", "line", "blank"]
-    parsed = lines.where(log_name(F.col("file_name")) == log).select(
+    # A prefix test on the file name reaches the Parquet scan as a pushed filter.
+    parsed = lines.where(F.col("file_name").startswith(f"{log}/")).select(
         "line_id",
         "file_name",
         "line_no",
