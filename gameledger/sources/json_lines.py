@@ -15,9 +15,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gameledger.operators.joins import bounded_broadcast
 from gameledger.schemas import (
     PURCHASE_FIELDS,
     PURCHASE_LOG,
@@ -186,3 +187,44 @@ def parse_purchase_lines(lines: DataFrame) -> DataFrame:
 
 def _typed_rows(parsed: DataFrame, fields: list[str]) -> DataFrame:
     return well_typed(parsed).select("line_id", *fields)
+
+
+def read_landed_logs(spark, folder: str) -> DataFrame:
+    """Read landed log files under ``folder`` as ``line_id, file_name, line_no, line``.
+
+    ``file_name`` is the path relative to ``folder`` (``<log>/<day>/<file>``).
+    Line numbers are exact per file: a file split over several tasks is put
+    back in order by each split's start offset, then by row order inside the
+    split.  ``line_id`` packs a dense file number (from the sorted distinct
+    paths, a table as small as the file count) with the line number, so it is
+    unique and stable for the same files.
+    """
+    root = folder.rstrip("/")
+    raw = (
+        spark.read.option("recursiveFileLookup", "true")
+        .text(root)
+        .select(
+            F.col("value").alias("line"),
+            F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_order"),
+        )
+    )
+    relative = F.regexp_replace(F.col("_path"), r"^.*?" + _escape_regex(root.split("://")[-1]) + "/", "")
+    in_file = Window.partitionBy("_path").orderBy("_block", "_order")
+    numbered = raw.withColumn("line_no", F.row_number().over(in_file).cast("bigint"))
+    files = (
+        raw.select("_path")
+        .distinct()
+        .withColumn("_file_no", F.row_number().over(Window.orderBy("_path")).cast("bigint"))
+    )
+    return numbered.join(bounded_broadcast(files), "_path").select(
+        (F.col("_file_no") * F.lit(1 << 32) + F.col("line_no")).alias("line_id"),
+        relative.alias("file_name"),
+        "line_no",
+        "line",
+    )
+
+
+def _escape_regex(text: str) -> str:
+    return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in text)

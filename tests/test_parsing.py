@@ -60,3 +60,27 @@ def test_purchase_lines(spark):
     assert sorted(rows) == [11, 14]
     assert rows[11].game_basic_level == 12 and rows[11].order_amount_gross == 4.99
     assert rows[14].order_amount_gross == 100.0
+
+
+def test_read_landed_files_numbers_lines_per_file(spark, tmp_path):
+    import os
+
+    from gameledger.sources.json_lines import read_landed_logs
+
+    # Invented collector files with a blank line and a cut-off line.
+    files = {
+        "log_user_register/2020-05-01/collector-00.log": [LINES[0][3], "  ", LINES[4][3]],
+        "log_user_register/2020-05-02/collector-01.log": [LINES[1][3]],
+        "log_monetization_transaction/2020-05-01/collector-00.log": [LINES[10][3], LINES[13][3]],
+    }
+    for name, lines in files.items():
+        path = tmp_path / "landed" / name
+        os.makedirs(path.parent, exist_ok=True)
+        path.write_text("\n".join(lines) + "\n")
+    got = read_landed_logs(spark, str(tmp_path / "landed")).collect()
+    assert sorted((r.file_name, r.line_no, r.line) for r in got) == sorted(
+        (name, i + 1, line) for name, lines in files.items() for i, line in enumerate(lines)
+    )
+    assert len({r.line_id for r in got}) == len(got)
+    parsed = parse_register_lines(read_landed_logs(spark, str(tmp_path / "landed")))
+    assert sorted(r.user_id for r in parsed.collect()) == ["007", "u2"]
