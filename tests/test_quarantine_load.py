@@ -12,6 +12,8 @@ from tests import golden
 
 T = dt.datetime
 
+# Invented rows: a tied registration with another country, an over-wide platform,
+# a purchase by an unregistered user and a conflicting second line for t5.
 REGISTRATIONS = golden.REGISTRATIONS + [
     ("u3", T(2020, 6, 1, 12, 0, 0), "FR", "android", "Beta"),
     ("u6", T(2020, 6, 10, 9, 0, 0), "US", "windows_phone", "Beta"),
