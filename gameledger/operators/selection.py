@@ -70,16 +70,32 @@ def kth_smallest(
     counts_below = tagged.groupBy(*keys).agg(
         F.count(F.when(below, F.lit(1))).alias("_below")
     )
-    bracket = tagged.where(inside).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    located = _locate(tagged.where(inside), counts_below, stats, keys, value)
+    # The sketch's rank error is bounded, so the bracket holds the target;
+    # should a group still come back empty, it is redone over the whole group.
+    missing = join_null_safe(stats.select(*keys), located.select(*keys), keys, "left_anti")
+    if missing.limit(1).count():
+        redo = join_null_safe(tagged, bounded_broadcast(missing), keys, "left_semi")
+        no_rows_below = redo.groupBy(*keys).agg(F.lit(0).cast("bigint").alias("_below"))
+        located = located.unionByName(_locate(redo, no_rows_below, stats, keys, value))
+    return located
+
+
+def _locate(candidates: DataFrame, counts_below: DataFrame, stats: DataFrame, keys, value) -> DataFrame:
+    """The smallest candidate value whose running count reaches the target rank.
+
+    Nothing is returned for a group whose target lies outside its candidates
+    (all of its rank is below them, or they do not reach it).
+    """
+    bracket = candidates.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
     running = Window.partitionBy(*keys).orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    located = (
+    return (
         bracket.withColumn("_cum", F.sum("_c").over(running))
         .transform(lambda df: join_null_safe(df, counts_below, keys))
         .transform(lambda df: join_null_safe(df, stats.select(*keys, "n", "_k"), keys))
-        .where(F.col("_below") + F.col("_cum") >= F.col("_k"))
+        .where((F.col("_below") < F.col("_k")) & (F.col("_below") + F.col("_cum") >= F.col("_k")))
         .groupBy(*keys, "n")
         .agg(F.min(value).alias("kth"))
     )
-    return located

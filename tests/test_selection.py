@@ -34,3 +34,14 @@ def test_kth_largest_near_the_top(spark):
     values = sorted(v for _, v in rows)
     k = len(values) - math.ceil(len(values) * 0.01) + 1
     assert res.kth == values[k - 1]
+
+
+def test_missed_bracket_falls_back_to_whole_group(spark, monkeypatch):
+    import gameledger.operators.selection as selection
+
+    rows = [("g", float(v)) for v in range(3000)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    # Force a bracket that cannot hold the median, as a failed sketch would give.
+    monkeypatch.setattr(selection.F, "percentile_approx", lambda c, qs, acc: F.array(F.lit(2990.0), F.lit(2995.0)))
+    res = kth_smallest(df, ["g"], "v", 0.5, lambda n: F.ceil(n / 2), accuracy=100).collect()
+    assert [(r.n, r.kth) for r in res] == [(3000, 1499.0)]
