@@ -84,3 +84,23 @@ def test_read_landed_files_numbers_lines_per_file(spark, tmp_path):
     assert len({r.line_id for r in got}) == len(got)
     parsed = parse_register_lines(read_landed_logs(spark, str(tmp_path / "landed")))
     assert sorted(r.user_id for r in parsed.collect()) == ["007", "u2"]
+
+
+def test_read_landed_files_keeps_order_across_splits(spark, tmp_path):
+    import os
+
+    from gameledger.sources.json_lines import read_landed_logs
+
+    # An invented collector file large enough to be cut into many splits.
+    lines = [f'{{"user_id": "u{i}", "datetime": "2020-05-01 10:00:00"}}' for i in range(5000)]
+    path = tmp_path / "landed" / "log_user_register" / "2020-05-01" / "collector-07.log"
+    os.makedirs(path.parent, exist_ok=True)
+    path.write_text("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_landed_logs(spark, str(tmp_path / "landed"))
+        got = {r.line_no: r.line for r in df.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == {i + 1: line for i, line in enumerate(lines)}
