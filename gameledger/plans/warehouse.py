@@ -92,9 +92,16 @@ class Warehouse:
     replace is thus atomic for readers, and no earlier file is deleted.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, bases: dict[str, str] | None = None):
+        """``bases`` maps append-only tables to read-only Parquet tables they extend.
+
+        A table with a base reads as the base plus the rows appended here;
+        appends never touch the base.  This starts a warehouse from existing
+        tables without copying them.
+        """
         self.spark = spark
         self.root = root.rstrip("/")
+        self.bases = dict(bases or {})
 
     def stage(self, df: DataFrame, name: str) -> DataFrame:
         """Materialize an intermediate result in a fresh folder under ``_staging``."""
@@ -118,22 +125,37 @@ class Warehouse:
             raise AnalysisException(f"warehouse table {table} has no version yet")
         return f"{self.path(table)}/v={version}"
 
-    def read(self, table: str, schema=None) -> DataFrame:
+    def _read_folder(self, location: str, schema) -> DataFrame:
         reader = self.spark.read
-        schema = schema if schema is not None else _SCHEMAS.get(table)
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self._location(table))
+        return reader.parquet(location)
+
+    def read(self, table: str, schema=None) -> DataFrame:
+        schema = schema if schema is not None else _SCHEMAS.get(table)
+        if table not in self.bases:
+            return self._read_folder(self._location(table), schema)
+        base = self._read_folder(self.bases[table], schema)
+        if not self._folder_exists(table, schema):
+            return base
+        appended = self._read_folder(self.path(table), schema)
+        return base.unionByName(appended.select(*base.columns))
+
+    def _folder_exists(self, table: str, schema=None) -> bool:
+        schema = schema if schema is not None else _SCHEMAS.get(table)
+        try:
+            self._read_folder(self.path(table), schema)
+            return True
+        except AnalysisException:
+            return False
 
     def exists(self, table: str, schema=None) -> bool:
         """Whether the table exists; with a declared schema no job is launched."""
         if table in REPLACED_TABLES:
             return self._latest_version(table) is not None
-        try:
-            self.read(table, schema)
+        if table in self.bases:
             return True
-        except AnalysisException:
-            return False
+        return self._folder_exists(table, schema)
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Write a new version of a replaced table, then make it the current one."""

@@ -18,7 +18,7 @@ from gameledger.plans import models, payers, quality, reports, revenue, warehous
 from gameledger.plans.warehouse import Warehouse
 from gameledger.session import new_run_folder
 from gameledger.sources import json_lines, rates
-from gameledger.sources.tables import read_table
+from gameledger.sources.tables import read_table, table_path
 from gameledger.streaming import jobs as streams
 from gameledger.schemas import RAW_PURCHASES, RAW_REGISTRATIONS
 
@@ -165,10 +165,19 @@ def ingest_raw_logs_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def seeded_warehouse(spark: SparkSession, base_dir: str, job: str) -> Warehouse:
-    """A fresh warehouse holding copies of the loaded user and transaction tables."""
-    wh = Warehouse(spark, new_run_folder(spark, job))
-    wh.seed(_t(spark, base_dir, "player_dim"), _t(spark, base_dir, "payment_fact"))
-    return wh
+    """A fresh warehouse over the loaded user and transaction tables.
+
+    The loaded tables are its read-only base: nothing is copied, and the
+    load's appends go to the fresh folder only.
+    """
+    return Warehouse(
+        spark,
+        new_run_folder(spark, job),
+        bases={
+            "users": table_path(base_dir, "player_dim"),
+            "transactions": table_path(base_dir, "payment_fact"),
+        },
+    )
 
 
 def build_inputs(spark: SparkSession, base_dir: str, wh: Warehouse):

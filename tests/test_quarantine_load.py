@@ -67,3 +67,25 @@ def test_rerun_changes_nothing(spark, loaded):
     assert after == before
     kpi = loaded.read("kpi_summary").collect()
     assert len(kpi) == 1 and kpi[0].number_player == 4
+
+
+def test_load_over_base_tables_leaves_them_untouched(spark, tmp_path):
+    from gameledger.schemas import TRANSACTIONS, USERS
+
+    base_users = str(tmp_path / "base_users")
+    base_tx = str(tmp_path / "base_transactions")
+    # An invented, already loaded user with one purchase.
+    spark.createDataFrame(
+        [("u9", "device", "os", dt.datetime(2020, 4, 1), "ES", "ios", "1.0", "a1", "Alpha")], USERS
+    ).write.parquet(base_users)
+    spark.createDataFrame(
+        [(dt.datetime(2020, 4, 2), 1, "ES", None, None, "store", "t99", "ios", "u9", "1.0", "a1", "Alpha", "USD")],
+        TRANSACTIONS,
+    ).write.parquet(base_tx)
+    before = sorted(p.name for p in (tmp_path / "base_transactions").iterdir())
+    wh = Warehouse(spark, str(tmp_path / "wh"), bases={"users": base_users, "transactions": base_tx})
+    _run(spark, wh)
+    assert sorted(p.name for p in (tmp_path / "base_transactions").iterdir()) == before
+    assert spark.read.parquet(base_tx).count() == 1
+    assert sorted(r.order_transaction_id for r in wh.read("transactions").collect()) == ["t1", "t10", "t2", "t99"]
+    assert sorted(r.user_id for r in wh.read("users").collect()) == ["", "u1", "u2", "u4", "u9"]
