@@ -55,10 +55,13 @@ def raw_column_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def duplicate_purchase_lines(purchases: DataFrame) -> DataFrame:
-    """Transaction ids on two or more raw lines: exact repeats, split amounts or conflicts."""
-    keyed = purchases.where(F.col("order_transaction_id").isNotNull())
-    repeated = Window.partitionBy("order_transaction_id")
-    dup = keyed.withColumn("_lines", F.count(F.lit(1)).over(repeated)).where(F.col("_lines") >= 2)
+    """Transaction ids on two or more raw lines: exact repeats, split amounts or conflicts.
+
+    Everything is a grouped aggregate: the distinct counts are computed in two
+    levels (by id and value, then by id) with partial aggregation, so an id
+    repeated on a large share of the lines is still spread over the cluster.
+    """
+    dup = purchases.where(F.col("order_transaction_id").isNotNull())
     all_fields = F.struct(*PURCHASE_FIELDS)
     non_amount = F.struct(*PURCHASE_KEY_FIELDS)
     grouped = dup.groupBy("order_transaction_id").agg(
@@ -76,7 +79,7 @@ def duplicate_purchase_lines(purchases: DataFrame) -> DataFrame:
         .when(F.col("_non_amount") == 1, "split")
         .otherwise("conflict")
     )
-    return grouped.select(
+    return grouped.where(F.col("lines") >= 2).select(
         "order_transaction_id",
         "lines",
         "distinct_lines",
