@@ -192,6 +192,7 @@ def payer_segments(users: DataFrame, transactions: DataFrame, k: int = 4, seed:
     clustered = model.transform(scaled)
     order = clustered.groupBy("_cluster").agg(F.avg(F.col("revenue").cast("double")).alias("_avg"))
     order = order.withColumn("segment", F.row_number().over(Window.orderBy(F.col("_avg").desc())).cast("int"))
+    # One row per cluster: ``k`` rows.
     return clustered.join(order.hint("broadcast"), "_cluster").select(
         "user_id",
         F.col("recency_days").cast("int").alias("recency_days"),

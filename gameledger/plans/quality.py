@@ -123,6 +123,7 @@ def late_arriving_purchases(
     )
     marked = (
         with_block.withColumn("_before_row", F.max("datetime").over(in_block))
+        # One row per block: at most ``blocks`` rows, fixed by the caller.
         .join(F.broadcast(block_max), "_block")
         .withColumn("high_water", F.greatest("_before_row", "_before_block"))
     )
