@@ -66,3 +66,8 @@ def running_total(df: DataFrame, value: str, by: list[str], order: list[str], na
 def worker_memory() -> dict:
     """What a Python worker remembers from one task to the next."""
     return vars(sys.modules.setdefault("_gameledger_worker", ModuleType("_gameledger_worker")))
+
+
+def forget_words() -> None:
+    """Free what the token writer left in this worker, for tasks that need the memory."""
+    worker_memory().pop("encoder", None)

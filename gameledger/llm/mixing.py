@@ -14,10 +14,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gameledger.llm.common import free_name, running_total, whole_text
+from gameledger.llm.common import filled_id, running_total, whole_text
 from gameledger.session import staged
 
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -81,19 +81,18 @@ def plan_mix(
     block: int = 256,
     shard_slots: int = 4096,
     seed: int = 17,
-    keep: tuple[str, ...] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """Decide which blocks of which source fill the mix.
 
     Returns two tables: the documents (``row``, ``doc_id``, ``source``, ``size`` in
-    words, ``start`` in its source's words, ``source_size``, ``target``, ``source_no``
-    and the columns in ``keep``) and the slots (``shard``, ``slot``, ``source_no``,
+    words, ``tie``, a hash of the text, ``start`` in its source's words,
+    ``source_size``, ``target`` and ``source_no``) and the slots (``shard``, ``slot``, ``source_no``,
     ``block``).  NULL is a source of its own, the last one; missing texts are
     empty.  Results depend only on the rows and ``seed``.
     """
     spark = docs.sparkSession
     sized = docs.select(
-        "doc_id", "source", F.regexp_count(whole_text(), F.lit(_WORD)).cast("long").alias("size"), F.xxhash64("text").alias("tie"), *keep
+        "doc_id", "source", F.regexp_count(whole_text(), F.lit(_WORD)).cast("long").alias("size"), F.xxhash64("text").alias("tie")
     ).withColumn("row", F.monotonically_increasing_id())
     sized = staged(sized, "sizes")
     found = sized.groupBy("source").agg(F.sum("size").alias("size")).orderBy(F.col("source").asc_nulls_last())
@@ -192,25 +191,27 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     words taken together stays as it was.
     """
     block = settings.setdefault("block", 256)
-    stored = free_name(docs, "whole")
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    placed, slots = plan_mix(docs.withColumn(stored, F.struct(*columns)), keep=(stored,), **settings)
-    placed = staged(placed.withColumnRenamed(stored, "_doc"), "placed")
-    pieces = taken_pieces(placed.select("row", "source_no", "start", "size"), slots, block).where("times > 0")
-    plans = pieces.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("first", "words", "times"))).alias("plan"))
+    placed, slots = plan_mix(docs, **settings)
+    pieces = taken_pieces(placed, slots, block).where("times > 0")
+    piece = F.struct("first", "words", "times")
+    plans = pieces.groupBy("row", "size", "tie", filled_id()).agg(F.array_sort(F.collect_list(piece)).alias("plan"))
+    plans = plans.groupBy("doc_id", "tie").agg(F.collect_list(F.struct("size", "plan")).alias("plans"))
+    # Only the plans were computed from small rows; the texts move once, to meet them.
+    own = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), filled_id(), F.xxhash64("text").alias("tie"))
+    joined = own.join(plans, ["doc_id", "tie"])
+    equal_rows = Window.partitionBy("doc_id", "tie").orderBy("doc_id")
     copies = (
-        placed.select("row", "size", "_doc")
-        .join(plans, "row")
+        joined.withColumn("plan", F.get("plans", F.row_number().over(equal_rows) - 1))
+        .select("doc", F.col("plan.size").alias("size"), F.col("plan.plan").alias("plan"))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.array_max("plan.times").cast("int"))))
         .withColumn("plan", F.filter("plan", lambda p: p["times"] >= F.col("copy")))
-        .withColumn("all", F.aggregate("plan", F.lit(0).cast("long"), lambda n, p: n + p["words"]) == F.col("size"))
+        .withColumn("whole", F.aggregate("plan", F.lit(0).cast("long"), lambda n, p: n + p["words"]) == F.col("size"))
     )
-    part = F.when(~F.col("all"), F.col("_doc.text"))
-    text = F.coalesce(_cut(part, F.when(~F.col("all"), F.col("plan.first")), F.when(~F.col("all"), F.col("plan.words"))), F.col("_doc.text"))
-    copies = copies.withColumn("_text", text)
-    out = {c: F.col("_doc")[c] for c in docs.columns} | {"text": F.col("_text")}
+    part = [F.when(~F.col("whole"), F.col(c)) for c in ("doc.text", "plan.first", "plan.words")]
+    copies = copies.withColumn("mixed", F.coalesce(_cut(*part), F.col("doc.text")))
+    out = {c: F.col("doc")[c] for c in docs.columns} | {"text": F.col("mixed")}
     if "n_chars" in out:
-        out["n_chars"] = F.length("_text").cast(docs.schema["n_chars"].dataType)
+        out["n_chars"] = F.length("mixed").cast(docs.schema["n_chars"].dataType)
     return copies.select(*(c.alias(name) for name, c in out.items()))
 
 

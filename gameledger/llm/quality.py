@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gameledger.llm.common import whole_text
+from gameledger.llm.common import forget_words, whole_text
 
 WIDTH = 6
 FILTERS = 16
@@ -130,8 +130,10 @@ def learn_quality(
     kinds, every text scores the share of label 1.
     """
     known = labels.where(~held_out() & F.col("quality").isin(0, 1)).select("doc_id", "quality")
+    known = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_rows)
     texts = docs.select("doc_id", whole_text().alias("text")).where(F.length("text") <= max_chars)
-    rows = texts.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(max_rows).collect()
+    rows = texts.join(F.broadcast(known), "doc_id").limit(max_rows).collect()
+    rows.sort()
     return train([r["text"] for r in rows], np.array([r["quality"] for r in rows], float))
 
 
@@ -145,6 +147,7 @@ def quality_scores(docs: DataFrame, network: ByteNetwork) -> DataFrame:
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        forget_words()
         own = ByteNetwork(*parts)
         for texts in batches:
             out = [own.score(texts.iloc[k : k + 500].tolist()) for k in range(0, len(texts), 500)]

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gameledger.llm.common import filled_id, own_id, whole_text
+from gameledger.llm.common import filled_id, forget_words, own_id, whole_text
 from gameledger.llm.components import components, join_sets
 from gameledger.session import staged
 
@@ -56,6 +56,7 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     """``doc_id`` and ``fingerprint`` (its 64 bits as a long) of every row."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forget_words()
         for batch in batches:
             found = [fingerprint(t, shingle_words) for t in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": np.array(found, np.int64)})
