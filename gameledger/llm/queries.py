@@ -12,9 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gameledger.llm import decontaminate, exact_dedup, mixing, quality, simhash, token_files
+from gameledger.llm import decontaminate, exact_dedup, main_text, mixing, personal_data, quality, simhash, token_files, url_rules
 from gameledger.sources.tables import read_table
 
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
+"""Verdict, host and path of each rule."""
+
 END_ID = 2
 PASSING_SCORE = 0.3
 
@@ -23,6 +32,35 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
 
 
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in each document: counts by kind and where it stands."""
+    found = personal_data.personal_data(_table(spark, base_dir, "documents").select("doc_id", "text"))
+    kinds = [k.name for k in personal_data.BASE_KINDS]
+    base = F.filter("found", lambda s: s["rank"] < len(kinds))
+    names = F.col("found.name")
+    counts = [(F.size(names) - F.size(F.array_remove(names, k))).cast("long").alias(f"n_{k}") for k in kinds]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(personal_data.written(base), 256).alias("base_sha256"),
+        personal_data.written(F.col("found")).alias("spans"),
+        F.col("found.score").alias("scores"),
+    )
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of each page."""
+    found = main_text.main_text(_table(spark, base_dir, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
+    judged = url_rules.judge(_table(spark, base_dir, "pages").select("page_id", "url"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document a mix by source weights takes."""
     return mixing.mix_counts(_table(spark, base_dir, "documents"))
