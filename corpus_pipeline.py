@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gameledger.llm import decontaminate, mixing, quality, queries, simhash
+from gameledger.llm.common import small_batches
 from gameledger.session import staged
 from gameledger.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
+    small_batches(spark)
     network = quality.learn_quality(docs, read_table(spark, sf_dir, "labels"))
     scored = quality.quality_scores(docs, network)
     return scored.where(scored["score"] >= queries.PASSING_SCORE).select(*docs.columns)

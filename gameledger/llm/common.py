@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 from types import ModuleType
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gameledger.session import staged
@@ -71,3 +71,14 @@ def worker_memory() -> dict:
 def forget_words() -> None:
     """Free what the token writer left in this worker, for tasks that need the memory."""
     worker_memory().pop("encoder", None)
+
+
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand texts to Python workers in small batches, so that long ones fit in memory.
+
+    Sets ``spark.sql.execution.arrow.maxRecordsPerBatch`` for the session unless it
+    is lower already.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, rows)

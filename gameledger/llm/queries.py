@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gameledger.llm import decontaminate, exact_dedup, main_text, mixing, personal_data, quality, simhash, token_files, url_rules
+from gameledger.llm import decontaminate, exact_dedup, main_text, mixing, personal_data, quality, repeated_text, simhash, token_files, url_rules
+from gameledger.llm.common import small_batches
 from gameledger.sources.tables import read_table
 
 URL_RULES = [
@@ -29,9 +30,16 @@ PASSING_SCORE = 0.3
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    small_batches(spark)
     return read_table(spark, base_dir, name)
 
 
+def repeated_text_removal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each document repeats 100 bytes or more from earlier text, and what is left."""
+    found = repeated_text.without_repeats(_table(spark, base_dir, "documents"), length=100)
+    return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
 def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data in each document: counts by kind and where it stands."""
     found = personal_data.personal_data(_table(spark, base_dir, "documents").select("doc_id", "text"))

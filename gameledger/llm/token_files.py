@@ -10,6 +10,7 @@ the whole corpus is the sum of the parts before it.
 
 from __future__ import annotations
 
+import gc
 import re
 import zlib
 from collections.abc import Iterator
@@ -31,6 +32,11 @@ CACHED_WORDS = 700_000
 
 # Starts a piece that no space precedes (other pieces never start with one); closes a text.
 _FIRST, _END = " ", "  end"
+# Byte-level vocabularies write a byte as the character of its number where that is
+# visible, and the others, in order, as the characters from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_ALPHABET = {b: chr(256 + k) for k, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+_BEYOND_LATIN = "\u0250"
 _BEFORE_WORD = re.compile(r" (?=\S)")
 _LOOSE_SPACE = re.compile(r" (?!\S)")
 
@@ -72,17 +78,25 @@ class WordEncoder:
         """Find the ids of the pieces that were numbered since the last call."""
         codes, new = self.codes, self.codes.new
         at = len(codes) - len(new)
-        whole, marked, pairs = [], [], []
+        whole, marked, pairs, ids, mixed = [], [], [], [], []
+        tokenize, alphabet = self.tokenizer.model.tokenize, _ALPHABET
         for k, piece in enumerate(new):  # grows by words known only with a mark so far
-            word = piece.rstrip(".,")
-            if len(word) < len(piece) and word[-1:].isalpha():
+            spaced = piece[:1] != _FIRST
+            word = piece if spaced else piece[1:]
+            if word.isalpha() and (word.isascii() or max(word) < _BEYOND_LATIN):  # one word for the merges alone
+                if not word.isascii():
+                    word = word.encode().decode("latin-1").translate(alphabet)
+                ids.append([t.id for t in tokenize(alphabet[32] + word if spaced else word)])
+                whole.append(k)
+            elif (bare := piece.rstrip(".,")) != piece and bare[-1:].isalpha():
                 marked.append(at + k)
-                pairs += codes[word], codes[_FIRST + piece[len(word) :]]
+                pairs += codes[bare], codes[_FIRST + piece[len(bare) :]]
             else:
-                whole.append(k)
-        texts = [new[k][1:] if new[k][:1] == _FIRST else " " + new[k] for k in whole]
-        ids = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        ids = [x if new[k] != _END else [self.end_id] for k, x in zip(whole, ids)]
+                mixed.append(k)
+        texts = [new[k][1:] if new[k][:1] == _FIRST else " " + new[k] for k in mixed]
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids += [x.ids if new[k] != _END else [self.end_id] for k, x in zip(mixed, found)]
+        whole += mixed
         more = np.zeros(len(new), np.int64)
         self.starts, self.lengths = (np.concatenate([x, more]) for x in (self.starts, self.lengths))
         self.put(np.array(whole, np.int64) + at, np.fromiter(map(len, ids), np.int64, len(ids)), np.fromiter(chain.from_iterable(ids), np.uint32))
@@ -156,6 +170,7 @@ def write_token_files(
         encoder = _encoder(shared.value, end_id)
         fs, path = pafs.FileSystem.from_uri(folder)
         fs.create_dir(path, recursive=True)
+        gc.disable()  # millions of small objects, none in cycles
         stem = f"part-{context.partitionId():06d}-{context.taskAttemptId()}"
         n, offsets, ids = 0, [np.zeros(1, np.int64)], []
         with fs.open_output_stream(f"{path}/{stem}.tokens") as out:
@@ -167,6 +182,7 @@ def write_token_files(
                     offsets.append(n + np.cumsum(counts))
                     n += len(tokens)
                 ids.append(batch["doc_id"].to_numpy(np.int64))
+        gc.enable()
         if ids:
             for end, parts in ((".offsets", offsets), (".docs", ids)):
                 with fs.open_output_stream(f"{path}/{stem}{end}") as out:
