@@ -27,7 +27,7 @@ from gameledger.llm.common import filled_id, own_id, whole_text, worker_memory
 from gameledger.session import new_run_folder, staged
 
 MANIFEST = "part int, stem string, n_docs long, n_tokens long, width int"
-CACHED_WORDS = 700_000
+CACHED_WORDS = 500_000
 """Words whose ids a worker remembers; it forgets them all when it has more."""
 
 # Starts a piece that no space precedes (other pieces never start with one); closes a text.
@@ -66,13 +66,15 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.end_id = end_id
+        largest = max(self.tokenizer.get_vocab_size() - 1, end_id)
+        self.dtype = np.dtype(np.uint16 if largest < 1 << 16 else np.uint32)
         self.forget()
 
     def forget(self) -> None:
         self.codes = _Codes()
-        self.ids = np.empty(0, np.uint32)
-        self.starts = np.empty(0, np.int64)
-        self.lengths = np.empty(0, np.int64)
+        self.ids = np.empty(0, self.dtype)
+        self.starts = np.empty(0, np.uint32)
+        self.lengths = np.empty(0, np.uint32)
 
     def learn(self) -> None:
         """Find the ids of the pieces that were numbered since the last call."""
@@ -97,9 +99,9 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids += [x.ids if new[k] != _END else [self.end_id] for k, x in zip(mixed, found)]
         whole += mixed
-        more = np.zeros(len(new), np.int64)
+        more = np.zeros(len(new), np.uint32)
         self.starts, self.lengths = (np.concatenate([x, more]) for x in (self.starts, self.lengths))
-        self.put(np.array(whole, np.int64) + at, np.fromiter(map(len, ids), np.int64, len(ids)), np.fromiter(chain.from_iterable(ids), np.uint32))
+        self.put(np.array(whole, np.int64) + at, np.fromiter(map(len, ids), np.int64, len(ids)), np.fromiter(chain.from_iterable(ids), self.dtype))
         if marked:
             pairs = np.array(pairs)
             self.put(np.array(marked), self.lengths[pairs].reshape(-1, 2).sum(1), self.spell(pairs))
@@ -112,7 +114,7 @@ class WordEncoder:
 
     def spell(self, codes: np.ndarray) -> np.ndarray:
         """The ids of a sequence of pieces."""
-        lengths = self.lengths[codes]
+        lengths = self.lengths[codes].astype(np.int64)
         at = np.repeat(self.starts[codes] - np.cumsum(lengths) + lengths, lengths)
         at += np.arange(len(at))
         return self.ids[at]
@@ -131,7 +133,7 @@ class WordEncoder:
             ends.append(len(pieces))
         codes = np.fromiter(map(self.codes.__getitem__, pieces), np.int64, len(pieces))
         self.learn()
-        total = np.cumsum(self.lengths[codes])
+        total = np.cumsum(self.lengths[codes], dtype=np.int64)
         return self.spell(codes), np.diff(total[np.array(ends, np.int64) - 1], prepend=0)
 
 
@@ -176,8 +178,8 @@ def write_token_files(
         with fs.open_output_stream(f"{path}/{stem}.tokens") as out:
             for batch in batches:
                 texts = batch["text"].tolist()
-                for k in range(0, len(texts), 500):
-                    tokens, counts = encoder.encode(texts[k : k + 500])
+                for k in range(0, len(texts), 200):
+                    tokens, counts = encoder.encode(texts[k : k + 200])
                     out.write(tokens.astype(f"<u{width}").tobytes())
                     offsets.append(n + np.cumsum(counts))
                     n += len(tokens)
