@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from gameledger.llm.common import filled_id, running_total, whole_text
 from gameledger.session import staged
@@ -215,7 +216,7 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     return copies.select(*(c.alias(name) for name, c in out.items()))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _cut(texts: pd.Series, firsts: pd.Series, words: pd.Series) -> pd.Series:
     """The words of each text that its pieces name, with the white space between them."""
     import re
