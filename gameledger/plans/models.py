@@ -156,7 +156,7 @@ def ltv30_forecast(
     observed = F.date_add("first_purchase_date", horizon_days - 1) <= F.lit(end)
     per_user = per_user.withColumn("_observed", observed)
     multipliers = per_user.where("_observed").groupBy("app_name").agg(
-        (F.sum("_horizon").cast("double") / F.sum("early_revenue").cast("double")).alias("_mult")
+        F.try_divide(F.sum("_horizon").cast("double"), F.sum("early_revenue").cast("double")).alias("_mult")
     )
     return join_null_safe(per_user, multipliers, ["app_name"], "left").select(
         "user_id",

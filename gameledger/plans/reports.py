@@ -163,7 +163,11 @@ def cohort_purchases_within(
     cohort = cohort_users(users, start, end).select(
         "user_id", day_of("datetime").alias("register_date")
     )
-    daily = daily_user_revenue(transactions).withColumnRenamed("user_id", "_buyer")
+    # No other day can fall into a band; as constants the bounds reach the scan.
+    first_day = dt.datetime.combine(start, dt.time())
+    after_last = dt.datetime.combine(end, dt.time()) + dt.timedelta(days=max_days + 1)
+    in_reach = cohort_users(transactions, first_day, after_last)
+    daily = daily_user_revenue(in_reach).withColumnRenamed("user_id", "_buyer")
     cond = (
         (cohort["user_id"] == daily["_buyer"])
         & (daily["purchase_date"] >= cohort["register_date"])

@@ -113,7 +113,9 @@ class Warehouse:
     def _latest_version(self, table: str) -> str | None:
         try:
             log = self.spark.read.schema(_VERSIONS).parquet(self.path("_versions"))
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         return log.where(F.col("table_name") == table).agg(F.max("version")).first()[0]
 

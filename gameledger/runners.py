@@ -37,12 +37,11 @@ def _staged(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.staged_users(_t(spark, base_dir, "register_log"))
 
 
-def _priced(spark: SparkSession, base_dir: str, asof_days: int | None = None) -> DataFrame:
+def _priced(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.priced_transactions(
         _t(spark, base_dir, "purchase_log"),
         _staged(spark, base_dir),
         _rates(spark, base_dir),
-        asof_days=asof_days,
     )
 
 
@@ -77,7 +76,10 @@ def priced_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def priced_transactions_asof_rate(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _priced(spark, base_dir, asof_days=7)
+    in_span, _, _ = _fx_in_span(spark, base_dir)
+    return cleaning.priced_transactions(
+        _t(spark, base_dir, "purchase_log"), _staged(spark, base_dir), in_span, asof_days=7
+    )
 
 
 def new_users(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -502,8 +504,14 @@ def _stream_folder(spark: SparkSession, job: str) -> tuple[str, str]:
     return f"{root}/sink", f"{root}/checkpoint"
 
 
+def _log_stream(spark: SparkSession, base_dir: str, name: str, schema) -> DataFrame:
+    # As a pattern, the path may name a single file as well as a folder of part files.
+    path = table_path(base_dir, name).removesuffix(".parquet") + "[.]parquet"
+    return streams.read_log_stream(spark, path, schema)
+
+
 def _purchase_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return streams.read_log_stream(spark, base_dir, RAW_PURCHASES, file_glob="purchase_log.parquet")
+    return _log_stream(spark, base_dir, "purchase_log", RAW_PURCHASES)
 
 
 def stream_purchase_pricing(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -515,9 +523,7 @@ def stream_purchase_pricing(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_first_registration(spark: SparkSession, base_dir: str) -> DataFrame:
     sink, ckpt = _stream_folder(spark, "stream_first_registration")
-    stream = streams.read_log_stream(
-        spark, base_dir, RAW_REGISTRATIONS, file_glob="register_log.parquet"
-    )
+    stream = _log_stream(spark, base_dir, "register_log", RAW_REGISTRATIONS)
     return streams.run_first_registration(spark, stream, sink, ckpt)
 
 

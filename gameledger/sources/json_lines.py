@@ -29,9 +29,9 @@ from gameledger.schemas import (
 
 # Accepted text forms of a wall-clock time: date, space or 'T', time, an
 # optional fraction of up to six digits and an optional trailing 'Z'.
-DATETIME_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?$"
-INTEGER_TEXT = r"^[+-]?\d+$"
-DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+DATETIME_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?\z"
+INTEGER_TEXT = r"^[+-]?\d+\z"
+DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
@@ -92,6 +92,17 @@ _CONVERTERS = {
 LOG_FIELDS = {REGISTRATION_LOG: REGISTRATION_FIELDS, PURCHASE_LOG: PURCHASE_FIELDS}
 
 
+def one_json_value(text: Column) -> Column:
+    """The text as a VARIANT if it is exactly one JSON value, else NULL.
+
+    The parser stops after the first value, so text behind it shows only where it
+    breaks an array and an object around it.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(listed.isNotNull() & named.isNotNull(), F.try_parse_json(text))
+
+
 def log_name(file_name: Column) -> Column:
     """The log a landed file belongs to: its name up to the first '/'."""
     return F.substring_index(file_name, "/", 1)
@@ -111,13 +122,14 @@ def parse_lines(lines: DataFrame, log: str) -> DataFrame:
     fields = LOG_FIELDS[log]
     base = ["line_id", "file_name", "line_no", "line", "blank"]
     # A prefix test on the file name reaches the Parquet scan as a pushed filter.
-    parsed = lines.where(F.col("file_name").startswith(f"{log}/")).select(
+    own = F.col("file_name").startswith(f"{log}/") | (F.col("file_name") == log)
+    parsed = lines.where(own).select(
         "line_id",
         "file_name",
         "line_no",
         "line",
         F.col("line").rlike(r"^\s*$").alias("blank"),
-        F.try_parse_json(F.col("line")).alias("_v"),
+        one_json_value(F.col("line")).alias("_v"),
     )
     picked = parsed.select(
         *base,

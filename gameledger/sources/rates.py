@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gameledger.functions.dates import day_of
+from gameledger.sources.json_lines import one_json_value
 
-DAY_TEXT = r"^\d{4}-\d{2}-\d{2}$"
+DAY_TEXT = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def _rates_object(payloads: DataFrame) -> DataFrame:
-    v = F.try_parse_json(F.col("body"))
+    v = one_json_value(F.col("body"))
     return payloads.select(
         "response_id",
         "requested_at",
@@ -26,7 +27,15 @@ def _rates_object(payloads: DataFrame) -> DataFrame:
         "end_date",
         F.try_variant_get(v, "$.rates", "map<string,variant>").alias("rates"),
     ).withColumn(
-        "usable", (F.col("status") == 200) & F.col("rates").isNotNull()
+        "usable",
+        (F.col("status") == 200)
+        & F.col("rates").isNotNull()
+        & F.forall(
+            F.map_entries("rates"),
+            lambda e: F.coalesce(
+                e["key"].rlike(DAY_TEXT) & F.schema_of_variant(e["value"]).startswith("OBJECT"), F.lit(False)
+            ),
+        ),
     )
 
 

@@ -104,3 +104,12 @@ def test_read_landed_files_keeps_order_across_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert got == {i + 1: line for i, line in enumerate(lines)}
+
+
+def test_only_one_whole_object_is_accepted(spark):
+    # Invented lines with text behind the object, or a time with a line break at its end.
+    bad = ['{"user_id":"a"} garbage', '{"user_id":"b"}{"user_id":"c"}', '{"user_id":"a"},{"user_id":"b"}',
+           '{"user_id":"d"}, "v2": 1', '{"user_id":"e","datetime":"2020-05-01 10:00:00\\n"}']
+    lines = spark.createDataFrame([(k, REG, k, x) for k, x in enumerate(bad)], LOG_LINES)
+    assert parse_register_lines(lines).count() == 0
+    assert {r.reason for r in parse_lines(lines, "log_user_register").collect()} == {"malformed", "type"}

@@ -39,3 +39,12 @@ def test_payload_status(spark):
     assert rows[2].usable and rows[2].pairs == 1
     assert not rows[3].usable and rows[3].days == 0
     assert not rows[4].usable
+
+
+def test_bodies_of_another_form_are_unusable(spark):
+    # Invented bodies: text behind the object, and rates without days.
+    bodies = ['{"rates": {"2020-05-01": {"EUR": 0.9}}} x', '{"rates": {"EUR": 0.9, "GBP": 0.8}}', '{"rates": {"2020-05-01": 1}}']
+    rows = [(k, dt.datetime(2020, 9, 1), "USD", D(2020, 5, 1), D(2020, 5, 2), 200, b) for k, b in enumerate(bodies)]
+    payloads = spark.createDataFrame(rows, RATE_PAYLOADS)
+    assert not any(r.usable for r in rate_payload_status(payloads).collect())
+    assert daily_rates(payloads).count() == 0

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from gameledger import runners
 from gameledger.operators.cleaning import priced_transactions, staged_users
 from gameledger.schemas import RAW_PURCHASES, RAW_REGISTRATIONS
 from gameledger.sources.rates import daily_rates
@@ -107,3 +108,11 @@ def test_watermark_drops_lines_arriving_too_late(spark, tmp_path):
         )
     counts = {r.hour.hour: r.lines for r in got.collect()}
     assert counts == {10: 1, 15: 1, 20: 1}
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_root, tmp_path):
+    for name in ("purchase_log", "register_log"):
+        read_table(spark, f"{data_root}/sf0.001", name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (runners.stream_hourly_purchases, runners.stream_first_registration):
+        want = job(spark, f"{data_root}/sf0.001").collect()
+        assert want and normalised(job(spark, str(tmp_path)).collect()) == normalised(want)
