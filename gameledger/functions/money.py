@@ -40,18 +40,17 @@ def money(value) -> Column:
 def price_in_dollars(amount, rate) -> Column:
     """Dollars for a local amount at a rate of local units per dollar.
 
-    Both operands are rounded to cents first; the quotient is rounded half
-    away from zero to cents.  A rate that rounds to zero fails the job, since
+    ``rate`` comes rounded by ``money``, once per rate and not per purchase.  The
+    amount is rounded to cents first, and the quotient half away from zero.  A rate that rounds to zero fails the job, since
     the amount cannot be priced and silently dropping it would hide revenue.
     """
     cents = money(amount)
-    rounded_rate = round_half_away(rate, 2).cast(MONEY)
     return (
         F.when(
-            rounded_rate == 0,
+            rate == 0,
             F.raise_error(F.lit("exchange rate rounds to 0.00; cannot price purchase")),
         )
-        .otherwise(F.round(cents / rounded_rate, 2))
+        .otherwise(F.round(cents / rate, 2))
         .cast(MONEY)
     )
 

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gameledger.operators.joins import bounded_broadcast
+from gameledger.operators.joins import join_null_safe, stored_lookup
 from gameledger.schemas import WIDTHS
 
 
@@ -41,13 +41,13 @@ def transaction_key_violations(existing: DataFrame, new: DataFrame, new_ids_only
     """Transaction ids that would occur more than once after appending ``new``.
 
     With ``new_ids_only`` the existing table is first cut down to the ids of
-    the new rows by a semi-join whose key set is broadcast when its size is
-    within the checked bound, so a large transaction table is scanned on one
+    the new rows by a semi-join with the stored key set, which is broadcast
+    when small, so a large transaction table is scanned on one
     column but never shuffled.  Ids repeated only among existing rows are then
     left to the post-load row-count check.
     """
     if new_ids_only:
-        ids = bounded_broadcast(new.select("order_transaction_id").distinct())
+        ids = stored_lookup(new.select("order_transaction_id").distinct())
         existing = existing.join(ids, "order_transaction_id", "left_semi")
     both = existing.select(
         "order_transaction_id", "user_id", F.lit(1).alias("_existing"), F.lit(0).alias("_new")
@@ -68,9 +68,15 @@ def transaction_key_violations(existing: DataFrame, new: DataFrame, new_ids_only
 
 
 def orphan_transactions(new_transactions: DataFrame, users: DataFrame, new_users: DataFrame) -> DataFrame:
-    """New transactions whose user is neither loaded nor about to be loaded."""
+    """New transactions whose user is neither loaded nor about to be loaded.
+
+    The distinct users are looked up first, so a busy user's transactions are
+    not sent to one task.  ``new_transactions`` should be a stored table, since
+    it is read twice.
+    """
     known = users.select("user_id").unionByName(new_users.select("user_id"))
-    return new_transactions.join(known, "user_id", "left_anti").select(*new_transactions.columns)
+    unknown = new_transactions.select("user_id").distinct().join(known, "user_id", "left_anti")
+    return join_null_safe(new_transactions, stored_lookup(unknown), ["user_id"], "left_semi")
 
 
 def _width_column(name: str):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gameledger.functions.dates import day_of
 from gameledger.functions.money import money, price_in_dollars
-from gameledger.operators.joins import bounded_broadcast
+from gameledger.operators.joins import stored_lookup
 from gameledger.schemas import (
     PURCHASE_FIELDS,
     PURCHASE_KEY_FIELDS,
@@ -88,12 +88,12 @@ def backfill_platform(purchases: DataFrame, staged: DataFrame) -> DataFrame:
     """Take an empty platform from the user's staged registration.
 
     Only lines whose platform is ``''`` go through the join, so the bulk of
-    the log is never shuffled by user.  A user with several staged rows gives
+    the log is never shuffled by user.  Given raw lines, both tests of the
+    platform reach the scan.  A user with several staged rows gives
     one copy of the line per row; a user without one leaves the platform NULL.
     """
-    empty = F.col("platform") == ""
-    needs = purchases.where(empty)
-    rest = purchases.where(~F.coalesce(empty, F.lit(False)))
+    needs = purchases.where(F.col("platform") == "")
+    rest = purchases.where(F.col("platform").isNull() | (F.col("platform") != "")).select(*PURCHASE_FIELDS)
     lookup = staged.select("user_id", F.col("platform").alias("_staged_platform"))
     filled = (
         needs.join(lookup, "user_id", "left")
@@ -136,14 +136,17 @@ def asof_rates(rates: DataFrame, max_days_back: int = 7) -> DataFrame:
     )
 
 
-def price_lines(merged: DataFrame, rates: DataFrame) -> DataFrame:
+def rate_lookup(rates: DataFrame) -> DataFrame:
+    """Stored ``(currency, rate_date, rate)`` with the rates rounded as ``price_lines`` needs them."""
+    return stored_lookup(rates.select("currency", "rate_date", money("rate").alias("rate")))
+
+
+def price_lines(merged: DataFrame, lookup: DataFrame) -> DataFrame:
     """Round merged amounts to cents and convert them with the rate of their day.
 
-    ``rates`` is ``(rate_date, currency, rate)``; it is broadcast when its
-    size is within the checked bound.  No rate, time or amount gives NULL
+    ``lookup`` comes from ``rate_lookup``.  No rate, time or amount gives NULL
     dollars; a rate rounding to zero fails the job.
     """
-    lookup = bounded_broadcast(rates.select("currency", "rate_date", "rate"))
     joined = merged.withColumn("rate_date", day_of("datetime")).join(
         lookup, ["currency", "rate_date"], "left"
     )
@@ -170,6 +173,6 @@ def priced_transactions(
     With ``asof_days`` set, a day without a rate falls back to the newest
     rate of the same currency up to that many days earlier.
     """
-    lookup = rates if asof_days is None else asof_rates(rates, asof_days)
-    merged = merge_identical_lines(backfill_platform(normalise_purchases(purchases), staged))
-    return price_lines(merged, lookup)
+    offered = rates if asof_days is None else asof_rates(rates, asof_days)
+    merged = merge_identical_lines(normalise_purchases(backfill_platform(purchases, staged)))
+    return price_lines(merged, rate_lookup(offered))

@@ -1,24 +1,20 @@
-"""Join helpers that keep broadcasts behind a size check."""
+"""Join helpers: stored lookups and NULL-safe keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every executor.  Daily
-# rates are days x currencies: a few hundred thousand rows even over decades.
-MAX_BROADCAST_ROWS = 2_000_000
+from gameledger.session import staged
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
+def stored_lookup(df: DataFrame) -> DataFrame:
+    """Compute a lookup once and return it read back from the shared folder.
 
-    The count runs on the lookup alone (small by construction).  Beyond the
-    bound the planner is left to choose a shuffled join.
+    The planner then knows its size in bytes: it broadcasts the lookup up to
+    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both sides beyond it.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return staged(df, "lookup")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gameledger.operators.joins import bounded_broadcast, join_null_safe
+from gameledger.operators.joins import stored_lookup, join_null_safe
 
 SKETCH_ACCURACY = 10_000
 
@@ -61,7 +61,7 @@ def kth_smallest(
             F.when(F.col("n") > small_group, F.col("_bracket")[1]).alias("_hi"),
         )
     )
-    stats = bounded_broadcast(stats)
+    stats = stored_lookup(stats)
     tagged = join_null_safe(present, stats, keys)
     below = F.col("_lo").isNotNull() & (F.col(value) < F.col("_lo"))
     inside = (F.col("_lo").isNull() | (F.col(value) >= F.col("_lo"))) & (
@@ -75,7 +75,7 @@ def kth_smallest(
     # should a group still come back empty, it is redone over the whole group.
     missing = join_null_safe(stats.select(*keys), located.select(*keys), keys, "left_anti")
     if missing.limit(1).count():
-        redo = join_null_safe(tagged, bounded_broadcast(missing), keys, "left_semi")
+        redo = join_null_safe(tagged, stored_lookup(missing), keys, "left_semi")
         no_rows_below = redo.groupBy(*keys).agg(F.lit(0).cast("bigint").alias("_below"))
         located = located.unionByName(_locate(redo, no_rows_below, stats, keys, value))
     return located

@@ -21,6 +21,7 @@ from gameledger.functions.dates import day_of, wall_clock, week_start
 from gameledger.functions.money import sum_money
 from gameledger.operators.joins import join_null_safe
 from gameledger.plans.reports import daily_user_revenue
+from gameledger.session import staged
 
 DOLLARS = "order_amount_gross_dollar"
 CATEGORICAL = ["app_name", "platform", "ip_country", "client_mobile_os", "version"]
@@ -63,16 +64,18 @@ def payer_propensity_model(
     in ``[train_before, score_until)``.  Returns ``user_id, probability, label``.
     """
     labelled = _features(payer_labels(users, transactions, within_days))
-    labelled = labelled.fillna("(null)", subset=CATEGORICAL)
+    labelled = staged(labelled.fillna("(null)", subset=CATEGORICAL), "payer_features")
     start = wall_clock(train_before)
     train = labelled.where(F.col("datetime") < start)
     score = labelled.where(
         (F.col("datetime") >= start) & (F.col("datetime") < wall_clock(score_until))
     )
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep", stringOrderType="frequencyDesc")
-        for c in CATEGORICAL
-    ]
+    indexer = StringIndexer(
+        inputCols=CATEGORICAL,
+        outputCols=[f"{c}_ix" for c in CATEGORICAL],
+        handleInvalid="keep",
+        stringOrderType="frequencyDesc",
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in CATEGORICAL],
         outputCols=[f"{c}_oh" for c in CATEGORICAL],
@@ -83,7 +86,7 @@ def payer_propensity_model(
         outputCol="features",
     )
     lr = LogisticRegression(labelCol="label", featuresCol="features", regParam=0.01, maxIter=50)
-    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train)
+    model = Pipeline(stages=[indexer, encoder, assembler, lr]).fit(train)
     return model.transform(score).select(
         "user_id",
         vector_to_array("probability")[1].alias("probability"),
@@ -94,9 +97,12 @@ def payer_propensity_model(
 def weekly_revenue_forecast(transactions: DataFrame, weeks_ahead: int = 4) -> DataFrame:
     """Next weeks' revenue per transaction app from a least-squares trend on complete weeks.
 
-    Weeks start on Monday; the first and last weeks of the history are
-    partial and left out of the fit.  Returns one row per app and future
-    week with the forecast and the number of weeks fitted.
+    Weeks start on Monday; weeks that the history covers only in part are left
+    out of the fit, and a week without sales since an app's first one counts as
+    zero.  Every app's forecast starts after the last complete week of the whole
+    history, also where its own sales ended earlier.  Returns one row per app and
+    future week with the forecast and the number of weeks fitted; an app that is
+    younger than one complete week has none.
     """
     timed = transactions.where(F.col("datetime").isNotNull())
     weekly = timed.groupBy("app_name", week_start("datetime").alias("week_start")).agg(
@@ -106,22 +112,31 @@ def weekly_revenue_forecast(transactions: DataFrame, weeks_ahead: int = 4) -> Da
     b = bounds.first()
     if b["_d0"] is None:
         raise ValueError("no timed transactions to forecast from")
-    d0 = b["_d0"]
-    first_full = F.lit(d0 + dt.timedelta(days=(7 - d0.weekday()) % 7))
-    last_full_end = F.lit(b["_d1"])
-    complete = weekly.where(
-        (F.col("week_start") >= first_full) & (F.date_add("week_start", 6) <= last_full_end)
-    ).withColumn("_x", (F.datediff("week_start", F.lit(dt.date(1970, 1, 5))) / 7).cast("double"))
+    d0, after = b["_d0"], b["_d1"] + dt.timedelta(days=1)
+    first_week = F.lit(d0 + dt.timedelta(days=-d0.weekday() % 7))
+    last_week = F.lit(after - dt.timedelta(days=after.weekday() + 7))
+    since = weekly.groupBy("app_name").agg(F.greatest(F.min("week_start"), first_week).alias("_since"))
+    every_week = since.where(F.col("_since") <= last_week).select(
+        "app_name",
+        F.explode(F.sequence("_since", last_week, F.expr("INTERVAL 7 DAYS"))).alias("week_start"),
+        F.lit(0.0).alias("revenue"),
+    )
+    complete = (
+        weekly.where(F.col("week_start").between(first_week, last_week))
+        .unionByName(every_week)
+        .groupBy("app_name", "week_start")
+        .agg(F.sum("revenue").alias("revenue"))
+        .withColumn("_x", (F.datediff("week_start", F.lit(dt.date(1970, 1, 5))) / 7).cast("double"))
+    )
     fit = complete.groupBy("app_name").agg(
         F.regr_slope("revenue", "_x").alias("_slope"),
         F.regr_intercept("revenue", "_x").alias("_intercept"),
         F.avg("revenue").alias("_mean"),
-        F.max("week_start").alias("_last_week"),
         F.count(F.lit(1)).alias("weeks_fitted"),
     )
     future = fit.select(
         "*", F.explode(F.sequence(F.lit(1), F.lit(weeks_ahead))).alias("_ahead")
-    ).withColumn("week_start", F.date_add("_last_week", F.col("_ahead") * 7))
+    ).withColumn("week_start", F.date_add(last_week, F.col("_ahead") * 7))
     x = (F.datediff("week_start", F.lit(dt.date(1970, 1, 5))) / 7).cast("double")
     trend = F.coalesce(F.col("_intercept") + F.col("_slope") * x, F.col("_mean"))
     return future.select(
@@ -186,6 +201,8 @@ def payer_segments(users: DataFrame, transactions: DataFrame, k: int = 4, seed:
         .withColumn("_f", F.log1p(F.col("frequency").cast("double")))
         .withColumn("_m", F.log1p(F.greatest(F.col("revenue").cast("double"), F.lit(0.0))))
     )
+    # K-means starts from sampled rows, so a fixed order makes reruns agree.
+    payers = staged(payers.orderBy("user_id"), "payer_features")
     assembled = VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw").transform(payers)
     scaled = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True).fit(assembled).transform(assembled)
     model = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="_cluster").fit(scaled)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gameledger.functions.dates import day_of, week_start
 from gameledger.functions.money import ratio, sum_money
-from gameledger.operators.joins import bounded_broadcast, join_null_safe
+from gameledger.operators.joins import stored_lookup, join_null_safe
 from gameledger.operators.selection import kth_smallest
 from gameledger.plans.reports import per_user_transactions
 from gameledger.session import staged
@@ -201,7 +201,7 @@ def whale_revenue_share(users: DataFrame, transactions: DataFrame, top_fraction:
     cut = kth_smallest(
         spend, ["app_name"], "revenue", 1.0 - top_fraction, lambda n: n - top_count(n) + 1
     )
-    tagged = join_null_safe(spend, bounded_broadcast(cut), ["app_name"])
+    tagged = join_null_safe(spend, stored_lookup(cut), ["app_name"])
     sums = tagged.groupBy("app_name").agg(
         F.first("n").alias("payers"),
         F.first("kth").alias("_cut"),

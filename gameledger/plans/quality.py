@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from gameledger.functions.dates import day_of
 from gameledger.functions.money import sum_money
-from gameledger.operators.joins import bounded_broadcast
+from gameledger.operators.joins import stored_lookup
 from gameledger.schemas import PURCHASE_FIELDS, PURCHASE_KEY_FIELDS, USER_COLUMNS
 from gameledger.sources.json_lines import log_name, parse_lines
 from gameledger.schemas import PURCHASE_LOG, REGISTRATION_LOG
@@ -57,11 +57,19 @@ def raw_column_profile(tables: dict[str, DataFrame]) -> DataFrame:
 def duplicate_purchase_lines(purchases: DataFrame) -> DataFrame:
     """Transaction ids on two or more raw lines: exact repeats, split amounts or conflicts.
 
-    Everything is a grouped aggregate: the distinct counts are computed in two
+    Lines are first counted per id, reading that column alone; only the lines of
+    ids with several are compared.  The distinct counts are computed in two
     levels (by id and value, then by id) with partial aggregation, so an id
     repeated on a large share of the lines is still spread over the cluster.
     """
-    dup = purchases.where(F.col("order_transaction_id").isNotNull())
+    repeated = (
+        purchases.where(F.col("order_transaction_id").isNotNull())
+        .groupBy("order_transaction_id")
+        .count()
+        .where(F.col("count") >= 2)
+        .select("order_transaction_id")
+    )
+    dup = purchases.join(stored_lookup(repeated), "order_transaction_id", "left_semi")
     all_fields = F.struct(*PURCHASE_FIELDS)
     non_amount = F.struct(*PURCHASE_KEY_FIELDS)
     grouped = dup.groupBy("order_transaction_id").agg(
@@ -79,7 +87,7 @@ def duplicate_purchase_lines(purchases: DataFrame) -> DataFrame:
         .when(F.col("_non_amount") == 1, "split")
         .otherwise("conflict")
     )
-    return grouped.where(F.col("lines") >= 2).select(
+    return grouped.select(
         "order_transaction_id",
         "lines",
         "distinct_lines",
@@ -156,7 +164,7 @@ def refund_lines_summary(purchases: DataFrame) -> DataFrame:
 
 def unpriced_transactions_by_reason(priced: DataFrame, rates: DataFrame) -> DataFrame:
     """Cleaned purchases without dollars, by currency and the first reason that applies."""
-    rated = bounded_broadcast(rates.select("currency").distinct().withColumn("_rated", F.lit(True)))
+    rated = stored_lookup(rates.select("currency").distinct().withColumn("_rated", F.lit(True)))
     unpriced = priced.where(F.col("order_amount_gross_dollar").isNull()).join(
         rated, "currency", "left"
     )

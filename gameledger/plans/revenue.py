@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gameledger.functions.dates import day_of, month_start, week_start
-from gameledger.functions.money import price_in_dollars, ratio, sum_money
-from gameledger.operators.joins import bounded_broadcast, join_null_safe
+from gameledger.functions.money import money, price_in_dollars, ratio, sum_money
+from gameledger.operators.joins import stored_lookup, join_null_safe
 from gameledger.plans.reports import per_user_transactions
 
 DOLLARS = "order_amount_gross_dollar"
@@ -299,11 +299,11 @@ def revenue_at_constant_rates(transactions: DataFrame, rates: DataFrame, rate_da
     ``rate_day`` (same rounding as the load); the difference between the two
     sums is the part of the revenue change due to exchange rates.  Lines
     whose currency has no rate that day are counted in ``unpriced_at_constant``.
-    The fixed-day rates are one row per currency, broadcast after a size check.
+    The fixed-day rates are one row per currency, stored before the join.
     """
-    fixed = bounded_broadcast(
+    fixed = stored_lookup(
         rates.where(F.col("rate_date") == F.lit(rate_day).cast("date")).select(
-            "currency", F.col("rate").alias("_fixed_rate")
+            "currency", money("rate").alias("_fixed_rate")
         )
     )
     repriced = (

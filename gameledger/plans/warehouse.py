@@ -33,7 +33,7 @@ from gameledger.operators.checks import (
     user_key_violations,
 )
 from gameledger.operators.cleaning import priced_transactions, staged_users
-from gameledger.operators.joins import bounded_broadcast
+from gameledger.operators.joins import stored_lookup
 from gameledger.plans.reports import kpi_summary
 from gameledger.session import materialize
 from gameledger.schemas import (
@@ -148,7 +148,9 @@ class Warehouse:
         try:
             self._read_folder(self.path(table), schema)
             return True
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return False
 
     def exists(self, table: str, schema=None) -> bool:
@@ -382,11 +384,11 @@ def build_warehouse_quarantine(
         warehouse, registrations, purchases, rates, users, transactions
     )
     # Violations are rare, so the keys they name are a small set: each set is
-    # broadcast after a size check and the new rows are marked without being
+    # stored and then broadcast, and the new rows are marked without being
     # shuffled by user.
     new_users = warehouse.stage(new_users.select(*REGISTRATION_FIELDS), "new_users")
     new_transactions = warehouse.stage(new_transactions, "new_transactions")
-    duplicate_users = bounded_broadcast(
+    duplicate_users = stored_lookup(
         user_key_violations(staged, users).select("user_id", F.lit(True).alias("_dup"))
     )
     users_flagged = (
@@ -401,13 +403,13 @@ def build_warehouse_quarantine(
     )
     users_flagged = warehouse.stage(users_flagged, "users_flagged")
     valid_users = users_flagged.where(F.col("reason").isNull()).select(*USER_COLUMNS)
-    duplicate_ids = bounded_broadcast(
+    duplicate_ids = stored_lookup(
         transaction_key_violations(transactions, new_transactions, new_ids_only=True).select(
             "order_transaction_id", F.lit(True).alias("_dup")
         )
     )
     known = users.select("user_id").unionByName(valid_users.select("user_id"))
-    orphan_ids = bounded_broadcast(
+    orphan_ids = stored_lookup(
         new_transactions.select("user_id")
         .distinct()
         .join(known, "user_id", "left_anti")
@@ -439,6 +441,20 @@ def build_warehouse_quarantine(
     return _finish(warehouse)
 
 
+def load_landed_logs(lines: DataFrame, payloads: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """From landed log lines and rate responses to the KPI row, in one job.
+
+    Replaces the raw tables with the accepted lines, refreshes the rates over
+    the span of the purchases just loaded, and adds new users and transactions
+    from the raw tables.  Rejected lines and violating rows are set aside.
+    """
+    ingest_raw_logs(lines, warehouse, quarantine=True)
+    purchases = warehouse.read("raw_purchases")
+    rates = refresh_fx_rates(payloads, purchases, warehouse)
+    build_warehouse_quarantine(warehouse.read("raw_registrations"), purchases, rates, warehouse)
+    return warehouse.read("kpi_summary")
+
+
 def _record_load(warehouse: Warehouse, users_flagged: DataFrame, tx_flagged: DataFrame) -> None:
     """Append this run's outcome counts to ``load_report``: appended rows and rows set aside per reason."""
     run_id = uuid.uuid4().hex[:12]

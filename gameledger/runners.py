@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gameledger.operators import approx, checks, cleaning
 from gameledger.plans import models, payers, quality, reports, revenue, warehouse
 from gameledger.plans.warehouse import Warehouse
-from gameledger.session import new_run_folder
+from gameledger.session import new_run_folder, staged
 from gameledger.sources import json_lines, rates
 from gameledger.sources.tables import read_table, table_path
 from gameledger.streaming import jobs as streams
@@ -46,10 +46,10 @@ def _priced(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _new_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    staged = _staged(spark, base_dir)
-    return staged.join(
+    found = _staged(spark, base_dir)
+    return found.join(
         _t(spark, base_dir, "player_dim").select("user_id"), "user_id", "left_anti"
-    ).select(*staged.columns)
+    ).select(*found.columns)
 
 
 def _new_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def transaction_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def orphan_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     return checks.orphan_transactions(
-        _new_transactions(spark, base_dir),
+        staged(_new_transactions(spark, base_dir), "new_transactions"),
         _t(spark, base_dir, "player_dim"),
         _new_users(spark, base_dir),
     )
@@ -211,6 +211,14 @@ def kpi_after_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return wh.read("kpi_summary")
 
 
+def kpis_from_landed_logs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """KPI row of a new warehouse filled from the landed log lines alone."""
+    wh = Warehouse(spark, new_run_folder(spark, "kpis_from_landed_logs"))
+    return warehouse.load_landed_logs(
+        _t(spark, base_dir, "log_lines"), _t(spark, base_dir, "rate_payloads"), wh
+    )
+
+
 def seed_namespace_copy(spark: SparkSession, base_dir: str, namespace: str = "seeded") -> DataFrame:
     location = new_run_folder(spark, f"namespace-{namespace}")
     return warehouse.seed_namespace_copy(
@@ -533,10 +541,13 @@ def stream_hourly_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_hourly_purchases_watermarked(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly counts without the lines that came over 6 hours behind the parts of the log before them."""
     sink, ckpt = _stream_folder(spark, "stream_hourly_purchases_watermarked")
-    return streams.run_hourly_purchases(
-        spark, _purchase_stream(spark, base_dir), sink, ckpt, watermark="6 hours"
-    )
+    landing = new_run_folder(spark, "purchases_in_load_order")
+    for _ in streams.land_in_load_order(_t(spark, base_dir, "purchase_log"), landing, blocks=8):
+        stream = streams.read_log_stream(spark, landing, RAW_PURCHASES)
+        counts = streams.run_hourly_purchases(spark, stream, sink, ckpt, watermark="6 hours")
+    return counts
 
 
 def stream_first_seen_transaction_ids(spark: SparkSession, base_dir: str) -> DataFrame:

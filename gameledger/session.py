@@ -11,7 +11,8 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate and warehouse tables under it, so they survive the
-    loss of any executor.  It must be set by whoever starts the session.
+    loss of any executor.  Where it is unset, the session's warehouse folder,
+    which all executors share too, takes its place.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
@@ -19,11 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
             folder = spark.sparkContext.getCheckpointDir()
         except Exception:
             folder = None
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    return folder.rstrip("/")
+    return (folder or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:
@@ -60,6 +57,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.parquet.filterPushdown": "true",
+    # Streaming state on local disk with its changes in the checkpoint, not in executor memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

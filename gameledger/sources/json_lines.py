@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gameledger.operators.joins import bounded_broadcast
+from gameledger.operators.joins import stored_lookup
 from gameledger.schemas import (
     PURCHASE_FIELDS,
     PURCHASE_LOG,
@@ -205,9 +205,9 @@ def read_landed_logs(spark, folder: str) -> DataFrame:
     """Read landed log files under ``folder`` as ``line_id, file_name, line_no, line``.
 
     ``file_name`` is the path relative to ``folder`` (``<log>/<day>/<file>``).
-    Line numbers are exact per file: a file split over several tasks is put
-    back in order by each split's start offset, then by row order inside the
-    split.  ``line_id`` packs a dense file number (from the sorted distinct
+    Line numbers are exact per file: lines are counted per split of a file, and a
+    line's number is its place in its split after the lines of the splits before
+    it, so a large file is never sorted in one task.  ``line_id`` packs a dense file number (from the sorted distinct
     paths, a table as small as the file count) with the line number, so it is
     unique and stable for the same files.
     """
@@ -223,17 +223,22 @@ def read_landed_logs(spark, folder: str) -> DataFrame:
         )
     )
     relative = F.regexp_replace(F.col("_path"), r"^.*?" + _escape_regex(root.split("://")[-1]) + "/", "")
-    in_file = Window.partitionBy("_path").orderBy("_block", "_order")
-    numbered = raw.withColumn("line_no", F.row_number().over(in_file).cast("bigint"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        raw.groupBy("_path", "_block")
+        .agg(F.min("_order").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+        .withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    )
     files = (
-        raw.select("_path")
+        splits.select("_path")
         .distinct()
         .withColumn("_file_no", F.row_number().over(Window.orderBy("_path")).cast("bigint"))
     )
-    return numbered.join(bounded_broadcast(files), "_path").select(
-        (F.col("_file_no") * F.lit(1 << 32) + F.col("line_no")).alias("line_id"),
+    line_no = F.col("_before") + F.col("_order") - F.col("_first") + 1
+    return raw.join(stored_lookup(splits.join(files, "_path")), ["_path", "_block"]).select(
+        (F.col("_file_no") * F.lit(1 << 32) + line_no).alias("line_id"),
         relative.alias("file_name"),
-        "line_no",
+        line_no.alias("line_no"),
         "line",
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from decimal import Decimal as D
 
 import pytest
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from gameledger.operators.cleaning import priced_transactions, staged_users
 from gameledger.plans import reports
-from gameledger.plans.warehouse import LoadRejected, Warehouse, build_warehouse
+from gameledger.plans.warehouse import LoadRejected, Warehouse, build_warehouse, load_landed_logs
+from gameledger.schemas import LOG_LINES, RATE_PAYLOADS
 from tests import golden
 
 
@@ -160,3 +162,19 @@ def test_no_users_fails_kpis(spark, tmp_path):
     wh.ensure_tables()
     with pytest.raises(Exception, match="no users"):
         reports.kpi_summary(wh.read("users"), wh.read("transactions")).collect()
+
+
+def test_landed_logs_give_the_same_kpis(spark, loaded, tmp_path):
+    # The invented tables written as log lines and one rate response, with a cut-off line.
+    lines = [("log_user_register/a.log", '{"user_id": "u')]
+    for name, table in (("log_user_register", golden.registrations(spark)), ("log_monetization_transaction", golden.purchases(spark))):
+        lines += [(f"{name}/a.log", x) for x in table.drop("index").toJSON().collect()]
+    landed = spark.createDataFrame([(k, name, k, x) for k, (name, x) in enumerate(lines)], LOG_LINES)
+    days = {}
+    for r in golden.rates(spark).collect():
+        days.setdefault(str(r.rate_date), {})[r.currency] = r.rate
+    response = (1, dt.datetime(2020, 9, 1), "USD", None, None, 200, json.dumps({"rates": days}))
+    wh = Warehouse(spark, str(tmp_path / "landed"))
+    kpis = load_landed_logs(landed, spark.createDataFrame([response], RATE_PAYLOADS), wh)
+    assert kpis.collect() == loaded.read("kpi_summary").collect()
+    assert wh.read("quarantine_lines").count() == 1

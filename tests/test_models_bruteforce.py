@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import defaultdict
+from decimal import Decimal as D
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from gameledger import runners
+from gameledger.plans.models import weekly_revenue_forecast
 from gameledger.sources.tables import read_table
 
 
@@ -20,6 +23,17 @@ def tables(spark, data_root):
     return base_dir, users, tx
 
 
+def test_weekly_forecast_starts_after_the_last_week_for_every_app(spark):
+    # Invented sales: "old" sells 20 dollars in its first week and never again.
+    days = [("old", dt.datetime(2020, 6, 1)), ("new", dt.datetime(2020, 6, 1)), ("new", dt.datetime(2020, 6, 28))]
+    sales = spark.createDataFrame([(a, d, D(20)) for a, d in days], "app_name string, datetime timestamp_ntz, order_amount_gross_dollar decimal(18,2)")
+    got = {(r.app_name, r.week_start): r for r in weekly_revenue_forecast(sales, weeks_ahead=1).collect()}
+    assert set(got) == {("old", dt.date(2020, 6, 29)), ("new", dt.date(2020, 6, 29))}
+    assert {r.weeks_fitted for r in got.values()} == {4}
+    assert got["old", dt.date(2020, 6, 29)].forecast_revenue == 0.0
+    assert got["new", dt.date(2020, 6, 29)].forecast_revenue == pytest.approx(10.0)
+
+
 def test_weekly_forecast_is_least_squares_on_complete_weeks(spark, tables):
     base_dir, _, tx = tables
     timed = tx[tx["datetime"].notna()].copy()
@@ -33,10 +47,13 @@ def test_weekly_forecast_is_least_squares_on_complete_weeks(spark, tables):
     got = defaultdict(dict)
     for r in runners.weekly_revenue_forecast(spark, base_dir).collect():
         got[r.app_name][pd.Timestamp(r.week_start)] = r.forecast_revenue
+    last_week = weekly["week"].max()
+    started = timed.groupby("app_name", dropna=False)["week"].min()
     for app, g in weekly.groupby("app_name", dropna=False):
+        weeks = pd.date_range(max(started[app], first_full), last_week, freq="7D")
+        g = g.set_index("week")["usd"].reindex(weeks, fill_value=0.0).rename_axis("week").reset_index()
         x = ((g["week"] - pd.Timestamp("1970-01-05")).dt.days / 7).to_numpy()
         slope, intercept = np.polyfit(x, g["usd"].to_numpy(), 1)
-        last_week = g["week"].max()
         for k in range(1, 5):
             week = last_week + pd.Timedelta(days=7 * k)
             xk = (week - pd.Timestamp("1970-01-05")).days / 7

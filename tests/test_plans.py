@@ -50,3 +50,8 @@ def test_staged_users_limit_before_shuffle(spark, data_root):
 def test_cohort_bounds_reach_the_scan(spark, data_root):
     plan = _plan(runners.cohort_revenue_by_register_day(spark, f"{data_root}/sf0.01"))
     assert "PushedFilters: [IsNotNull(datetime), GreaterThanOrEqual(datetime" in plan
+
+
+def test_platform_tests_reach_the_scan(spark, data_root):
+    plan = _plan(runners.priced_transactions(spark, f"{data_root}/sf0.01"))
+    assert "EqualTo(platform,)" in plan and "Not(EqualTo(platform,))" in plan

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gameledger import runners
 from gameledger.operators.cleaning import priced_transactions, staged_users
 from gameledger.schemas import RAW_PURCHASES, RAW_REGISTRATIONS
+from gameledger.session import RECOMMENDED_SETTINGS
 from gameledger.sources.rates import daily_rates
 from gameledger.sources.tables import read_table
 from gameledger.streaming import jobs
@@ -89,6 +90,38 @@ def test_first_seen_ids_stream_forwards_each_id_once(spark, data_root, tmp_path)
     assert normalised(got.collect()) == normalised(want.select(*got.columns).collect())
 
 
+def test_first_seen_id_is_stored_once(spark, tmp_path):
+    # One invented id that comes in three batches.
+    line = (None, 1, "ES", 1.0, "store", "t1", "ios", "u1", "1.0", "a1", "Alpha", "EUR")
+    log = spark.createDataFrame([(k, *line) for k in range(6)], RAW_PURCHASES)
+    got = _run_in_parts(
+        spark, log, RAW_PURCHASES, tmp_path,
+        lambda s, sink, ckpt: jobs.run_first_seen_transaction_ids(spark, s, sink, ckpt),
+    )
+    assert [r["index"] for r in got.collect()] == [0]
+    assert spark.read.parquet(str(tmp_path / "sink")).count() == 1
+
+
+def test_late_lines_of_the_log_are_dropped(spark, data_root):
+    lines = [
+        job(spark, f"{data_root}/sf0.01").agg(F.sum("lines")).first()[0]
+        for job in (runners.stream_hourly_purchases_watermarked, runners.stream_hourly_purchases)
+    ]
+    assert 0.9 * lines[1] < lines[0] < lines[1]
+
+
+def test_state_store_of_the_recommended_settings(spark, data_root):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    want = runners.stream_hourly_purchases(spark, f"{data_root}/sf0.001").collect()
+    spark.conf.set(key, RECOMMENDED_SETTINGS[key])
+    try:
+        got = runners.stream_hourly_purchases(spark, f"{data_root}/sf0.001").collect()
+    finally:
+        spark.conf.set(key, before)
+    assert normalised(got) == normalised(want)
+
+
 def test_watermark_drops_lines_arriving_too_late(spark, tmp_path):
     import datetime as dt
 
