@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gameledger.llm.common import filled_id, forget_words, own_id, whole_text
+from gameledger.llm.common import filled_id, forget_words, own_id, whole_text, worker_memory
 from gameledger.session import staged
 
 ANCHOR = 24
@@ -33,6 +33,7 @@ PIECES_AT_ONCE = 5_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
+_SCATTERED = (np.arange(1, 257, dtype=np.uint64) * _MIX) ^ _ODD
 
 
 def find_pieces(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
@@ -55,31 +56,37 @@ def find_pieces(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
         span *= 2
     least = np.minimum(least[:n], least[reach - span : reach - span + n])
 
+    # A piece starts where the anchor changes, and with a text; the last strings that fit in one end it.
     ends = np.cumsum(sizes)
-    counts = np.maximum(sizes - length + 1, 0)
-    text = np.repeat(np.arange(len(texts)), counts)
-    place = np.arange(counts.sum()) + np.repeat(ends - sizes - np.cumsum(counts) + counts, counts)
-    at = least[place]
-    first = np.flatnonzero(np.r_[True, (at[1:] != at[:-1]) | (text[1:] != text[:-1])]) if len(at) else np.empty(0, np.int64)
-    strings = np.diff(np.r_[first, len(at)])
-    start = place[first]
+    edge = np.ones(n, bool)
+    np.not_equal(least[1:], least[:-1], out=edge[1:])
+    edge[(ends - sizes)[sizes > 0]] = True
+    edge[(ends - length + 1)[sizes >= length]] = True
+    start = np.flatnonzero(edge)
+    strings = np.diff(start, append=n)
+    own = np.searchsorted(ends, start, "right")
+    fits = start + length <= ends[own]
+    start, strings, own = start[fits], strings[fits], own[fits]
 
     # Checksum: the piece's bytes as digits of a number, without its place in the data.
-    powers = np.full(n + 1, _ODD, np.uint64)
-    powers[0] = 1
-    powers = np.multiply.accumulate(powers)
-    scattered = (np.arange(1, 257, dtype=np.uint64) * _MIX) ^ _ODD
-    sums = np.r_[np.uint64(0), np.cumsum(scattered[data[:n]] * powers[:n])]
-    stop = start + strings + length - 1
-    inverse = np.uint64(pow(int(_ODD), -1, 1 << 64))
-    back = np.full(n + 1, inverse, np.uint64)
-    back[0] = 1
-    checksum = (sums[stop] - sums[start]) * np.multiply.accumulate(back)[start]
-    anchor = hashes[(at[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)]
-    own = text[first]
+    powers, back = _powers(n)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(_SCATTERED.take(data[:n]) * powers[:n], out=sums[1:])
+    checksum = (sums[start + strings + length - 1] - sums[start]) * back[start]
+    anchor = hashes[(least[start] & np.uint64(0xFFFFFFFF)).astype(np.int64)]
     return own, start - (ends - sizes)[own], strings, anchor.view(np.int64), checksum.view(np.int64)
 
 
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``n`` powers of the checksum's base and of its inverse, kept by the worker."""
+    memory = worker_memory()
+    if len(memory.get("powers", [()])[0]) < n:
+        inverse = np.uint64(pow(int(_ODD), -1, 1 << 64))
+        room = max(n, BYTES_AT_ONCE)
+        memory["powers"] = tuple(np.multiply.accumulate(np.r_[np.uint64(1), np.full(room - 1, x)]) for x in (_ODD, inverse))
+    return memory["powers"]
+
+
 class Transform:
     """Burrows-Wheeler transform of some pieces, each closed by a sign of its own.
 
