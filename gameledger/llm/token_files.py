@@ -27,7 +27,7 @@ from gameledger.llm.common import filled_id, own_id, whole_text, worker_memory
 from gameledger.session import new_run_folder, staged
 
 MANIFEST = "part int, stem string, n_docs long, n_tokens long, width int"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 350_000
 """Words whose ids a worker remembers; it forgets them all when it has more."""
 
 # Starts a piece that no space precedes (other pieces never start with one); closes a text.
