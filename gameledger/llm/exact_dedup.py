@@ -72,7 +72,7 @@ def _bytes(column: pd.Series) -> np.ndarray:
 
 
 def build_index(digests: DataFrame) -> tuple[DataFrame, int]:
-    """Index the repeated texts behind ``digests`` (as of ``text_digests``).
+    """Index every distinct text behind ``digests`` (as of ``text_digests``).
 
     Returns the index, a row per bucket that has texts, and the number of buckets.
 
@@ -80,7 +80,7 @@ def build_index(digests: DataFrame) -> tuple[DataFrame, int]:
     of the smallest ``doc_id``.
     """
     texts = digests.groupBy("digest").agg(_winner().alias("keep_id"), F.count("*").alias("group_size"))
-    texts = staged(texts.where("group_size > 1"), "repeated_texts")
+    texts = staged(texts, "distinct_texts")
     buckets = texts.count() // BUCKET_TEXTS + 1
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
@@ -128,9 +128,10 @@ def look_up(digests: DataFrame, index: DataFrame, buckets: int) -> DataFrame:
 def exact_duplicates(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Group documents that are equal but for white space.
 
-    ``known`` holds earlier documents, whose repeated texts are indexed; by
-    default it is ``docs`` itself.  A document with an indexed text belongs to
-    that text's group; the others are grouped among themselves.  Returns for
+    ``known`` holds earlier documents, whose texts are all indexed; by default it
+    is ``docs`` itself.  A document with an indexed text belongs to that text's
+    group, whose size counts the documents of ``known``; the others are grouped
+    among themselves.  Returns for
     every row ``doc_id``, ``keep_id`` (the document of its group that stays),
     ``group_size``, ``kept`` and ``text_sha256`` (of the text without white
     space).  Missing texts count as empty; a document without an id stays only if

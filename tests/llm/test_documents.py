@@ -60,6 +60,8 @@ def test_exact_duplicates(docs, rows, none):
     assert exact_dedup.exact_duplicates(none).count() == 0
     known = exact_dedup.exact_duplicates(docs.where("doc_id = 41"), known=docs.where("doc_id in (40, 41)"))
     assert known.first().keep_id == 41
+    once = exact_dedup.exact_duplicates(docs.where("doc_id = 41"), known=docs.where("doc_id = 40")).first()
+    assert (once.keep_id, once.kept) == (40, False)
 
 
 def test_perfect_hash_gives_every_digest_its_own_slot():
