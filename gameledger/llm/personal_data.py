@@ -119,13 +119,16 @@ def spans_of(text: Column, kind: Kind, rank: int) -> Column:
     def place(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
         end = start + F.length(pair["hit"])
-        near = F.right(pair["gap"], F.lit(CONTEXT_CHARS)).rlike(rf"(?i)\b(?:{kind.context})")
+        before = F.substring(F.concat(state["before"], pair["gap"]), -CONTEXT_CHARS, CONTEXT_CHARS)
+        near = before.rlike(rf"(?i)\b(?:{kind.context})")
         score = F.lit(kind.score) + F.when(near, CONTEXT_ADDS).otherwise(0.0)
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind.name).alias("name"), score.alias("score"))
         sure = kind.check(pair["hit"]) if rank < len(BASE_KINDS) else kind.check(pair["hit"]) & (score >= ACCEPTED)
-        return F.struct(end.alias("at"), F.when(sure, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+        spans = F.when(sure, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
+        after = F.substring(F.concat(before, pair["hit"]), -CONTEXT_CHARS, CONTEXT_CHARS)
+        return F.struct(end.alias("at"), after.alias("before"), spans.alias("spans"))
 
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("spans")), place)["spans"]
+    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), empty.alias("spans")), place)["spans"]
 
 
 def personal_data(docs: DataFrame) -> DataFrame:

@@ -135,6 +135,9 @@ def test_personal_data(spark, none):
     found = {r.doc_id: r.found for r in personal_data.personal_data(docs).collect()}
     assert [text[s.start : s.end] for s in found[1]] == ["a@b.com", "_x@y.org", "1.2.3.4", "4111 1111 1111 1111", "+34 (600) 123-456", "GB82 WEST 1234 5698 7654 32"]
     assert found[2] == found[3] == []
+    listed = "Tel: 020 7946 0018, 020 7946 0019" + " and so on" * 4 + " 020 7946 0020"  # made up for the test
+    spans = personal_data.personal_data(spark.createDataFrame([(1, listed)], "doc_id long, text string")).first().found
+    assert [(listed[s.start : s.end], s.score) for s in spans if s.name == "local_phone"] == [("020 7946 0018", 0.55), ("020 7946 0019", 0.55)]
     assert personal_data.personal_data(none).count() == 0
 
 
