@@ -28,21 +28,22 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/gameledger/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
+def materialize(df: DataFrame, path: str, **options: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return it read back.
 
     This cuts the lineage like a checkpoint, but computes ``df`` once (a
     reliable RDD checkpoint computes it a second time to save it) and keeps
     the columnar layout, so later reads prune columns and push filters.
-    ``path`` must be a fresh folder under the shared folder.
+    ``path`` must be a fresh folder under the shared folder; ``options`` are those
+    of Spark's Parquet writer.
     """
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def staged(df: DataFrame, job: str) -> DataFrame:
+def staged(df: DataFrame, job: str, **options: str) -> DataFrame:
     """Materialize ``df`` in a fresh folder of the shared folder (see ``materialize``)."""
-    return materialize(df, new_run_folder(df.sparkSession, job))
+    return materialize(df, new_run_folder(df.sparkSession, job), **options)
 
 
 # Runtime settings for large inputs: adaptive execution re-plans joins from
