@@ -25,13 +25,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each near-duplicate group.
-
-    Documents without an id all stay.
-    """
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document, that with the smallest id, of each near-duplicate group."""
+    return simhash.without_near_duplicates(docs, shingle_words=3, max_bits=3)
 
 
 def cut_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

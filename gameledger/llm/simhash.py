@@ -19,10 +19,10 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gameledger.llm.common import filled_id, forget_words, own_id, whole_text
+from gameledger.llm.common import filled_id, forget_words, free_name, own_id, whole_text
 from gameledger.llm.components import components, join_sets
 from gameledger.session import staged
 
@@ -52,17 +52,18 @@ def fingerprint(text: str, shingle_words: int) -> int:
     return int(np.packbits(2 * set_in > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (its 64 bits as a long) of every row."""
+def fingerprints(docs: DataFrame, shingle_words: int, *keys: str) -> DataFrame:
+    """``doc_id``, ``keys`` (long columns) and ``fingerprint`` (its 64 bits as a long) of every row."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         forget_words()
         for batch in batches:
             found = [fingerprint(t, shingle_words) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": np.array(found, np.int64)})
+            yield batch[["doc_id", *keys]].assign(fingerprint=np.array(found, np.int64))
 
-    rows = docs.select(filled_id(), whole_text().alias("text"))
-    return rows.mapInPandas(run, "doc_id long, fingerprint long").withColumn("doc_id", own_id())
+    rows = docs.select(filled_id(), *keys, whole_text().alias("text"))
+    schema = ", ".join(f"{c} long" for c in ("doc_id", *keys, "fingerprint"))
+    return rows.mapInPandas(run, schema).withColumn("doc_id", own_id())
 
 
 def block_keys(max_bits: int) -> list[int]:
@@ -144,16 +145,9 @@ def near_links(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np.
     return values[linked], values[roots[linked]]
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """Group documents whose fingerprints link them, directly or through others.
-
-    Returns ``doc_id``, ``fingerprint`` and ``component_id`` (the smallest
-    ``doc_id`` of the group; the document's own where it has no near copy) for
-    every row.  Missing texts count as empty; all texts without words share
-    fingerprint zero.  Other columns of ``docs`` are ignored.
-    """
-    prints = staged(fingerprints(docs, shingle_words), "fingerprints")
-    groups = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")), "distinct_fingerprints")
+def _first_of_groups(prints: DataFrame, name: Column, max_bits: int) -> DataFrame:
+    """``fingerprint`` and ``component_id``, the smallest ``name`` of its group, for each fingerprint."""
+    groups = staged(prints.groupBy("fingerprint").agg(F.min(name).alias("first_doc")), "distinct_fingerprints")
     masks = [m - (1 << 64) if m >> 63 else m for m in block_keys(max_bits)]
     keyed = groups.select(
         "fingerprint",
@@ -172,5 +166,32 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     roots = components(links).withColumnRenamed("node", "fingerprint")
     labelled = groups.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     smallest = labelled.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    named = labelled.join(smallest, "root").select("fingerprint", "component_id")
+    return labelled.join(smallest, "root").select("fingerprint", "component_id")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """Group documents whose fingerprints link them, directly or through others.
+
+    Returns ``doc_id``, ``fingerprint`` and ``component_id`` (the smallest
+    ``doc_id`` of the group; the document's own where it has no near copy) for
+    every row.  Missing texts count as empty; all texts without words share
+    fingerprint zero.  Other columns of ``docs`` are ignored.
+    """
+    prints = staged(fingerprints(docs, shingle_words), "fingerprints")
+    named = _first_of_groups(prints, F.col("doc_id"), max_bits)
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """Keep exactly one row of each group of near-duplicates, with all its columns.
+
+    The row with the smallest ``doc_id`` stays; one without an id stays only if its
+    group has no other.  Rows are told apart by a key of their own, since ids can
+    be missing or repeated.
+    """
+    key = free_name(docs, "row_key")
+    rows = staged(docs.withColumn(key, F.monotonically_increasing_id()), "keyed_documents")
+    prints = staged(fingerprints(rows, shingle_words, key), "fingerprints")
+    named = _first_of_groups(prints, F.struct(F.col("doc_id").isNull(), "doc_id", F.col(key).alias("key")), max_bits)
+    copies = prints.join(named, "fingerprint").where(F.col(key) != F.col("component_id.key")).select(key)
+    return rows.join(copies, key, "left_anti").select(*docs.columns)

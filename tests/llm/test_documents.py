@@ -83,6 +83,15 @@ def test_near_duplicates(docs, rows, none):
     assert simhash.near_duplicates(none).count() == 0
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    one, two, three = ("one two three four", "a quite different text", "nothing like the others")
+    rows = [(1, one), (1, one), (2, one), (None, one), (None, two), (None, two), (3, three), (2, three)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = simhash.without_near_duplicates(docs)
+    assert found.schema == docs.schema
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([(1, one), (None, two), (2, three)], key=str)
+
+
 def test_benchmark_passages(spark, docs, rows, none):
     items = [(1, rows[0][1][:90]), (2, "one two"), (3, None), (4, "...")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
