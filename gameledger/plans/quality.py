@@ -235,6 +235,29 @@ def loaded_amount_drift(loaded: DataFrame, priced: DataFrame) -> DataFrame:
     )
 
 
+def purchase_line_reconciliation(purchases: DataFrame, judged: DataFrame) -> DataFrame:
+    """What became of every raw purchase line in a load, counted per app.
+
+    ``judged`` holds the new transactions of the load with the ``reason`` they
+    were set aside for, NULL if appended.  Lines that lack an id are ``no_key``.
+    A transaction id with several new rows is set aside whole, so an id and user
+    have one outcome; those without a new row were ``loaded`` before.
+    """
+    keys = ["order_transaction_id", "user_id"]
+    outcomes = judged.select(*keys, F.coalesce("reason", F.lit("appended")).alias("_new")).distinct()
+    keyless = F.col("order_transaction_id").isNull() | F.col("user_id").isNull()
+    return (
+        purchases.select("app_code", *keys)
+        .join(outcomes, keys, "left")
+        .withColumn("outcome", F.when(keyless, "no_key").otherwise(F.coalesce("_new", F.lit("loaded"))))
+        .groupBy("app_code", "outcome")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_distinct("order_transaction_id").alias("transactions"),
+        )
+    )
+
+
 def user_dim_drift(loaded: DataFrame, staged: DataFrame) -> DataFrame:
     """Loaded users whose cleaned registration today differs, with the changed columns."""
     others = [c for c in USER_COLUMNS if c != "user_id"]

@@ -9,7 +9,8 @@ decimals.
 Shared steps (usable rates, staged users, priced purchases) are kept once in
 ``fragments/<name>.sql``.  A job file whose first line is
 ``-- uses: a, b`` is run with those steps as common table expressions, in
-that order, around the rest of the file.
+that order, around the rest of the file.  ``a as b`` names the step ``b``, so that
+it can stand in for the table of that name in the steps after it.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ def expected_sql(job: str) -> str:
     first, _, rest = text.partition("\n")
     if not first.startswith(_USES):
         return text
-    names = [n.strip() for n in first[len(_USES):].split(",") if n.strip()]
-    ctes = ",\n".join(f"{n} AS (\n{_fragment(n)}\n)" for n in names)
+    steps = [n.split() for n in first[len(_USES):].split(",") if n.strip()]
+    ctes = ",\n".join(f"{step[-1]} AS (\n{_fragment(step[0])}\n)" for step in steps)
     return f"WITH {ctes}\nSELECT * FROM (\n{rest.strip()}\n) AS result"
 
 

@@ -7,7 +7,8 @@ A warehouse is a folder of Parquet tables under the cluster's shared folder:
 * ``fx_rates``: daily rates, replaced per refresh (versioned);
 * ``users``, ``transactions``: the dimension and fact, only ever appended to;
 * ``kpi_summary``: the one-row KPI table, rebuilt after each build (versioned);
-* ``quarantine_*``: rows set aside with a reason.
+* ``quarantine_*``: rows set aside with a reason;
+* ``load_report``, ``load_growth``: what each load did, only ever appended to.
 
 Every job computes its new rows once, writes them under ``_staging/<run>``
 (cutting the lineage, so a lost executor never re-runs the cleaning), checks
@@ -19,12 +20,14 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from gameledger.functions.dates import wall_clock
 from gameledger.operators.checks import (
     orphan_transactions,
     over_width,
@@ -88,8 +91,10 @@ class Warehouse:
     Append-only tables (users, transactions, quarantines, load report) are
     plain Parquet folders.  Tables that jobs replace whole are versioned:
     each replace writes ``<table>/v=<version>`` and then appends the version
-    to the ``_versions`` log; readers take the newest logged version.  A
-    replace is thus atomic for readers, and no earlier file is deleted.
+    to the table's log under ``_versions``; readers take the newest logged
+    version.  A replace is thus atomic for readers, and no earlier file is
+    deleted.  An append-only table that was replaced once, as a restatement
+    does, grows in its newest version from then on.
     """
 
     def __init__(self, spark: SparkSession, root: str, bases: dict[str, str] | None = None):
@@ -112,20 +117,20 @@ class Warehouse:
 
     def _latest_version(self, table: str) -> str | None:
         try:
-            log = self.spark.read.schema(_VERSIONS).parquet(self.path("_versions"))
+            log = self.spark.read.schema(_VERSIONS).parquet(self.path(f"_versions/{table}"))
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
             return None
-        return log.where(F.col("table_name") == table).agg(F.max("version")).first()[0]
+        return log.agg(F.max("version")).first()[0]
 
     def _location(self, table: str) -> str:
-        if table not in REPLACED_TABLES:
-            return self.path(table)
         version = self._latest_version(table)
-        if version is None:
+        if version is not None:
+            return f"{self.path(table)}/v={version}"
+        if table in REPLACED_TABLES:
             raise AnalysisException(f"warehouse table {table} has no version yet")
-        return f"{self.path(table)}/v={version}"
+        return self.path(table)
 
     def _read_folder(self, location: str, schema) -> DataFrame:
         reader = self.spark.read
@@ -135,8 +140,9 @@ class Warehouse:
 
     def read(self, table: str, schema=None) -> DataFrame:
         schema = schema if schema is not None else _SCHEMAS.get(table)
-        if table not in self.bases:
-            return self._read_folder(self._location(table), schema)
+        location = self._location(table)
+        if table not in self.bases or location != self.path(table):
+            return self._read_folder(location, schema)
         base = self._read_folder(self.bases[table], schema)
         if not self._folder_exists(table, schema):
             return base
@@ -154,23 +160,25 @@ class Warehouse:
             return False
 
     def exists(self, table: str, schema=None) -> bool:
-        """Whether the table exists; with a declared schema no job is launched."""
+        """Whether the table exists."""
+        if self._latest_version(table) is not None:
+            return True
         if table in REPLACED_TABLES:
-            return self._latest_version(table) is not None
+            return False
         if table in self.bases:
             return True
         return self._folder_exists(table, schema)
 
     def replace(self, table: str, df: DataFrame) -> None:
-        """Write a new version of a replaced table, then make it the current one."""
+        """Write a new version of a table, then make it the current one."""
         version = _version_id()
         df.write.mode("errorifexists").parquet(f"{self.path(table)}/v={version}")
         self.spark.createDataFrame([(table, version)], _VERSIONS).coalesce(1).write.mode(
             "append"
-        ).parquet(self.path("_versions"))
+        ).parquet(self.path(f"_versions/{table}"))
 
     def append(self, table: str, df: DataFrame) -> None:
-        df.write.mode("append").parquet(self.path(table))
+        df.write.mode("append").parquet(self._location(table))
 
     def seed(self, users: DataFrame, transactions: DataFrame) -> None:
         """Start an empty warehouse from existing user and transaction tables."""
@@ -377,6 +385,20 @@ def build_warehouse_quarantine(
     stop at any point appends only what is missing and sets nothing aside
     twice.  Returns the transaction table after the load.
     """
+    load_new_rows(registrations, purchases, rates, warehouse)
+    return warehouse.read("transactions")
+
+
+def load_new_rows(
+    registrations: DataFrame,
+    purchases: DataFrame,
+    rates: DataFrame,
+    warehouse: Warehouse,
+) -> tuple[DataFrame, DataFrame]:
+    """Run ``build_warehouse_quarantine``; return the new users and transactions it judged.
+
+    Both are stored tables with a ``reason``: NULL for rows it appended.
+    """
     warehouse.ensure_tables()
     users = warehouse.read("users")
     transactions = warehouse.read("transactions")
@@ -438,13 +460,14 @@ def build_warehouse_quarantine(
         "transactions", tx_flagged.where(F.col("reason").isNull()).select(*TRANSACTION_COLUMNS)
     )
     _record_load(warehouse, users_flagged, tx_flagged)
-    return _finish(warehouse)
+    _finish(warehouse)
+    return users_flagged, tx_flagged
 
 
 def load_landed_logs(lines: DataFrame, payloads: DataFrame, warehouse: Warehouse) -> DataFrame:
     """From landed log lines and rate responses to the KPI row, in one job.
 
-    Replaces the raw tables with the accepted lines, refreshes the rates over
+    Starts from the users and transactions that ``warehouse`` holds, if any.  Replaces the raw tables with the accepted lines, refreshes the rates over
     the span of the purchases just loaded, and adds new users and transactions
     from the raw tables.  Rejected lines and violating rows are set aside.
     """
@@ -460,9 +483,14 @@ def _record_load(warehouse: Warehouse, users_flagged: DataFrame, tx_flagged: Dat
     run_id = uuid.uuid4().hex[:12]
 
     def outcomes(flagged: DataFrame, table: str) -> DataFrame:
-        return flagged.groupBy(F.coalesce("reason", F.lit("appended")).alias("outcome")).agg(
-            F.count(F.lit(1)).alias("rows")
-        ).select(F.lit(table).alias("table_name"), "outcome", "rows")
+        # A run that appends nothing still has its row, so it is the latest run.
+        appended = flagged.agg(F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("rows"))
+        set_aside = flagged.where(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+        return (
+            appended.select(F.lit("appended").alias("outcome"), "rows")
+            .unionByName(set_aside.withColumnRenamed("reason", "outcome"))
+            .select(F.lit(table).alias("table_name"), "outcome", "rows")
+        )
 
     report = outcomes(users_flagged, "users").unionByName(outcomes(tx_flagged, "transactions"))
     warehouse.append(
@@ -478,10 +506,118 @@ def _record_load(warehouse: Warehouse, users_flagged: DataFrame, tx_flagged: Dat
 
 
 def latest_load_report(warehouse: Warehouse) -> DataFrame:
-    """Outcome counts of the most recent load run."""
+    """Outcome counts of the most recent load run, outcomes without a row left out."""
     report = warehouse.read("load_report")
     latest = report.agg(F.max_by("run_id", "loaded_at").alias("run_id"))
-    return report.join(latest, "run_id", "left_semi").select("table_name", "outcome", "rows")
+    own = report.join(latest, "run_id", "left_semi").where(F.col("rows") > 0)
+    return own.select("table_name", "outcome", "rows")
+
+
+def quarantine_summary(report: DataFrame, names: dict[str, str] | None = None) -> DataFrame:
+    """Rows set aside per table and reason, with their share of the table's new rows.
+
+    ``report`` holds the outcome counts of one load run (``latest_load_report``), a
+    handful of rows.  ``names`` gives tables the names to report them under.
+    """
+    table = F.col("table_name")
+    for stored, shown in (names or {}).items():
+        table = F.when(F.col("table_name") == stored, F.lit(shown)).otherwise(table)
+    new_rows = F.sum("rows").over(Window.partitionBy("table_name"))
+    return (
+        report.withColumn("new_rows", new_rows)
+        .where(F.col("outcome") != "appended")
+        .select(
+            table.alias("table_name"),
+            F.col("outcome").alias("reason"),
+            F.col("rows").alias("rows_set_aside"),
+            "new_rows",
+            (F.col("rows") / F.col("new_rows")).alias("share"),
+        )
+    )
+
+
+# Outcomes that the growth table counts, each in a column named table_outcome.
+_COUNTED = [
+    ("users", "appended"),
+    ("transactions", "appended"),
+    ("users", "duplicate_key"),
+    ("users", "width"),
+    ("transactions", "duplicate_key"),
+    ("transactions", "width"),
+    ("transactions", "orphan"),
+]
+
+
+def successive_loads(
+    registrations: DataFrame,
+    purchases: DataFrame,
+    rates: DataFrame,
+    warehouse: Warehouse,
+    cutoffs: Sequence[dt.datetime],
+) -> Iterator[tuple[int, DataFrame]]:
+    """Load the logs up to each cut-off in turn, then whole; each load starts from what the last one left.
+
+    Yields each run's number, from 1, and the transactions it appended.  The loads up
+    to a cut-off leave out lines without a time; the last one takes them too.
+    """
+    for run, cutoff in enumerate([*cutoffs, None], start=1):
+        seen = F.lit(True) if cutoff is None else F.col("datetime") < wall_clock(cutoff)
+        _, judged = load_new_rows(registrations.where(seen), purchases.where(seen), rates, warehouse)
+        yield run, judged.where(F.col("reason").isNull()).select(*TRANSACTION_COLUMNS)
+
+
+def record_growth(warehouse: Warehouse, run: int) -> None:
+    """Append to ``load_growth`` the latest load's outcome counts and the KPI row it left."""
+    report = latest_load_report(warehouse)  # one row for each table and outcome
+    found = {(r["table_name"], r["outcome"]): r["rows"] for r in report.collect()}
+    counts = [
+        F.lit(found.get(outcome, 0)).cast("bigint").alias("_".join(outcome)) for outcome in _COUNTED
+    ]
+    warehouse.append("load_growth", warehouse.read("kpi_summary").select(F.lit(run).alias("run"), *counts, "*"))
+
+
+# ---------------------------------------------------------------- restatement
+
+
+def corrected_amounts(transactions: DataFrame, priced: DataFrame) -> DataFrame:
+    """Transactions with the amounts that their purchases have in ``priced``.
+
+    A transaction takes both amounts of the one priced row with its id and user,
+    if that row has a dollar amount.  Without such a row, or with several, it stays
+    as it was.  Other columns never change, and no row is added or removed.
+    """
+    keys = ["order_transaction_id", "user_id"]
+    amounts = ["order_amount_gross", "order_amount_gross_dollar"]
+    today = (
+        priced.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_rows"), *[F.first(c).alias(f"_{c}") for c in amounts])
+        .where((F.col("_rows") == 1) & F.col("_order_amount_gross_dollar").isNotNull())
+    )
+    found = F.col("_rows").isNotNull()
+    return transactions.join(today, keys, "left").select(
+        *[
+            F.when(found, F.col(f"_{c}")).otherwise(F.col(c)).alias(c) if c in amounts else F.col(c)
+            for c in TRANSACTION_COLUMNS
+        ]
+    )
+
+
+def restate_transactions(
+    registrations: DataFrame,
+    purchases: DataFrame,
+    rates: DataFrame,
+    warehouse: Warehouse,
+) -> DataFrame:
+    """Replace the transaction table with one whose amounts follow the given logs and rates.
+
+    The insert-only loads never touch a loaded row, so corrected log lines and
+    revised rates reach it only here.  The KPI row is rebuilt.  Returns the new table.
+    """
+    priced = priced_transactions(purchases, staged_users(registrations), rates)
+    warehouse.replace("transactions", corrected_amounts(warehouse.read("transactions"), priced))
+    transactions = warehouse.read("transactions")
+    warehouse.replace("kpi_summary", kpi_summary(warehouse.read("users"), transactions))
+    return transactions
 
 
 # ---------------------------------------------------------------- namespaces

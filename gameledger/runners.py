@@ -2,17 +2,18 @@
 
 Each function takes a ``SparkSession`` and the folder holding the input
 Parquet tables (``register_log``, ``purchase_log``, ``rate_payloads``,
-``log_lines``, ``player_dim``, ``payment_fact``) and returns the job's result
-as a DataFrame.  Jobs that write tables do so in a fresh folder under the
+``log_lines``, ``player_dim``, ``payment_fact``, and the ``clean_*`` logs that an
+all-or-nothing load accepts) and returns the job's result as a DataFrame.  Jobs that write tables do so in a fresh folder under the
 session's ``spark.checkpoint.dir`` and return what they wrote, read back.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
 from gameledger.operators import approx, checks, cleaning
 from gameledger.plans import models, payers, quality, reports, revenue, warehouse
 from gameledger.plans.warehouse import Warehouse
@@ -158,7 +159,7 @@ def fx_daily_rates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_raw_logs(spark: SparkSession, base_dir: str) -> DataFrame:
     wh = Warehouse(spark, new_run_folder(spark, "ingest_raw_logs"))
-    return warehouse.ingest_raw_logs(_t(spark, base_dir, "log_lines"), wh)
+    return warehouse.ingest_raw_logs(_t(spark, base_dir, "clean_log_lines"), wh)
 
 
 def ingest_raw_logs_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -182,16 +183,17 @@ def seeded_warehouse(spark: SparkSession, base_dir: str, job: str) -> Warehouse:
     )
 
 
-def build_inputs(spark: SparkSession, base_dir: str, wh: Warehouse):
-    fx = warehouse.refresh_fx_rates(
-        _t(spark, base_dir, "rate_payloads"), _t(spark, base_dir, "purchase_log"), wh
-    )
-    return _t(spark, base_dir, "register_log"), _t(spark, base_dir, "purchase_log"), fx
+def build_inputs(spark: SparkSession, base_dir: str, wh: Warehouse, logs=("register_log", "purchase_log")):
+    registrations, purchases = (_t(spark, base_dir, name) for name in logs)
+    fx = warehouse.refresh_fx_rates(_t(spark, base_dir, "rate_payloads"), purchases, wh)
+    return registrations, purchases, fx
 
 
 def warehouse_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All-or-nothing load of the logs that went through checks of their own."""
     wh = seeded_warehouse(spark, base_dir, "warehouse_build")
-    return warehouse.build_warehouse(*build_inputs(spark, base_dir, wh), wh)
+    inputs = build_inputs(spark, base_dir, wh, logs=("clean_register_log", "clean_purchase_log"))
+    return warehouse.build_warehouse(*inputs, wh)
 
 
 def warehouse_build_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -219,6 +221,46 @@ def kpis_from_landed_logs(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def landed_logs_to_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """KPI row after the landed log lines were loaded on top of the existing tables."""
+    wh = seeded_warehouse(spark, base_dir, "landed_logs_to_kpis")
+    return warehouse.load_landed_logs(
+        _t(spark, base_dir, "log_lines"), _t(spark, base_dir, "rate_payloads"), wh
+    )
+
+
+TABLE_NAMES = {"users": "player_dim", "transactions": "payment_fact"}
+
+
+def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    wh = seeded_warehouse(spark, base_dir, "quarantine_summary")
+    warehouse.load_new_rows(*build_inputs(spark, base_dir, wh), wh)
+    return warehouse.quarantine_summary(warehouse.latest_load_report(wh), TABLE_NAMES)
+
+
+def purchase_line_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    wh = seeded_warehouse(spark, base_dir, "purchase_line_reconciliation")
+    registrations, purchases, fx = build_inputs(spark, base_dir, wh)
+    _, judged = warehouse.load_new_rows(registrations, purchases, fx, wh)
+    return quality.purchase_line_reconciliation(purchases, judged)
+
+
+LOAD_CUTOFFS = (dt.datetime(2020, 7, 15), dt.datetime(2020, 8, 15))
+
+
+def load_report_kpis(spark: SparkSession, base_dir: str, cutoffs=LOAD_CUTOFFS) -> DataFrame:
+    """Outcome counts and KPI row of loads that see the logs up to each cut-off, then whole."""
+    wh = seeded_warehouse(spark, base_dir, "load_report_kpis")
+    for run, _ in warehouse.successive_loads(*build_inputs(spark, base_dir, wh), wh, cutoffs):
+        warehouse.record_growth(wh, run)
+    return wh.read("load_growth")
+
+
+def warehouse_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    wh = seeded_warehouse(spark, base_dir, "warehouse_restatement")
+    return warehouse.restate_transactions(*build_inputs(spark, base_dir, wh), wh)
+
+
 def seed_namespace_copy(spark: SparkSession, base_dir: str, namespace: str = "seeded") -> DataFrame:
     location = new_run_folder(spark, f"namespace-{namespace}")
     return warehouse.seed_namespace_copy(

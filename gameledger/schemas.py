@@ -160,4 +160,7 @@ TABLE_SCHEMAS = {
     "log_lines": LOG_LINES,
     "player_dim": USERS,
     "payment_fact": TRANSACTIONS,
+    "clean_register_log": RAW_REGISTRATIONS,
+    "clean_purchase_log": RAW_PURCHASES,
+    "clean_log_lines": LOG_LINES,
 }

@@ -8,8 +8,9 @@ failing the read, and so JSON ``null`` or text rates are skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gameledger.functions.dates import day_of
 from gameledger.sources.json_lines import one_json_value
@@ -17,14 +18,33 @@ from gameledger.sources.json_lines import one_json_value
 DAY_TEXT = r"^\d{4}-\d{2}-\d{2}\z"
 
 
+RESPONSE_FILES = T.StructType(
+    [
+        T.StructField("body", T.StringType()),
+        T.StructField("response_id", T.LongType()),
+        T.StructField("requested_at", T.TimestampNTZType()),
+        T.StructField("status", T.IntegerType()),
+    ]
+)
+
+
+def read_landed_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Rate responses landed as files, one response per file, in the shape the rate jobs take.
+
+    A file holds a response body as it came and lies in folders that state what else
+    is known of the response:
+    ``response_id=<id>/requested_at=<YYYY-MM-DD HH:MM:SS>/status=<HTTP status>/<any name>``
+    (colons as ``%3A``, as Spark names such folders).
+    Each file is read as one record, so a body may run over several lines.  An
+    empty file gives an empty body, which the jobs take as unusable.
+    """
+    return spark.read.schema(RESPONSE_FILES).text(folder, wholetext=True)
+
+
 def _rates_object(payloads: DataFrame) -> DataFrame:
     v = one_json_value(F.col("body"))
     return payloads.select(
-        "response_id",
-        "requested_at",
-        "status",
-        "start_date",
-        "end_date",
+        *[c for c in payloads.columns if c != "body"],
         F.try_variant_get(v, "$.rates", "map<string,variant>").alias("rates"),
     ).withColumn(
         "usable",

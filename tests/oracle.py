@@ -8,7 +8,17 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["register_log", "purchase_log", "rate_payloads", "log_lines", "player_dim", "payment_fact"]
+TABLES = [
+    "register_log",
+    "purchase_log",
+    "rate_payloads",
+    "log_lines",
+    "player_dim",
+    "payment_fact",
+    "clean_register_log",
+    "clean_purchase_log",
+    "clean_log_lines",
+]
 
 
 def _norm(v):
