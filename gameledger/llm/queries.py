@@ -9,10 +9,24 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gameledger.llm import decontaminate, exact_dedup, main_text, mixing, personal_data, quality, repeated_text, simhash, token_files, url_rules
+from gameledger.llm import (
+    collocations,
+    decontaminate,
+    exact_dedup,
+    main_text,
+    mixing,
+    personal_data,
+    quality,
+    ranked_search,
+    repeated_text,
+    secret_scan,
+    simhash,
+    token_files,
+    url_rules,
+)
 from gameledger.llm.common import small_batches
 from gameledger.sources.tables import read_table
 
@@ -34,6 +48,19 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
 
 
+def _span_columns(base_kinds: tuple) -> list[Column]:
+    """The document's id, how many spans each base kind has, a digest of those, and all spans as text."""
+    kinds = [k.name for k in base_kinds]
+    base = F.filter("found", lambda s: s["rank"] < len(kinds))
+    names = F.col("found.name")
+    return [
+        F.col("doc_id"),
+        *((F.size(names) - F.size(F.array_remove(names, k))).cast("long").alias(f"n_{k}") for k in kinds),
+        F.sha2(personal_data.written(base), 256).alias("base_sha256"),
+        personal_data.written(F.col("found")).alias("spans"),
+    ]
+
+
 def repeated_text_removal(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of each document repeats 100 bytes or more from earlier text, and what is left."""
     found = repeated_text.without_repeats(_table(spark, base_dir, "documents"), length=100)
@@ -43,17 +70,13 @@ def repeated_text_removal(spark: SparkSession, base_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data in each document: counts by kind and where it stands."""
     found = personal_data.personal_data(_table(spark, base_dir, "documents").select("doc_id", "text"))
-    kinds = [k.name for k in personal_data.BASE_KINDS]
-    base = F.filter("found", lambda s: s["rank"] < len(kinds))
-    names = F.col("found.name")
-    counts = [(F.size(names) - F.size(F.array_remove(names, k))).cast("long").alias(f"n_{k}") for k in kinds]
-    return found.select(
-        "doc_id",
-        *counts,
-        F.sha2(personal_data.written(base), 256).alias("base_sha256"),
-        personal_data.written(F.col("found")).alias("spans"),
-        F.col("found.score").alias("scores"),
-    )
+    return found.select(*_span_columns(personal_data.BASE_KINDS), F.col("found.score").alias("scores"))
+
+
+def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passwords, keys and tokens in each document: counts by kind and where they stand."""
+    found = secret_scan.find_secrets(_table(spark, base_dir, "documents").select("doc_id", "text"))
+    return found.select(*_span_columns(secret_scan.BASE_RULES))
 
 
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -125,3 +148,14 @@ def token_files_of(docs: DataFrame) -> DataFrame:
 def token_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents as files of token ids, read back."""
     return token_files_of(_table(spark, base_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases of each language whose words hold together most firmly."""
+    return collocations.collocations(_table(spark, base_dir, "documents"))
+
+
+def documents_for_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    docs, items = (_table(spark, base_dir, t) for t in ("documents", "benchmark"))
+    return ranked_search.best_documents(docs, items, best=20)
