@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from gameledger.llm.common import whole_text
 from gameledger.session import staged
 
-BLOCK_WORDS = 4 << 20
+BLOCK_WORDS = 1 << 20
 """Word positions that a task gathers in a block, unless one text has more."""
 
 # A-Z become a-z; marks that end a piece become a byte that no text has; a tab is a space.
