@@ -106,24 +106,25 @@ def _joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             )
 
 
-def _frequent(blocks: DataFrame, keys: dict[str, str], minimum: int) -> DataFrame:
+def _frequent(blocks: DataFrame, keys: dict[str, str], by: list[str], minimum: int) -> DataFrame:
     """Groups that occur ``minimum`` times or more in all blocks, stored with an ``id`` for each.
 
-    ``keys`` names the array in ``blocks`` that holds each key of a group.
+    ``keys`` names the array in ``blocks`` that holds each key of a group, ``by`` all
+    columns that tell groups apart.
     """
     zipped = F.arrays_zip(*(F.col(array).alias(key) for key, array in keys.items()), F.col("counts").alias("n"))
     each = blocks.select("lang", F.inline(zipped)).where(F.col("n") > 0)
-    groups = each.groupBy("lang", *keys).agg(F.sum("n").alias("f")).where(F.col("f") >= minimum)
+    groups = each.groupBy(*by).agg(F.sum("n").alias("f")).where(F.col("f") >= minimum)
     return staged(groups.withColumn("id", F.monotonically_increasing_id()), "frequent")
 
 
-def _with_frequent(blocks: DataFrame, keys: dict[str, str], frequent: DataFrame) -> DataFrame:
+def _with_frequent(blocks: DataFrame, keys: dict[str, str], by: list[str], frequent: DataFrame) -> DataFrame:
     """Add to each block the ``numbers`` of its frequent groups, and their ``ids``."""
     zipped = F.arrays_zip(*(F.col(array).alias(key) for key, array in keys.items()))
     each = blocks.select("block", "lang", F.posexplode(zipped).alias("number", "group"))
     each = each.select("block", "lang", "number", *(F.col(f"group.{key}").alias(key) for key in keys))
     found = (
-        each.join(frequent.select("lang", *keys, "id"), ["lang", *keys])
+        each.join(frequent.select(*by, "id"), by)
         .groupBy("block")
         .agg(F.collect_list(F.struct("number", "id")).alias("found"))
         .select("block", F.col("found.number").alias("numbers"), F.col("found.id").alias("ids"))
@@ -140,15 +141,15 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, minimum: int = 30) -> tu
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), whole_text().alias("text"))
     blocks = staged(texts.mapInPandas(_blocks_of, BLOCKS), "words")
     totals = blocks.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, n: a + n)).alias("n"))
-    keys = {"word": "words"}
-    frequent = _frequent(blocks, keys, minimum)
+    keys, by = {"word": "words"}, ["lang", "word"]
+    frequent = _frequent(blocks, keys, by, minimum)
     phrases = frequent.select("lang", "id", "f", F.array("word").alias("words"))
     found = [phrases]
     for _ in range(longest - 1):
-        blocks = staged(_with_frequent(blocks, keys, frequent).mapInPandas(_joined, PAIRS), "occurrences")
-        keys = {"head": "heads", "tail": "tails"}
-        frequent = _frequent(blocks, keys, minimum)
-        heads = phrases.select(F.col("id").alias("head"), F.col("words").alias("first"))
+        blocks = staged(_with_frequent(blocks, keys, by, frequent).mapInPandas(_joined, PAIRS), "occurrences")
+        keys, by = {"head": "heads", "tail": "tails"}, ["head", "tail"]  # a phrase has one language
+        frequent = _frequent(blocks, keys, by, minimum)
+        heads = phrases.select("lang", F.col("id").alias("head"), F.col("words").alias("first"))
         tails = phrases.select(F.col("id").alias("tail"), F.element_at("words", -1).alias("last"))
         named = frequent.join(heads, "head").join(tails, "tail")
         phrases = staged(named.select("lang", "id", "f", F.concat("first", F.array("last")).alias("words")), "phrases")
