@@ -3,8 +3,9 @@
 Frequent phrases are found length by length, by joins over stored tables of
 occurrences.  A block of texts keeps, for every word position in order, the number of
 the frequent phrase that starts there.  Two phrases at adjacent positions make one
-that is a word longer, so a merge of the positions finds all longer occurrences; a
-group-by over all blocks counts them, and only occurrences of frequent groups go on.
+that is a word longer, so a merge of the positions finds all longer occurrences.  Blocks
+send their distinct pairs, packed and dealt by pair, to be counted together; only
+occurrences of frequent pairs go on to the next length.
 """
 
 from __future__ import annotations
@@ -28,7 +29,11 @@ _END = b"\xff"
 _FOLD = bytes(255 if b in b".,;:!?\n\v\f\r" else 32 if b == 9 else b for b in bytes(range(256)).lower())
 
 BLOCKS = "block long, lang string, places binary, words array<string>, counts array<long>"
-PAIRS = "block long, lang string, places binary, heads array<long>, tails array<long>, counts array<long>"
+PAIRS = "block long, places binary, part int, numbers binary, heads binary, tails binary, counts binary"
+COUNTED = "block long, numbers array<int>, ids array<long>, heads array<long>, tails array<long>, f array<long>"
+
+PART_PAIRS = 2 << 20
+"""Pairs of neighbours that are counted together in a task, about."""
 
 
 class _Numbers(dict):
@@ -80,56 +85,78 @@ def _blocks_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield close(lang)
 
 
-def _joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Join each block's frequent phrases at adjacent positions."""
-    for batch in batches:
-        for row in batch.itertuples():
-            ids = np.r_[-1, row.ids]  # number 0 is for phrases that aren't frequent
-            places = np.frombuffer(row.places, np.int32)
-            frequent = np.zeros(places.max(initial=0) + 1, np.int32)
-            frequent[row.numbers] = np.arange(1, len(ids))
-            here = frequent[places]
-            at = np.flatnonzero((here[:-1] > 0) & (here[1:] > 0))
-            groups, number, counts = np.unique(here[at].astype(np.int64) * len(ids) + here[at + 1], return_inverse=True, return_counts=True)
-            longer = np.zeros(len(places), np.int32)
-            longer[at] = number + 1
-            head, tail = np.divmod(groups, len(ids))
-            yield pd.DataFrame(
-                {
-                    "block": [row.block],
-                    "lang": [row.lang],
-                    "places": [longer.tobytes()],
-                    "heads": [np.r_[-1, ids[head]]],
-                    "tails": [np.r_[-1, ids[tail]]],
-                    "counts": [np.r_[0, counts]],
-                }
-            )
-
-
-def _frequent(blocks: DataFrame, keys: dict[str, str], by: list[str], minimum: int) -> DataFrame:
-    """Groups that occur ``minimum`` times or more in all blocks, stored with an ``id`` for each.
-
-    ``keys`` names the array in ``blocks`` that holds each key of a group, ``by`` all
-    columns that tell groups apart.
+def _joined(parts: int):
+    """Join each block's frequent phrases at adjacent positions.
+
+    Gives one row with the places of the longer phrases, and their distinct pairs of
+    phrases with counts, dealt to ``parts`` rows by the pair.
     """
-    zipped = F.arrays_zip(*(F.col(array).alias(key) for key, array in keys.items()), F.col("counts").alias("n"))
-    each = blocks.select("lang", F.inline(zipped)).where(F.col("n") > 0)
-    groups = each.groupBy(*by).agg(F.sum("n").alias("f")).where(F.col("f") >= minimum)
-    return staged(groups.withColumn("id", F.monotonically_increasing_id()), "frequent")
-
-
-def _with_frequent(blocks: DataFrame, keys: dict[str, str], by: list[str], frequent: DataFrame) -> DataFrame:
-    """Add to each block the ``numbers`` of its frequent groups, and their ``ids``."""
-    zipped = F.arrays_zip(*(F.col(array).alias(key) for key, array in keys.items()))
-    each = blocks.select("block", "lang", F.posexplode(zipped).alias("number", "group"))
-    each = each.select("block", "lang", "number", *(F.col(f"group.{key}").alias(key) for key in keys))
-    found = (
-        each.join(frequent.select(*by, "id"), by)
-        .groupBy("block")
-        .agg(F.collect_list(F.struct("number", "id")).alias("found"))
-        .select("block", F.col("found.number").alias("numbers"), F.col("found.id").alias("ids"))
-    )
-    return blocks.select("block", "lang", "places").join(found, "block")
+
+    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                ids = np.r_[-1, row.ids]  # number 0 is for phrases that aren't frequent
+                places = np.frombuffer(row.places, np.int32)
+                frequent = np.zeros(places.max(initial=0) + 1, np.int32)
+                frequent[row.numbers] = np.arange(1, len(ids))
+                here = frequent[places]
+                at = np.flatnonzero((here[:-1] > 0) & (here[1:] > 0))
+                pairs, number, counts = np.unique(here[at].astype(np.int64) * len(ids) + here[at + 1], return_inverse=True, return_counts=True)
+                longer = np.zeros(len(places), np.int32)
+                longer[at] = number + 1
+                head, tail = (ids[x] for x in np.divmod(pairs, len(ids)))
+                part = (head * 1_000_003 + tail) % parts
+                order = np.argsort(part, kind="stable")
+                bounds = np.searchsorted(part[order], np.arange(parts + 1))
+                dealt = [order[a:b] for a, b in zip(bounds, bounds[1:])]
+                rows = [(row.block, longer.tobytes(), -1, None, None, None, None)]
+                for k, own in enumerate(dealt):
+                    if len(own):
+                        columns = (own + 1).astype(np.int32), head[own], tail[own], counts[own].astype(np.int32)
+                        rows.append((row.block, None, k, *(c.tobytes() for c in columns)))
+                yield pd.DataFrame(rows, columns=["block", "places", "part", "numbers", "heads", "tails", "counts"])
+
+    return join
+
+
+def _counted(minimum: int, parts: int):
+    """Add up one part's pairs over all blocks, and number the frequent ones.
+
+    Gives their ids for each block, and one row (``block`` -1) that says what they are.
+    """
+
+    def count(pairs: pd.DataFrame) -> pd.DataFrame:
+        number, head, tail, n = (
+            np.frombuffer(b"".join(pairs[c]), kind)
+            for c, kind in (("numbers", np.int32), ("heads", np.int64), ("tails", np.int64), ("counts", np.int32))
+        )
+        order = np.lexsort((tail, head))
+        first = np.flatnonzero((np.diff(head[order], prepend=-1) != 0) | (np.diff(tail[order], prepend=-1) != 0))
+        f = np.add.reduceat(n[order].astype(np.int64), first)
+        often = f >= minimum
+        own = np.full(len(f), -1)
+        own[often] = np.arange(np.count_nonzero(often)) * parts + int(pairs["part"].iloc[0])
+        ids = np.empty(len(order), np.int64)
+        ids[order] = np.repeat(own, np.diff(np.r_[first, len(order)]))
+        rows, at = [(-1, None, own[often], head[order[first[often]]], tail[order[first[often]]], f[often])], 0
+        for block, size in zip(pairs["block"], pairs["numbers"].map(len) // 4):
+            found = at + np.flatnonzero(ids[at : at + size] >= 0)
+            rows.append((block, number[found], ids[found], None, None, None))
+            at += size
+        return pd.DataFrame(rows, columns=["block", "numbers", "ids", "heads", "tails", "f"])
+
+    return count
+
+
+def _frequent_words(blocks: DataFrame, minimum: int) -> tuple[DataFrame, DataFrame]:
+    """Words that occur ``minimum`` times or more in a language, and each block's with their ids."""
+    each = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("number", "own")).where("number > 0")
+    often = each.groupBy("lang", F.col("own.words").alias("word")).agg(F.sum("own.counts").alias("f")).where(F.col("f") >= minimum)
+    frequent = staged(often.withColumn("id", F.monotonically_increasing_id()), "frequent_words")
+    own = each.select("block", "number", "lang", F.col("own.words").alias("word")).join(frequent, ["lang", "word"])
+    found = own.groupBy("block").agg(F.collect_list(F.struct("number", "id")).alias("found"))
+    phrases = frequent.select("lang", "id", "f", F.array("word").alias("words"))
+    return phrases, found.select("block", F.col("found.number").alias("numbers"), F.col("found.id").alias("ids"))
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 4, minimum: int = 30) -> tuple[DataFrame, DataFrame]:
@@ -141,18 +168,25 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, minimum: int = 30) -> tu
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), whole_text().alias("text"))
     blocks = staged(texts.mapInPandas(_blocks_of, BLOCKS), "words")
     totals = blocks.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, n: a + n)).alias("n"))
-    keys, by = {"word": "words"}, ["lang", "word"]
-    frequent = _frequent(blocks, keys, by, minimum)
-    phrases = frequent.select("lang", "id", "f", F.array("word").alias("words"))
+    parts = (totals.agg(F.sum("n")).first()[0] or 0) // PART_PAIRS + 1
+    phrases, own = _frequent_words(blocks, minimum)
     found = [phrases]
     for _ in range(longest - 1):
-        blocks = staged(_with_frequent(blocks, keys, by, frequent).mapInPandas(_joined, PAIRS), "occurrences")
-        keys, by = {"head": "heads", "tail": "tails"}, ["head", "tail"]  # a phrase has one language
-        frequent = _frequent(blocks, keys, by, minimum)
-        heads = phrases.select("lang", F.col("id").alias("head"), F.col("words").alias("first"))
-        tails = phrases.select(F.col("id").alias("tail"), F.element_at("words", -1).alias("last"))
-        named = frequent.join(heads, "head").join(tails, "tail")
-        phrases = staged(named.select("lang", "id", "f", F.concat("first", F.array("last")).alias("words")), "phrases")
+        joined = staged(blocks.select("block", "places").join(own, "block").mapInPandas(_joined(parts), PAIRS), "occurrences")
+        blocks = joined.where(F.col("part") < 0)
+        pairs = joined.where(F.col("part") >= 0).select("block", "part", "numbers", "heads", "tails", "counts")
+        counted = staged(pairs.groupBy("part").applyInPandas(_counted(minimum, parts), COUNTED), "counted")
+        own = (
+            counted.where(F.col("block") >= 0)
+            .groupBy("block")
+            .agg(F.collect_list(F.struct("numbers", "ids")).alias("found"))
+            .select("block", F.flatten("found.numbers").alias("numbers"), F.flatten("found.ids").alias("ids"))
+        )
+        frequent = counted.where(F.col("block") < 0).select(F.inline(F.arrays_zip("ids", "heads", "tails", "f")))
+        heads = phrases.select("lang", F.col("id").alias("heads"), F.col("words").alias("first"))
+        tails = phrases.select(F.col("id").alias("tails"), F.element_at("words", -1).alias("last"))
+        named = frequent.join(heads, "heads").join(tails, "tails")
+        phrases = staged(named.select("lang", F.col("ids").alias("id"), "f", F.concat("first", F.array("last")).alias("words")), "phrases")
         found.append(phrases)
     every = reduce(DataFrame.unionAll, found)
     return every.select("lang", F.size("words").alias("size"), "words", "f"), totals
