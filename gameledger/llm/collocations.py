@@ -10,6 +10,7 @@ occurrences of frequent pairs go on to the next length.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -36,6 +37,14 @@ PART_PAIRS = 2 << 20
 """Pairs of neighbours that are counted together in a task, about."""
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    return zlib.compress(numbers.tobytes(), 1)
+
+
+def _unpacked(parts: list[bytes], kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(map(zlib.decompress, parts)), kind)
+
+
 class _Numbers(dict):
     """Numbers words from 1, in the order in which they are first asked for."""
 
@@ -70,7 +79,7 @@ def _blocks_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         places = np.concatenate(block.places)
         counts = np.bincount(places, minlength=len(block.numbers))
         words = ["", *(w.decode() for w in list(block.numbers)[1:])]  # number 0 is the end of a piece
-        row = number, lang, places.tobytes(), words, np.r_[0, counts[1:]]
+        row = number, lang, _packed(places), words, np.r_[0, counts[1:]]
         return pd.DataFrame([row], columns=["block", "lang", "places", "words", "counts"])
 
     for batch in batches:
@@ -96,7 +105,7 @@ def _joined(parts: int):
         for batch in batches:
             for row in batch.itertuples():
                 ids = np.r_[-1, row.ids]  # number 0 is for phrases that aren't frequent
-                places = np.frombuffer(row.places, np.int32)
+                places = _unpacked([row.places], np.int32)
                 frequent = np.zeros(places.max(initial=0) + 1, np.int32)
                 frequent[row.numbers] = np.arange(1, len(ids))
                 here = frequent[places]
@@ -109,11 +118,12 @@ def _joined(parts: int):
                 order = np.argsort(part, kind="stable")
                 bounds = np.searchsorted(part[order], np.arange(parts + 1))
                 dealt = [order[a:b] for a, b in zip(bounds, bounds[1:])]
-                rows = [(row.block, longer.tobytes(), -1, None, None, None, None)]
+                rows = [(row.block, _packed(longer), -1, None, None, None, None)]
                 for k, own in enumerate(dealt):
                     if len(own):
-                        columns = (own + 1).astype(np.int32), head[own], tail[own], counts[own].astype(np.int32)
-                        rows.append((row.block, None, k, *(c.tobytes() for c in columns)))
+                        steps = np.diff(own, prepend=-1).astype(np.int32)
+                        columns = steps, head[own], tail[own], counts[own].astype(np.int32)
+                        rows.append((row.block, None, k, *map(_packed, columns)))
                 yield pd.DataFrame(rows, columns=["block", "places", "part", "numbers", "heads", "tails", "counts"])
 
     return join
@@ -126,10 +136,9 @@ def _counted(minimum: int, parts: int):
     """
 
     def count(pairs: pd.DataFrame) -> pd.DataFrame:
-        number, head, tail, n = (
-            np.frombuffer(b"".join(pairs[c]), kind)
-            for c, kind in (("numbers", np.int32), ("heads", np.int64), ("tails", np.int64), ("counts", np.int32))
-        )
+        numbers = [np.cumsum(_unpacked([x], np.int32)) for x in pairs["numbers"]]
+        head, tail = (_unpacked(pairs[c], np.int64) for c in ("heads", "tails"))
+        n = _unpacked(pairs["counts"], np.int32)
         order = np.lexsort((tail, head))
         first = np.flatnonzero((np.diff(head[order], prepend=-1) != 0) | (np.diff(tail[order], prepend=-1) != 0))
         f = np.add.reduceat(n[order].astype(np.int64), first)
@@ -139,10 +148,10 @@ def _counted(minimum: int, parts: int):
         ids = np.empty(len(order), np.int64)
         ids[order] = np.repeat(own, np.diff(np.r_[first, len(order)]))
         rows, at = [(-1, None, own[often], head[order[first[often]]], tail[order[first[often]]], f[often])], 0
-        for block, size in zip(pairs["block"], pairs["numbers"].map(len) // 4):
-            found = at + np.flatnonzero(ids[at : at + size] >= 0)
-            rows.append((block, number[found], ids[found], None, None, None))
-            at += size
+        for block, number in zip(pairs["block"], numbers):
+            own = ids[at : at + len(number)]
+            rows.append((block, number[own >= 0], own[own >= 0], None, None, None))
+            at += len(number)
         return pd.DataFrame(rows, columns=["block", "numbers", "ids", "heads", "tails", "f"])
 
     return count
@@ -151,10 +160,10 @@ def _counted(minimum: int, parts: int):
 def _frequent_words(blocks: DataFrame, minimum: int) -> tuple[DataFrame, DataFrame]:
     """Words that occur ``minimum`` times or more in a language, and each block's with their ids."""
     each = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("number", "own")).where("number > 0")
-    often = each.groupBy("lang", F.col("own.words").alias("word")).agg(F.sum("own.counts").alias("f")).where(F.col("f") >= minimum)
-    frequent = staged(often.withColumn("id", F.monotonically_increasing_id()), "frequent_words")
-    own = each.select("block", "number", "lang", F.col("own.words").alias("word")).join(frequent, ["lang", "word"])
-    found = own.groupBy("block").agg(F.collect_list(F.struct("number", "id")).alias("found"))
+    places = F.collect_list(F.struct("block", "number"))  # a word has one in each block
+    words = each.groupBy("lang", F.col("own.words").alias("word")).agg(F.sum("own.counts").alias("f"), places.alias("places"))
+    frequent = staged(words.where(F.col("f") >= minimum).withColumn("id", F.monotonically_increasing_id()), "frequent_words")
+    found = frequent.select("id", F.inline("places")).groupBy("block").agg(F.collect_list(F.struct("number", "id")).alias("found"))
     phrases = frequent.select("lang", "id", "f", F.array("word").alias("words"))
     return phrases, found.select("block", F.col("found.number").alias("numbers"), F.col("found.id").alias("ids"))
 
