@@ -181,7 +181,7 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, minimum: int = 30) -> tu
     phrases, own = _frequent_words(blocks, minimum)
     found = [phrases]
     for _ in range(longest - 1):
-        joined = staged(blocks.select("block", "places").join(own, "block").mapInPandas(_joined(parts), PAIRS), "occurrences")
+        joined = staged(blocks.select("block", "places").join(own.hint("merge"), "block").mapInPandas(_joined(parts), PAIRS), "occurrences")
         blocks = joined.where(F.col("part") < 0)
         pairs = joined.where(F.col("part") >= 0).select("block", "part", "numbers", "heads", "tails", "counts")
         counted = staged(pairs.groupBy("part").applyInPandas(_counted(minimum, parts), COUNTED), "counted")
