@@ -8,6 +8,8 @@ selection of ``operators.selection`` instead of sorting the group.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -269,3 +271,41 @@ def platform_mismatch_purchases(users: DataFrame, transactions: DataFrame) -> Da
         ("registration_platform", "purchase_platform"),
         include_both_null=True,
     )
+
+
+def active_payers_by_app(transactions: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:
+    """Distinct paying users per app and day, over the last 1, 7 and 30 days.
+
+    A user who paid counts from that day until the span ends or they pay again.  So
+    each purchase day of a user adds one on its day and takes it back on the day it no
+    longer counts, and the sum of both so far is the number of users.  This keeps one
+    row for each user and purchase day, whatever the spans.
+    """
+    day, later = F.col("purchase_date"), F.col("_next")
+    paid = (
+        transactions.where(F.col("datetime").isNotNull() & F.col("user_id").isNotNull())
+        .select("app_name", "user_id", day_of("datetime").alias("purchase_date"))
+        .distinct()
+        .withColumn("_next", F.lead("purchase_date").over(Window.partitionBy("app_name", "user_id").orderBy("purchase_date")))
+    )
+    changes = F.array(
+        F.struct(day.alias("day"), *(F.lit(1).alias(f"_{n}") for n in spans)),
+        *(
+            F.struct(F.least(F.date_add(day, n), later).alias("day"), *(F.lit(-1 if m == n else 0).alias(f"_{m}") for m in spans))
+            for n in spans
+        ),
+    )
+    by_day = (
+        paid.select("app_name", F.inline(changes))
+        .groupBy("app_name", "day")
+        .agg(*(F.sum(f"_{n}").alias(f"_{n}") for n in spans))
+    )
+    # From here on there is at most one row for each app and day.
+    span = paid.groupBy("app_name").agg(F.min("purchase_date").alias("_first"), F.max("purchase_date").alias("_last"))
+    days = span.select("app_name", F.explode(F.sequence("_first", "_last")).alias("day"))
+    so_far = Window.partitionBy("app_name").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return join_null_safe(days, by_day, ["app_name", "day"], "left").select(
+        "app_name",
+        F.col("day").alias("purchase_date"),
+        *(F.sum(F.coalesce(f"_{n}", F.lit(0))).over(so_far).alias(f"payers_{n}d") for n in spans),
+    )

@@ -15,7 +15,7 @@ from gameledger.functions.dates import day_of
 from gameledger.functions.money import sum_money
 from gameledger.operators.joins import stored_lookup
 from gameledger.schemas import PURCHASE_FIELDS, PURCHASE_KEY_FIELDS, USER_COLUMNS
-from gameledger.sources.json_lines import log_name, parse_lines
+from gameledger.sources.json_lines import log_name, parse_lines, well_typed
 from gameledger.schemas import PURCHASE_LOG, REGISTRATION_LOG
 from gameledger.session import staged
 
@@ -330,3 +330,26 @@ def log_file_manifest(lines: DataFrame) -> DataFrame:
             F.max("line_no").alias("max_line_no"),
         )
     )
+
+
+def purchase_arrival_completeness(lines: DataFrame) -> DataFrame:
+    """How much of each purchase day had arrived after each day of waiting for its log files.
+
+    A transaction arrives on the earliest day whose files hold a line of it.
+    """
+    arrived = F.regexp_extract("file_name", r"^[^/]*/(\d{4}-\d{2}-\d{2})/", 1)
+    first = (
+        well_typed(parse_lines(lines, PURCHASE_LOG))
+        .select(day_of("datetime").alias("purchase_date"), "order_transaction_id", F.try_to_date(arrived, "yyyy-MM-dd").alias("_day"))
+        .where("purchase_date IS NOT NULL AND order_transaction_id IS NOT NULL AND _day IS NOT NULL")
+        .groupBy("purchase_date", "order_transaction_id")
+        .agg(F.min("_day").alias("_day"))
+    )
+    delays = first.groupBy("purchase_date", F.date_diff("_day", "purchase_date").alias("delay_days")).agg(
+        F.count(F.lit(1)).alias("transactions")
+    )
+    day = Window.partitionBy("purchase_date")
+    so_far = day.orderBy("delay_days").rowsBetween(Window.unboundedPreceding, 0)
+    return delays.withColumn("arrived_so_far", F.sum("transactions").over(so_far)).withColumn(
+        "share_so_far", F.col("arrived_so_far") / F.sum("transactions").over(day)
+    )

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gameledger.operators import approx, checks, cleaning
-from gameledger.plans import models, payers, quality, reports, revenue, warehouse
+from gameledger.plans import models, payers, periods, quality, reports, revenue, warehouse
 from gameledger.plans.warehouse import Warehouse
 from gameledger.session import new_run_folder, staged
 from gameledger.sources import json_lines, rates
 from gameledger.sources.tables import read_table, table_path
+from gameledger.streaming import first_week, sessions
 from gameledger.streaming import jobs as streams
 from gameledger.schemas import RAW_PURCHASES, RAW_REGISTRATIONS
 
@@ -256,6 +257,15 @@ def load_report_kpis(spark: SparkSession, base_dir: str, cutoffs=LOAD_CUTOFFS) -
     return wh.read("load_growth")
 
 
+def period_kpis_from_new_rows(spark: SparkSession, base_dir: str, cutoffs=LOAD_CUTOFFS) -> DataFrame:
+    """Period totals after the same loads, each added from its new transactions alone."""
+    wh = seeded_warehouse(spark, base_dir, "period_kpis_from_new_rows")
+    periods.add_to_periods(wh, 0, wh.read("transactions"))
+    for run, new in warehouse.successive_loads(*build_inputs(spark, base_dir, wh), wh, cutoffs):
+        periods.add_to_periods(wh, run, new)
+    return periods.period_kpis(wh)
+
+
 def warehouse_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
     wh = seeded_warehouse(spark, base_dir, "warehouse_restatement")
     return warehouse.restate_transactions(*build_inputs(spark, base_dir, wh), wh)
@@ -485,6 +495,14 @@ def log_file_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.log_file_manifest(_t(spark, base_dir, "log_lines"))
 
 
+def purchase_arrival_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.purchase_arrival_completeness(_t(spark, base_dir, "log_lines"))
+
+
+def active_payers_by_app(spark: SparkSession, base_dir: str) -> DataFrame:
+    return payers.active_payers_by_app(_t(spark, base_dir, "payment_fact"))
+
+
 # ------------------------------------------------------------------ approximate
 
 
@@ -595,3 +613,19 @@ def stream_hourly_purchases_watermarked(spark: SparkSession, base_dir: str) -> D
 def stream_first_seen_transaction_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     sink, ckpt = _stream_folder(spark, "stream_first_seen_transaction_ids")
     return streams.run_first_seen_transaction_ids(spark, _purchase_stream(spark, base_dir), sink, ckpt)
+
+
+def stream_purchase_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    sink, ckpt = _stream_folder(spark, "stream_purchase_sessions")
+    return sessions.run_purchase_sessions(spark, _purchase_stream(spark, base_dir), sink, ckpt)
+
+
+def stream_first_week_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both logs land in parts of ascending load order; the streams take each part as it comes."""
+    root = new_run_folder(spark, "stream_first_week_purchases")
+    logs = {"register_log": RAW_REGISTRATIONS, "purchase_log": RAW_PURCHASES}
+    parts = [streams.land_in_load_order(_t(spark, base_dir, name), f"{root}/{name}", blocks=4) for name in logs]
+    for _ in zip(*parts):
+        both = [streams.read_log_stream(spark, f"{root}/{name}", schema) for name, schema in logs.items()]
+        found = first_week.run_first_days(spark, *both, f"{root}/found")
+    return found
