@@ -13,6 +13,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,8 @@ _FOLD = bytes(255 if b in b".,;:!?\n\v\f\r" else 32 if b == 9 else b for b in by
 
 BLOCKS = "block long, lang string, places binary, words array<string>, counts array<long>"
 PAIRS = "block long, places binary, part int, numbers binary, heads binary, tails binary, counts binary"
+WORDS = "block long, lang string, part int, numbers binary, words binary, counts binary"
+COUNTED_WORDS = "block long, numbers array<int>, ids array<long>, langs array<string>, words array<string>, f array<long>"
 COUNTED = "block long, numbers array<int>, ids array<long>, heads array<long>, tails array<long>, f array<long>"
 
 PART_PAIRS = 2 << 20
@@ -46,9 +49,9 @@ def _unpacked(parts: list[bytes], kind: type) -> np.ndarray:
 
 
 class _Numbers(dict):
-    """Numbers words from 1, in the order in which they are first asked for."""
+    """Numbers words in the order in which they are first asked for."""
 
-    def __missing__(self, word: bytes) -> int:
+    def __missing__(self, word: object) -> int:
         self[word] = number = len(self)
         return number
 
@@ -104,10 +107,11 @@ def _joined(parts: int):
     def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                ids = np.r_[-1, row.ids]  # number 0 is for phrases that aren't frequent
+                order = np.argsort(row.ids)
+                ids = np.r_[-1, row.ids[order]]  # number 0 is for phrases that aren't frequent
                 places = _unpacked([row.places], np.int32)
                 frequent = np.zeros(places.max(initial=0) + 1, np.int32)
-                frequent[row.numbers] = np.arange(1, len(ids))
+                frequent[row.numbers[order]] = np.arange(1, len(ids))
                 here = frequent[places]
                 at = np.flatnonzero((here[:-1] > 0) & (here[1:] > 0))
                 pairs, number, counts = np.unique(here[at].astype(np.int64) * len(ids) + here[at + 1], return_inverse=True, return_counts=True)
@@ -122,7 +126,7 @@ def _joined(parts: int):
                 for k, own in enumerate(dealt):
                     if len(own):
                         steps = np.diff(own, prepend=-1).astype(np.int32)
-                        columns = steps, head[own], tail[own], counts[own].astype(np.int32)
+                        columns = steps, np.diff(head[own], prepend=0), tail[own], counts[own].astype(np.int32)
                         rows.append((row.block, None, k, *map(_packed, columns)))
                 yield pd.DataFrame(rows, columns=["block", "places", "part", "numbers", "heads", "tails", "counts"])
 
@@ -137,7 +141,8 @@ def _counted(minimum: int, parts: int):
 
     def count(pairs: pd.DataFrame) -> pd.DataFrame:
         numbers = [np.cumsum(_unpacked([x], np.int32)) for x in pairs["numbers"]]
-        head, tail = (_unpacked(pairs[c], np.int64) for c in ("heads", "tails"))
+        head = np.concatenate([np.cumsum(_unpacked([x], np.int64)) for x in pairs["heads"]])
+        tail = _unpacked(pairs["tails"], np.int64)
         n = _unpacked(pairs["counts"], np.int32)
         order = np.lexsort((tail, head))
         first = np.flatnonzero((np.diff(head[order], prepend=-1) != 0) | (np.diff(tail[order], prepend=-1) != 0))
@@ -157,15 +162,62 @@ def _counted(minimum: int, parts: int):
     return count
 
 
-def _frequent_words(blocks: DataFrame, minimum: int) -> tuple[DataFrame, DataFrame]:
+def _dealt_words(parts: int):
+    """Deal each block's words with their counts to ``parts`` rows."""
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                words = [w.encode() for w in row.words]
+                part = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % parts
+                part[0] = -1  # number 0 is the end of a piece
+                order = np.argsort(part, kind="stable")
+                rows = []
+                for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1)[1:]:
+                    text = zlib.compress(b" ".join([words[k] for k in own.tolist()]), 1)
+                    counts = row.counts[own].astype(np.int32)
+                    rows.append((row.block, row.lang, int(part[own[0]]), _packed(own.astype(np.int32)), text, _packed(counts)))
+                yield pd.DataFrame(rows, columns=["block", "lang", "part", "numbers", "words", "counts"])
+
+    return deal
+
+
+def _counted_words(minimum: int, parts: int):
+    """Add up one part's words over all blocks, by language, and number the frequent ones."""
+
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        codes = _Numbers()
+        each = [
+            np.fromiter(map(codes.__getitem__, zip(repeat(lang), zlib.decompress(words).split(b" "))), np.int64)
+            for lang, words in zip(rows["lang"], rows["words"])
+        ]
+        f = np.zeros(len(codes), np.int64)
+        for code, counts in zip(each, rows["counts"]):
+            f[code] += _unpacked([counts], np.int32)
+        often = f >= minimum
+        ids = np.where(often, np.cumsum(often) * parts + int(rows["part"].iloc[0]), -1)
+        langs, words = zip(*(key for key, good in zip(codes, often.tolist()) if good)) if often.any() else ((), ())
+        found = [(-1, None, ids[often], langs, [w.decode() for w in words], f[often])]
+        for block, code, numbers in zip(rows["block"], each, rows["numbers"]):
+            own = ids[code]
+            found.append((block, _unpacked([numbers], np.int32)[own >= 0], own[own >= 0], None, None, None))
+        return pd.DataFrame(found, columns=["block", "numbers", "ids", "langs", "words", "f"])
+
+    return count
+
+
+def _by_block(counted: DataFrame) -> DataFrame:
+    """Each block's frequent groups: their ``numbers`` in the block and their ``ids``."""
+    found = counted.where(F.col("block") >= 0).groupBy("block").agg(F.collect_list(F.struct("numbers", "ids")).alias("found"))
+    return found.select("block", F.flatten("found.numbers").alias("numbers"), F.flatten("found.ids").alias("ids"))
+
+
+def _frequent_words(blocks: DataFrame, minimum: int, parts: int) -> tuple[DataFrame, DataFrame]:
     """Words that occur ``minimum`` times or more in a language, and each block's with their ids."""
-    each = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("number", "own")).where("number > 0")
-    places = F.collect_list(F.struct("block", "number"))  # a word has one in each block
-    words = each.groupBy("lang", F.col("own.words").alias("word")).agg(F.sum("own.counts").alias("f"), places.alias("places"))
-    frequent = staged(words.where(F.col("f") >= minimum).withColumn("id", F.monotonically_increasing_id()), "frequent_words")
-    found = frequent.select("id", F.inline("places")).groupBy("block").agg(F.collect_list(F.struct("number", "id")).alias("found"))
-    phrases = frequent.select("lang", "id", "f", F.array("word").alias("words"))
-    return phrases, found.select("block", F.col("found.number").alias("numbers"), F.col("found.id").alias("ids"))
+    dealt = blocks.select("block", "lang", "words", "counts").mapInPandas(_dealt_words(parts), WORDS)
+    counted = staged(dealt.groupBy("part").applyInPandas(_counted_words(minimum, parts), COUNTED_WORDS), "counted_words")
+    frequent = counted.where(F.col("block") < 0).select(F.inline(F.arrays_zip("langs", "ids", "words", "f")))
+    return frequent.select(F.col("langs").alias("lang"), F.col("ids").alias("id"), "f", F.array("words").alias("words")), _by_block(counted)
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 4, minimum: int = 30) -> tuple[DataFrame, DataFrame]:
@@ -178,19 +230,14 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, minimum: int = 30) -> tu
     blocks = staged(texts.mapInPandas(_blocks_of, BLOCKS), "words")
     totals = blocks.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, n: a + n)).alias("n"))
     parts = (totals.agg(F.sum("n")).first()[0] or 0) // PART_PAIRS + 1
-    phrases, own = _frequent_words(blocks, minimum)
+    phrases, own = _frequent_words(blocks, minimum, parts)
     found = [phrases]
     for _ in range(longest - 1):
         joined = staged(blocks.select("block", "places").join(own.hint("merge"), "block").mapInPandas(_joined(parts), PAIRS), "occurrences")
         blocks = joined.where(F.col("part") < 0)
         pairs = joined.where(F.col("part") >= 0).select("block", "part", "numbers", "heads", "tails", "counts")
         counted = staged(pairs.groupBy("part").applyInPandas(_counted(minimum, parts), COUNTED), "counted")
-        own = (
-            counted.where(F.col("block") >= 0)
-            .groupBy("block")
-            .agg(F.collect_list(F.struct("numbers", "ids")).alias("found"))
-            .select("block", F.flatten("found.numbers").alias("numbers"), F.flatten("found.ids").alias("ids"))
-        )
+        own = _by_block(counted)
         frequent = counted.where(F.col("block") < 0).select(F.inline(F.arrays_zip("ids", "heads", "tails", "f")))
         heads = phrases.select("lang", F.col("id").alias("heads"), F.col("words").alias("first"))
         tails = phrases.select(F.col("id").alias("tails"), F.element_at("words", -1).alias("last"))
