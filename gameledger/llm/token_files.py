@@ -28,7 +28,8 @@ from gameledger.session import new_run_folder, staged
 
 MANIFEST = "part int, stem string, n_docs long, n_tokens long, width int"
 CACHED_WORDS = 350_000
-"""Words whose ids a worker remembers; it forgets them all when it has more."""
+"""Words whose ids a worker remembers; when it has more, it keeps those that came up again."""
+PROBE = "It's a test, of 3.5 words. Two  spaces\n\tand a line; caf\u00e9s, \u4f60\u597d... done ,"
 
 # Starts a piece that no space precedes (other pieces never start with one); closes a text.
 _FIRST, _END = " ", "  end"
@@ -75,6 +76,17 @@ class WordEncoder:
         self.ids = np.empty(0, self.dtype)
         self.starts = np.empty(0, np.uint32)
         self.lengths = np.empty(0, np.uint32)
+        self.again = np.empty(0, bool)  # whether later texts used a word again
+
+    def forget_rare(self) -> None:
+        """Keep the words that came up again, the oldest if they are over half of the limit."""
+        kept = np.flatnonzero(self.again)[: CACHED_WORDS // 2]
+        words, ids, lengths = list(self.codes), self.spell(kept), self.lengths[kept]
+        self.forget()
+        for code in kept.tolist():
+            self.codes[words[code]] = len(self.codes)
+        self.starts, self.lengths, self.again = np.zeros(len(kept), np.uint32), lengths, np.zeros(len(kept), bool)
+        self.put(np.arange(len(kept)), lengths.astype(np.int64), ids)
 
     def learn(self) -> None:
         """Find the ids of the pieces that were numbered since the last call."""
@@ -122,7 +134,8 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and how many each text has with its end id."""
         if len(self.codes) > CACHED_WORDS:
-            self.forget()
+            self.forget_rare()
+        known = len(self.codes)
         pieces: list[str] = []
         ends = []
         for text in texts:
@@ -133,6 +146,8 @@ class WordEncoder:
             ends.append(len(pieces))
         codes = np.fromiter(map(self.codes.__getitem__, pieces), np.int64, len(pieces))
         self.learn()
+        self.again = np.concatenate([self.again, np.zeros(len(self.codes) - known, bool)])
+        self.again[codes[codes < known]] = True
         total = np.cumsum(self.lengths[codes], dtype=np.int64)
         return self.spell(codes), np.diff(total[np.array(ends, np.int64) - 1], prepend=0)
 
@@ -151,7 +166,7 @@ def write_token_files(
     """Write the ids of every text under ``folder`` and return the manifest.
 
     ``tokenizer_file`` is a byte-level BPE vocabulary of the ``tokenizers``
-    library on the driver; ``end_id`` closes each document.  A missing text
+    library on the driver, others are refused; ``end_id`` closes each document.  A missing text
     counts as empty and gives just the end id.  Repeated ``doc_id`` values each
     keep their row, ordered by text; NULL ids come first.  A retried task writes
     files of its own, and only the manifest says which count.  ``folder`` (by
@@ -161,9 +176,10 @@ def write_token_files(
     folder = folder or new_run_folder(spark, "tokens")
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer_json = f.read()
-    from tokenizers import Tokenizer
-
-    size = Tokenizer.from_str(tokenizer_json).get_vocab_size()
+    probe = WordEncoder(tokenizer_json, end_id)
+    if probe.encode([PROBE])[0].tolist() != [*probe.tokenizer.encode(PROBE, add_special_tokens=False).ids, end_id]:
+        raise ValueError(f"{tokenizer_file} doesn't encode a text word by word, as a byte-level BPE vocabulary does")
+    size = probe.tokenizer.get_vocab_size()
     width = 2 if max(size - 1, end_id) < 1 << 16 else 4
     shared = spark.sparkContext.broadcast(tokenizer_json)
 

@@ -124,7 +124,9 @@ def test_mix_meets_targets(spark, docs, rows, none):
     assert mixing.mix_counts(none).count() == 0
 
 
-def test_token_files_round_trip(spark, docs, rows, none):
+@pytest.mark.parametrize("cached", [350_000, 40])
+def test_token_files_round_trip(spark, docs, rows, none, monkeypatch, cached):
+    monkeypatch.setattr(token_files, "CACHED_WORDS", cached)
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -159,3 +161,26 @@ def test_quality_on_held_out_documents(spark, data_root, docs, none):
     assert scored.agg(right).first()[0] > 0.93
     assert all(0 <= r.score <= 1 for r in quality.quality_scores(docs, network).collect())
     assert quality.quality_scores(none, quality.learn_quality(none, labels)).count() == 0
+
+
+def test_word_cache_keeps_what_comes_up_again(monkeypatch):
+    monkeypatch.setattr(token_files, "CACHED_WORDS", 50)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = token_files.WordEncoder(f.read(), 2)
+    rng = random.Random(1)
+    for _ in range(40):
+        texts = [" ".join(["the", "end.", *(f"w{rng.randint(0, 500)}," for _ in range(8))]) for _ in range(3)]
+        ids, counts = encoder.encode(texts)
+        want = [[*encoder.tokenizer.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+        assert ids.tolist() == sum(want, []) and counts.tolist() == list(map(len, want))
+        assert {" the", "end."} <= set(encoder.codes) and len(encoder.codes) < 50 + 60
+
+
+def test_token_files_refuse_other_tokenizers(spark, none, tmp_path):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    other = Tokenizer(models.WordLevel({"[UNK]": 0, "a": 1}, unk_token="[UNK]"))
+    other.pre_tokenizer = pre_tokenizers.Whitespace()
+    other.save(str(tmp_path / "words.json"))
+    with pytest.raises(ValueError, match="word by word"):
+        token_files.write_token_files(none, str(tmp_path / "words.json"), 0)
