@@ -135,18 +135,23 @@ def exact_duplicates(docs: DataFrame, known: DataFrame | None = None) -> DataFra
     every row ``doc_id``, ``keep_id`` (the document of its group that stays),
     ``group_size``, ``kept`` and ``text_sha256`` (of the text without white
     space).  Missing texts count as empty; a document without an id stays only if
-    its group has no other.
+    its group has no other.  Exactly one row of a group is ``kept``, also where rows are
+    repeated or lack an id; none is if the group's winner is in ``known`` only.  Texts of
+    any length are read whole, and other columns are ignored.
     """
     digests = staged(text_digests(docs), "digests")
     index, buckets = build_index(digests if known is None else text_digests(known))
-    found = staged(look_up(digests, index, buckets), "looked_up")
+    found = staged(look_up(digests, index, buckets).withColumn("row", F.monotonically_increasing_id()), "looked_up")
     new = found.where("keep_id is null").drop("keep_id", "group_size")
     groups = new.groupBy("digest").agg(_winner().alias("keep_id"), F.count("*").alias("group_size"))
     every = found.where("keep_id is not null").unionByName(new.join(groups, "digest"))
+    # Rows may share the id that stays; the longest of them does, whichever was stored first.
+    stays = every.where("doc_id = keep_id").groupBy("digest").agg(F.min(F.struct(-F.col("n_chars"), "row")).alias("first"))
+    every = every.join(stays.select(F.col("first.row").alias("row"), F.lit(True).alias("stays")), "row", "left")
     return every.select(
         own_id(),
         own_id("keep_id"),
         "group_size",
-        (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+        F.coalesce("stays", F.lit(False)).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
