@@ -1,7 +1,7 @@
 """Mix the sources of a corpus to target weights.
 
 The words of each source, document after document, are packed into blocks of
-equal length.  The mix is a list of output shards of equally many slots.  Each
+equal length, shorter ones for a small source.  The mix is a list of output shards of equally many slots.  Each
 shard draws from a multinomial how many of its slots a source gets; a source's
 slots, counted over all shards, walk through its blocks in a pseudorandom order,
 with a new order for each pass.  Draws beyond a source's quota go to the sources
@@ -27,6 +27,9 @@ WEIGHTS = (3.0, 1.0, 2.0)
 MAX_SOURCES = 100_000
 """Sources are planned on the driver, so their number has a limit; more raise an error."""
 
+LEAST_BLOCKS = 64
+"""Blocks that a source is cut into at least, if it has the words, so that it comes near its target."""
+
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -45,7 +48,7 @@ def targets(sizes: np.ndarray, weights: np.ndarray, share: float, most: float) -
         full |= over
 
 
-def quotas(target: np.ndarray, sizes: np.ndarray, block: int) -> np.ndarray:
+def quotas(target: np.ndarray, sizes: np.ndarray, block: np.ndarray) -> np.ndarray:
     """Blocks to take so that the words taken come nearest to the targets."""
     blocks = -(-sizes // block)
     passes = np.floor(target / np.maximum(sizes, 1) + 1e-9).astype(np.int64)
@@ -85,9 +88,10 @@ def plan_mix(
 ) -> tuple[DataFrame, DataFrame]:
     """Decide which blocks of which source fill the mix.
 
-    Returns two tables: the documents (``row``, ``doc_id``, ``source``, ``size`` in
-    words, ``tie``, a hash of the text, ``start`` in its source's words,
-    ``source_size``, ``target`` and ``source_no``) and the slots (``shard``, ``slot``, ``source_no``,
+    ``block`` is the length of a block in words, for all but small sources.  Returns two
+    tables: the documents (``row``, ``doc_id``, ``source``, ``size`` in words, ``tie``, a
+    hash of the text, ``start`` in its source's words, ``source_size``, ``target``,
+    ``source_no`` and ``block_words``, the length of its source's blocks) and the slots (``shard``, ``slot``, ``source_no``,
     ``block``).  NULL is a source of its own, the last one; missing texts are
     empty.  Results depend only on the rows and ``seed``.
     """
@@ -103,16 +107,17 @@ def plan_mix(
     sizes = np.array([r["size"] for r in found], np.int64)
     weights = np.resize(WEIGHTS, len(found))
     target = targets(sizes, weights, share, most)
-    quota = quotas(target, sizes, block)
+    lengths = np.clip(sizes // LEAST_BLOCKS, 1, block)
+    quota = quotas(target, sizes, lengths)
     sources = spark.createDataFrame(
-        [(r["source"], k, int(sizes[k]), float(target[k])) for k, r in enumerate(found)],
-        "source string, source_no int, source_size long, target double",
+        [(r["source"], k, int(sizes[k]), float(target[k]), int(lengths[k])) for k, r in enumerate(found)],
+        "source string, source_no int, source_size long, target double, block_words long",
     )
     same = sized["source"].eqNullSafe(sources["source"])
     placed = sized.join(F.broadcast(sources), same).drop(sources["source"])  # at most MAX_SOURCES rows
     placed = running_total(placed, "size", ["source_no"], ["doc_id", "tie", "row"], "start")
 
-    n_slots, blocks = int(quota.sum()), -(-sizes // block)
+    n_slots, blocks = int(quota.sum()), -(-sizes // lengths)
     shards = -(-n_slots // shard_slots)
     odds = quota / max(n_slots, 1)
 
@@ -152,18 +157,18 @@ def plan_mix(
     return placed, slots
 
 
-def taken_pieces(placed: DataFrame, slots: DataFrame, block: int = 256) -> DataFrame:
+def taken_pieces(placed: DataFrame, slots: DataFrame) -> DataFrame:
     """Join documents and slots by block: one row per document and block it reaches into.
 
     Adds ``first`` and ``words`` (the piece, in words of the document) and
     ``times`` (how often the mix takes it); an empty document has one row with 0.
     """
     times = slots.groupBy("source_no", "block").agg(F.count("*").alias("times"))
-    last = F.expr(f"(start + size - 1) div {block}")
-    reached = F.when(F.col("size") > 0, F.sequence(F.expr(f"start div {block}"), last))
+    last = F.expr("(start + size - 1) div block_words")
+    reached = F.when(F.col("size") > 0, F.sequence(F.expr("start div block_words"), last))
     pieces = placed.withColumn("block", F.explode_outer(reached)).join(times, ["source_no", "block"], "left")
-    begin = F.greatest("start", F.col("block") * block)
-    end = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block)
+    begin = F.greatest("start", F.col("block") * F.col("block_words"))
+    end = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * F.col("block_words"))
     return pieces.select(
         *placed.columns,
         F.coalesce(begin - F.col("start"), F.lit(0)).alias("first"),
@@ -177,10 +182,9 @@ def mix_counts(docs: DataFrame, **settings) -> DataFrame:
 
     Columns: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``.
     """
-    block = settings.setdefault("block", 256)
     placed, slots = plan_mix(docs, **settings)
     row = ["row", "doc_id", "size", "source_size", "target"]
-    taken = taken_pieces(placed, slots, block).groupBy(*row)
+    taken = taken_pieces(placed, slots).groupBy(*row)
     return taken.agg(F.sum(F.col("words") * F.col("times")).alias("taken")).drop("row")
 
 
@@ -191,9 +195,8 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     times; a document that it never takes is left out.  White space between
     words taken together stays as it was.
     """
-    block = settings.setdefault("block", 256)
     placed, slots = plan_mix(docs, **settings)
-    pieces = taken_pieces(placed, slots, block).where("times > 0")
+    pieces = taken_pieces(placed, slots).where("times > 0")
     piece = F.struct("first", "words", "times")
     plans = pieces.groupBy("row", "size", "tie", filled_id()).agg(F.array_sort(F.collect_list(piece)).alias("plan"))
     plans = plans.groupBy("doc_id", "tie").agg(F.collect_list(F.struct("size", "plan")).alias("plans"))

@@ -184,3 +184,23 @@ def test_token_files_refuse_other_tokenizers(spark, none, tmp_path):
     other.save(str(tmp_path / "words.json"))
     with pytest.raises(ValueError, match="word by word"):
         token_files.write_token_files(none, str(tmp_path / "words.json"), 0)
+
+
+def test_small_sources_come_near_their_targets(spark):
+    # Invented sources of 100 words in documents of 10.
+    docs = spark.range(400).selectExpr(
+        "id as doc_id", "repeat('word ', 10) as text", "'en' as lang", "concat('s', id div 10) as source", "50L as n_chars", "'x' as hits"
+    )
+    found = mixing.mix_counts(docs).toPandas().merge(docs.select("doc_id", "source").toPandas())
+    by_source = found.groupby("source").agg({"taken": "sum", "target": "first"})
+    assert len(by_source) == 40 and (by_source.taken - by_source.target).abs().max() <= 1
+    assert (found.taken <= 2 * found["size"]).all()
+
+
+def test_one_row_of_equal_texts_stays(spark):
+    # Invented rows: repeated rows, ids and missing ids.
+    rows = [(1, "a b"), (1, "a b"), (1, "ab"), (2, "ab"), (None, "x"), (None, "x"), (3, "y"), (3, "z"), (None, None), (4, "")]
+    found = exact_dedup.exact_duplicates(spark.createDataFrame([(*r, "own") for r in rows], "doc_id long, text string, kept string"))
+    kept = [r for r in found.collect() if r.kept]
+    assert sorted(str(r.doc_id) for r in kept) == ["1", "3", "3", "4", "None"]
+    assert len({r.text_sha256 for r in kept}) == 5 and found.count() == len(rows)
