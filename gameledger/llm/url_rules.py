@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gameledger.llm.common import free_name
 from gameledger.session import staged
 
 _END, _AFTER = "\x01", "\x02"
@@ -85,9 +86,10 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFra
     at_depth = Window.partitionBy("part", "depth").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     top = F.coalesce(F.last("opens", ignorenulls=True).over(at_depth), F.col("inherited"))
     judged = deep.join(left_open, ["part", "depth"]).withColumn("top", top).where("turn = 2 and depth > 0")
-    judged = judged.groupBy("host", "path").agg(F.max("top").alias("top"))
+    found = free_name(pages, "found")
+    judged = judged.groupBy("host", "path").agg(F.max("top").alias(found))
     return (
         pages.join(judged, ["host", "path"], "left")
-        .withColumns({"rule": F.col("top.rule"), "verdict": F.coalesce("top.verdict", F.lit(default))})
-        .drop("top")
+        .withColumns({"rule": F.col(f"{found}.rule"), "verdict": F.coalesce(f"{found}.verdict", F.lit(default))})
+        .drop(found)
     )
