@@ -4,14 +4,20 @@
 the stage before it kept, and the folder of input tables, and returns documents
 with the same columns; the last returns where each document lies in the written
 token files.  ``run`` applies them all to the ``documents`` table.
+
+Every stage takes texts of any length and any further columns.  A missing text counts
+as an empty one, which the classifier scores like any other; documents without words
+are near duplicates of each other, and the mix leaves them out.  Of repeated rows one
+stays.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gameledger.llm import decontaminate, mixing, quality, queries, simhash
-from gameledger.llm.common import small_batches
+from gameledger.llm.common import free_name, small_batches
 from gameledger.session import staged
 from gameledger.sources.tables import read_table
 
@@ -20,8 +26,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Drop the documents that the quality classifier rejects."""
     small_batches(spark)
     network = quality.learn_quality(docs, read_table(spark, sf_dir, "labels"))
-    scored = quality.quality_scores(docs, network)
-    return scored.where(scored["score"] >= queries.PASSING_SCORE).select(*docs.columns)
+    own = free_name(docs, "own_score")  # the documents may bring a score of their own
+    scored = quality.quality_scores(docs.withColumnRenamed("score", own), network)
+    good = scored.where(F.col("score") >= queries.PASSING_SCORE)
+    return good.drop("score").withColumnRenamed(own, "score").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
