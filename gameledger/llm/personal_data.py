@@ -105,6 +105,8 @@ CONTEXT_CHARS = 40
 CONTEXT_ADDS = 0.25
 ACCEPTED = 0.5
 """Score that a span of MORE_KINDS needs; spans of BASE_KINDS always stay."""
+GROUP = 250
+"""Spans of one text that are put in place together."""
 
 
 def spans_of(text: Column, kind: Kind, rank: int) -> Column:
@@ -128,7 +130,23 @@ def spans_of(text: Column, kind: Kind, rank: int) -> Column:
         after = F.substring(F.concat(before, pair["hit"]), -CONTEXT_CHARS, CONTEXT_CHARS)
         return F.struct(end.alias("at"), after.alias("before"), spans.alias("spans"))
 
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), empty.alias("spans")), place)["spans"]
+    def state_of(at: Column, before: Column, spans: Column) -> Column:
+        return F.struct(at.alias("at"), before.alias("before"), spans.alias("spans"))
+
+    def place_all(pairs: Column) -> Column:
+        # Each span copies those of its group only, so a text may have any number of them.
+        def place_group(state: Column, first: Column) -> Column:
+            return F.aggregate(
+                F.slice(pairs, first, F.lit(GROUP)),
+                state_of(state["at"], state["before"], empty),
+                place,
+                lambda end: state_of(end["at"], end["before"], F.concat(state["spans"], end["spans"])),
+            )
+
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(pairs), F.lit(1)), F.lit(GROUP))
+        return F.aggregate(firsts, state_of(F.lit(0), F.lit(""), empty), place_group)["spans"]
+
+    return F.transform(F.array(pairs), place_all)[0]  # as a variable, the pairs are computed once
 
 
 def personal_data(docs: DataFrame) -> DataFrame:

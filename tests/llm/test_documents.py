@@ -152,6 +152,45 @@ def test_personal_data(spark, none):
     assert personal_data.personal_data(none).count() == 0
 
 
+def luhn(number):
+    doubled = [int(d) * (1 + k % 2) for k, d in enumerate(reversed(number))]
+    return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+
+def test_personal_data_by_plain_patterns(spark):
+    # Invented texts of random pieces of addresses and numbers, one with very many of them.
+    rng = random.Random(6)
+    pieces = ["a", "B.", "@", "a@b.c", "x-1.org", ".", "-", " ", " ", "+", "+3", "(0)", "1.2.3.4", "256", "7", "00", "4111 1111 1111 111", "4", "1", "é", "😀"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 40))) for _ in range(600)] + ["".join(rng.choices(pieces, k=20_000))]
+    digits = lambda found: re.sub("[^0-9]", "", found)
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda x: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda x: all(int(part) <= 255 for part in x.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda x: 12 <= len(digits(x)) <= 19 and luhn(digits(x))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda x: 9 <= len(digits(x)) <= 15),
+    }
+    found = personal_data.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    seen = dict.fromkeys(kinds, 0)
+    for r in found.collect():
+        want = [(m.start(), k, m.end(), name) for k, (name, (pattern, check)) in enumerate(kinds.items()) for m in re.finditer(pattern, r.text) if check(m[0])]
+        assert [tuple(s)[:4] for s in r.found if s.name in kinds] == sorted(want)
+        for *_, name in want:
+            seen[name] += 1
+    assert min(seen.values()) > personal_data.GROUP / 5 and max(seen.values()) > 2 * personal_data.GROUP
+
+
+def test_fingerprint_by_counting_bits():
+    import xxhash
+
+    rng = random.Random(7)
+    for text in ["", " \n", "One", "one TWO", "a b a b a b a b", *(" ".join(rng.choices(["A", "b", "É", "\u00a0", "d.\t"], k=30)) for _ in range(50))]:
+        words = re.findall("[^\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        shingles = [" ".join(words[k : k + 3]) for k in range(max(len(words) - 2, min(len(words), 1)))]
+        hashes = [xxhash.xxh64(s.encode(), seed=42).intdigest() for s in shingles]
+        want = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        assert simhash.fingerprint(text, 3) & (1 << 64) - 1 == want
+
+
 def test_quality_on_held_out_documents(spark, data_root, docs, none):
     tables = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     documents, labels = tables
