@@ -96,11 +96,11 @@ def one_json_value(text: Column) -> Column:
     """The text as a VARIANT if it is exactly one JSON value, else NULL.
 
     The parser stops after the first value, so text behind it shows only where it
-    breaks an array and an object around it.
+    breaks an array and an object around it.  The value is then taken out of the array.
     """
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return F.when(listed.isNotNull() & named.isNotNull(), F.try_parse_json(text))
+    return F.variant_get(F.when(named.isNotNull(), listed), "$[0]", "variant")
 
 
 def log_name(file_name: Column) -> Column:
