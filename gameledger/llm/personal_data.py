@@ -154,8 +154,9 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
     A span is (``start``, ``rank`` of its kind, ``end``, ``name``, ``score``);
     positions count code points and ``end`` is exclusive.  Missing texts have no
-    spans.  Spans of different kinds may overlap.  Other columns stay; an own
-    column ``found`` is replaced.
+    spans.  Spans of different kinds may overlap.  Texts are read whole, however
+    long they are or many spans they have, and repeated rows are all returned.
+    Other columns stay; an own column ``found`` is replaced.
     """
     each = [spans_of(whole_text(), kind, k) for k, kind in enumerate(BASE_KINDS + MORE_KINDS)]
     return docs.withColumn("found", F.array_sort(F.concat(*each)))
