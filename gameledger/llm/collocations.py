@@ -1,11 +1,12 @@
 """Mine phrases whose words stand together more often than apart.
 
-Frequent phrases are found length by length, by joins over stored tables of
-occurrences.  A block of texts keeps, for every word position in order, the number of
-the frequent phrase that starts there.  Two phrases at adjacent positions make one
-that is a word longer, so a merge of the positions finds all longer occurrences.  Blocks
-send their distinct pairs, packed and dealt by pair, to be counted together; only
-occurrences of frequent pairs go on to the next length.
+Frequent phrases are found length by length, by joins over a stored table of
+occurrences.  A block of texts keeps the number of the word at every position, in order.
+Two frequent phrases at adjacent positions make one that is a word longer, so a merge
+of the positions finds all longer occurrences.  Blocks send their distinct pairs, packed
+and dealt by pair, to be counted together; only occurrences of frequent pairs go on to
+the next length.  Occurrences of longer phrases are not stored: a block finds them again
+from its words and from the stored numbers of its frequent phrases, which are far fewer.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ _END = b"\xff"
 _FOLD = bytes(255 if b in b".,;:!?\n\v\f\r" else 32 if b == 9 else b for b in bytes(range(256)).lower())
 
 BLOCKS = "block long, lang string, places binary, words array<string>, counts array<long>"
-PAIRS = "block long, places binary, part int, numbers binary, heads binary, tails binary, counts binary"
+PAIRS = "block long, part int, numbers binary, heads binary, tails binary, counts binary"
 WORDS = "block long, lang string, part int, numbers binary, words binary, counts binary"
 COUNTED_WORDS = "block long, numbers array<int>, ids array<long>, langs array<string>, words array<string>, f array<long>"
 COUNTED = "block long, numbers array<int>, ids array<long>, heads array<long>, tails array<long>, f array<long>"
@@ -97,38 +98,50 @@ def _blocks_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield close(lang)
 
 
-def _joined(parts: int):
-    """Join each block's frequent phrases at adjacent positions.
+def _frequent(places: np.ndarray, numbers: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keep the frequent phrases of ``places``, as positions in their sorted ids, which come second."""
+    order = np.argsort(ids)
+    kept = np.zeros(places.max(initial=0) + 1, np.int32)  # number 0 is for phrases that aren't frequent
+    kept[numbers[order]] = np.arange(1, len(ids) + 1)
+    return kept[places], np.r_[-1, ids[order]]
 
-    Gives one row with the places of the longer phrases, and their distinct pairs of
-    phrases with counts, dealt to ``parts`` rows by the pair.
+
+def _adjacent(here: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number the distinct pairs of phrases at adjacent positions, from 1 in ascending order.
+
+    Gives the places of the pairs, the pairs as first * ``size`` + second, and their counts.
+    """
+    at = np.flatnonzero((here[:-1] > 0) & (here[1:] > 0))
+    pairs, number, counts = np.unique(here[at].astype(np.int64) * size + here[at + 1], return_inverse=True, return_counts=True)
+    places = np.zeros(len(here), np.int32)
+    places[at] = number + 1
+    return places, pairs, counts
+
+
+def _joined(length: int, parts: int):
+    """Join each block's frequent phrases of ``length`` words at adjacent positions.
+
+    Gives their distinct pairs with counts, dealt to ``parts`` rows by the pair.
     """
 
     def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in batch.itertuples():
-                order = np.argsort(row.ids)
-                ids = np.r_[-1, row.ids[order]]  # number 0 is for phrases that aren't frequent
-                places = _unpacked([row.places], np.int32)
-                frequent = np.zeros(places.max(initial=0) + 1, np.int32)
-                frequent[row.numbers[order]] = np.arange(1, len(ids))
-                here = frequent[places]
-                at = np.flatnonzero((here[:-1] > 0) & (here[1:] > 0))
-                pairs, number, counts = np.unique(here[at].astype(np.int64) * len(ids) + here[at + 1], return_inverse=True, return_counts=True)
-                longer = np.zeros(len(places), np.int32)
-                longer[at] = number + 1
+            for row in batch.to_dict("records"):
+                places = _unpacked([row["places"]], np.int32)
+                for k in range(1, length + 1):
+                    here, ids = _frequent(places, row[f"numbers{k}"], row[f"ids{k}"])
+                    places, pairs, counts = _adjacent(here, len(ids))
                 head, tail = (ids[x] for x in np.divmod(pairs, len(ids)))
                 part = (head * 1_000_003 + tail) % parts
                 order = np.argsort(part, kind="stable")
                 bounds = np.searchsorted(part[order], np.arange(parts + 1))
-                dealt = [order[a:b] for a, b in zip(bounds, bounds[1:])]
-                rows = [(row.block, _packed(longer), -1, None, None, None, None)]
-                for k, own in enumerate(dealt):
+                rows = []
+                for k, own in enumerate(order[a:b] for a, b in zip(bounds, bounds[1:])):
                     if len(own):
                         steps = np.diff(own, prepend=-1).astype(np.int32)
                         columns = steps, np.diff(head[own], prepend=0), tail[own], counts[own].astype(np.int32)
-                        rows.append((row.block, None, k, *map(_packed, columns)))
-                yield pd.DataFrame(rows, columns=["block", "places", "part", "numbers", "heads", "tails", "counts"])
+                        rows.append((row["block"], k, *map(_packed, columns)))
+                yield pd.DataFrame(rows, columns=["block", "part", "numbers", "heads", "tails", "counts"])
 
     return join
 
@@ -206,18 +219,23 @@ def _counted_words(minimum: int, parts: int):
     return count
 
 
-def _by_block(counted: DataFrame) -> DataFrame:
-    """Each block's frequent groups: their ``numbers`` in the block and their ``ids``."""
-    found = counted.where(F.col("block") >= 0).groupBy("block").agg(F.collect_list(F.struct("numbers", "ids")).alias("found"))
-    return found.select("block", F.flatten("found.numbers").alias("numbers"), F.flatten("found.ids").alias("ids"))
+def _by_block(counted: list[DataFrame]) -> DataFrame:
+    """Each block's frequent phrases of k words: their ``numbersk`` in the block and their ``idsk``."""
+    lengths = range(1, len(counted) + 1)
+    found = reduce(
+        DataFrame.unionAll,
+        [c.where(F.col("block") >= 0).select("block", F.lit(k).alias("length"), F.struct("numbers", "ids").alias("own")) for k, c in zip(lengths, counted)],
+    )
+    lists = found.groupBy("block").agg(*[F.collect_list(F.when(F.col("length") == k, F.col("own"))).alias(f"own{k}") for k in lengths])
+    return lists.select("block", *[F.flatten(f"own{k}.{c}").alias(f"{c}{k}") for k in lengths for c in ("numbers", "ids")])
 
 
 def _frequent_words(blocks: DataFrame, minimum: int, parts: int) -> tuple[DataFrame, DataFrame]:
-    """Words that occur ``minimum`` times or more in a language, and each block's with their ids."""
+    """Words that occur ``minimum`` times or more in a language, and the table that has each block's."""
     dealt = blocks.select("block", "lang", "words", "counts").mapInPandas(_dealt_words(parts), WORDS)
     counted = staged(dealt.groupBy("part").applyInPandas(_counted_words(minimum, parts), COUNTED_WORDS), "counted_words")
     frequent = counted.where(F.col("block") < 0).select(F.inline(F.arrays_zip("langs", "ids", "words", "f")))
-    return frequent.select(F.col("langs").alias("lang"), F.col("ids").alias("id"), "f", F.array("words").alias("words")), _by_block(counted)
+    return frequent.select(F.col("langs").alias("lang"), F.col("ids").alias("id"), "f", F.array("words").alias("words")), counted
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 4, minimum: int = 30) -> tuple[DataFrame, DataFrame]:
@@ -230,14 +248,13 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, minimum: int = 30) -> tu
     blocks = staged(texts.mapInPandas(_blocks_of, BLOCKS), "words")
     totals = blocks.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, n: a + n)).alias("n"))
     parts = (totals.agg(F.sum("n")).first()[0] or 0) // PART_PAIRS + 1
-    phrases, own = _frequent_words(blocks, minimum, parts)
-    found = [phrases]
-    for _ in range(longest - 1):
-        joined = staged(blocks.select("block", "places").join(own.hint("merge"), "block").mapInPandas(_joined(parts), PAIRS), "occurrences")
-        blocks = joined.where(F.col("part") < 0)
-        pairs = joined.where(F.col("part") >= 0).select("block", "part", "numbers", "heads", "tails", "counts")
+    phrases, words = _frequent_words(blocks, minimum, parts)
+    found, every_count = [phrases], [words]
+    for length in range(1, longest):
+        own = _by_block(every_count).hint("merge")
+        pairs = blocks.select("block", "places").join(own, "block").mapInPandas(_joined(length, parts), PAIRS)
         counted = staged(pairs.groupBy("part").applyInPandas(_counted(minimum, parts), COUNTED), "counted")
-        own = _by_block(counted)
+        every_count.append(counted)
         frequent = counted.where(F.col("block") < 0).select(F.inline(F.arrays_zip("ids", "heads", "tails", "f")))
         heads = phrases.select("lang", F.col("id").alias("heads"), F.col("words").alias("first"))
         tails = phrases.select(F.col("id").alias("tails"), F.element_at("words", -1).alias("last"))
