@@ -195,7 +195,8 @@ class Warehouse:
 # ---------------------------------------------------------------- raw ingest
 
 
-def _raw_rows(parsed: DataFrame, fields: list[str]) -> DataFrame:
+def raw_rows(parsed: DataFrame, fields: list[str]) -> DataFrame:
+    """The accepted lines of ``parse_lines`` as rows of a raw table."""
     # The source line id is unique and stable, so reloading the same lines
     # gives the same index and never a second copy.
     return well_typed(parsed).where(F.col("reason").isNull()).select(
@@ -245,8 +246,8 @@ def ingest_raw_logs(lines: DataFrame, warehouse: Warehouse, quarantine: bool = F
             .select("file_name", "line_no", "line", "reason")
         )
         warehouse.replace("quarantine_lines", bad)
-    warehouse.replace("raw_registrations", _raw_rows(parsed[REGISTRATION_LOG], REGISTRATION_FIELDS))
-    warehouse.replace("raw_purchases", _raw_rows(parsed[PURCHASE_LOG], PURCHASE_FIELDS))
+    warehouse.replace("raw_registrations", raw_rows(parsed[REGISTRATION_LOG], REGISTRATION_FIELDS))
+    warehouse.replace("raw_purchases", raw_rows(parsed[PURCHASE_LOG], PURCHASE_FIELDS))
     loaded = (
         warehouse.read("raw_registrations")
         .agg(F.count(F.lit(1)).alias("rows_loaded"))
@@ -400,6 +401,33 @@ def load_new_rows(
     Both are stored tables with a ``reason``: NULL for rows it appended.
     """
     warehouse.ensure_tables()
+    users_flagged, tx_flagged = judge_new_rows(registrations, purchases, rates, warehouse)
+    _append_new_quarantine(
+        warehouse, "quarantine_users", users_flagged.where(F.col("reason").isNotNull())
+    )
+    _append_new_quarantine(
+        warehouse, "quarantine_transactions", tx_flagged.where(F.col("reason").isNotNull())
+    )
+    warehouse.append("users", users_flagged.where(F.col("reason").isNull()).select(*USER_COLUMNS))
+    warehouse.append(
+        "transactions", tx_flagged.where(F.col("reason").isNull()).select(*TRANSACTION_COLUMNS)
+    )
+    _record_load(warehouse, users_flagged, tx_flagged)
+    _finish(warehouse)
+    return users_flagged, tx_flagged
+
+
+def judge_new_rows(
+    registrations: DataFrame,
+    purchases: DataFrame,
+    rates: DataFrame,
+    warehouse: Warehouse,
+) -> tuple[DataFrame, DataFrame]:
+    """New users and transactions with the ``reason`` to set each aside, or NULL; nothing is loaded.
+
+    A transaction's reason depends only on the lines of its id and on the registrations of
+    their users, and a user's only on their own registrations.
+    """
     users = warehouse.read("users")
     transactions = warehouse.read("transactions")
     staged, new_users, new_transactions = _new_rows(
@@ -449,18 +477,6 @@ def load_new_rows(
         .select(*TRANSACTION_COLUMNS, "reason")
     )
     tx_flagged = warehouse.stage(tx_flagged, "transactions_flagged")
-    _append_new_quarantine(
-        warehouse, "quarantine_users", users_flagged.where(F.col("reason").isNotNull())
-    )
-    _append_new_quarantine(
-        warehouse, "quarantine_transactions", tx_flagged.where(F.col("reason").isNotNull())
-    )
-    warehouse.append("users", valid_users)
-    warehouse.append(
-        "transactions", tx_flagged.where(F.col("reason").isNull()).select(*TRANSACTION_COLUMNS)
-    )
-    _record_load(warehouse, users_flagged, tx_flagged)
-    _finish(warehouse)
     return users_flagged, tx_flagged
 
 

@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gameledger.operators import approx, checks, cleaning
-from gameledger.plans import models, payers, periods, quality, reports, revenue, warehouse
+from gameledger.plans import history, models, payers, periods, quality, reports, revenue, warehouse
 from gameledger.plans.warehouse import Warehouse
 from gameledger.session import new_run_folder, staged
 from gameledger.sources import json_lines, rates
 from gameledger.sources.tables import read_table, table_path
 from gameledger.streaming import first_week, sessions
 from gameledger.streaming import jobs as streams
-from gameledger.schemas import RAW_PURCHASES, RAW_REGISTRATIONS
+from gameledger.streaming.warehouse import StreamedWarehouse
+from gameledger.schemas import LOG_LINES, RAW_PURCHASES, RAW_REGISTRATIONS
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -499,6 +500,10 @@ def purchase_arrival_completeness(spark: SparkSession, base_dir: str) -> DataFra
     return quality.purchase_arrival_completeness(_t(spark, base_dir, "log_lines"))
 
 
+def player_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.player_history(_t(spark, base_dir, "register_log"), _t(spark, base_dir, "payment_fact"))
+
+
 def active_payers_by_app(spark: SparkSession, base_dir: str) -> DataFrame:
     return payers.active_payers_by_app(_t(spark, base_dir, "payment_fact"))
 
@@ -629,3 +634,13 @@ def stream_first_week_purchases(spark: SparkSession, base_dir: str) -> DataFrame
         both = [streams.read_log_stream(spark, f"{root}/{name}", schema) for name, schema in logs.items()]
         found = first_week.run_first_days(spark, *both, f"{root}/found")
     return found
+
+
+def stream_landed_logs_to_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transactions after both logs landed in three parts, each taken by the stream as it came."""
+    start = seeded_warehouse(spark, base_dir, "stream_landed_logs_to_warehouse")
+    streamed = StreamedWarehouse(start, start.stage(rates.daily_rates(_t(spark, base_dir, "rate_payloads")), "rates"))
+    landing = start.path("landing")
+    for _ in streams.land_in_load_order(_t(spark, base_dir, "log_lines"), landing, blocks=3, order="line_id"):
+        streamed.run(streams.read_log_stream(spark, landing, LOG_LINES), start.path("checkpoint"))
+    return streamed.transactions()
