@@ -2,9 +2,10 @@
 
 Pages of a host are sorted by URL path, so neighbours tend to share a template.
 Their lines of text are aligned by a longest common subsequence, and what both
-have is template: menus, notices, footers.  The page's markup then settles what a
-single neighbour cannot: an article element is the main text even where another
-page repeats it, and marked menus, adverts or comments never are.
+have is template: menus, notices, footers.  The other lines are the page's own, and
+the main text is where they stand.  The page's markup then settles what a single
+neighbour cannot: an article with lines of its own is kept whole, even where another
+page repeats some of them, and marked menus, adverts or comments are never main text.
 """
 
 from __future__ import annotations
@@ -173,12 +174,22 @@ def article_place(places: str) -> str | None:
 
 
 def main_lines(texts: str, places: str, neighbour: str | None) -> str:
-    """The main text of a page, given its lines, their places and the lines of its neighbour, if any."""
+    """The main text of a page, given its lines, their places and the lines of its neighbour, if any.
+
+    The article is the main text if it has lines that the neighbour lacks.  One that the
+    neighbour has too is either part of the template or the text of a page that exists
+    twice: it is kept unless the page has more text of its own outside.
+    """
     lines = texts.split("\n")
-    if article := article_place(places):
-        return "\n".join(t for t, place in zip(lines, places) if place == article)
     template = shared_lines(lines, neighbour.split("\n")) if neighbour else ()
-    return "\n".join(t for k, (t, place) in enumerate(zip(lines, places)) if place == OPEN and k not in template)
+    own = [(t, place) for k, (t, place) in enumerate(zip(lines, places)) if k not in template]
+    outside = "\n".join(t for t, place in own if place == OPEN)
+    article = article_place(places)
+    if not article:
+        return outside
+    whole = "\n".join(t for t, place in zip(lines, places) if place == article)
+    repeated = all(place != article for _, place in own)
+    return outside if repeated and len(outside) > len(whole) else whole
 
 
 def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -210,6 +221,7 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
         for row in batch.itertuples():
             part, texts = row.part, zlib.decompress(row.texts).decode()
+            texts = last if texts == last else texts  # copies that wait are held once
             page = row.page_id, row.url, texts, row.places
             if not texts:
                 out.append(decided(page, None))
@@ -227,7 +239,7 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         second = texts
                 earlier = last
             last = texts
-            if earlier is not None or article_place(row.places):
+            if earlier is not None:
                 out.append(decided(page, earlier))
             elif host == first_host:
                 out.append((*page, part, "before", None))

@@ -55,6 +55,20 @@ def test_layout_names_and_broken_tags(html, text):
     assert text_of(html) == text
 
 
+def test_neighbours_tell_articles_from_template(spark):
+    # Made-up site: every page repeats an article element, and its own text stands outside.
+    notice = "<article><p>Read our daily letter</p></article>"
+    own = ["First story, told at length", "Second story, told at length"]
+    pages = [(k, f"http://a.b/{k}", f"<div>Menu</div>{notice}<div>{text}</div>") for k, text in enumerate(own)]
+    # Two copies of an article that differ only in a counter outside it.
+    pages += [(k, f"http://c.d/{k}", f"<article><p>Third story</p><p>Its end</p></article><div>{k}</div>") for k in (2, 3)]
+    # Articles of which some lines are the same.
+    pages += [(k, f"http://e.f/{k}", f"<article><p>Story {k}</p><p>Same line</p></article>") for k in (4, 5)]
+    found = main_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    expected = [*own, *["Third story\nIts end"] * 2, "Story 4\nSame line", "Story 5\nSame line"]
+    assert {r.page_id: r.text for r in found.collect()} == dict(enumerate(expected))
+
+
 @pytest.mark.parametrize("part", ['<a href="x"">', '<a title="', "<a ", "<! ", "<a =", "<script", "<div><i>", "</b>"])
 def test_broken_pages_take_linear_time(part):
     start = time.process_time()
