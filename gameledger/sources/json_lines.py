@@ -166,11 +166,13 @@ def parse_lines(lines: DataFrame, log: str) -> DataFrame:
         .when(reduce(lambda a, b: a | b, too_wide), F.lit("width"))
     )
     well_typed_line = ~F.col("blank") & F.col("_object") & F.col("_types_ok")
-    return values.select(
-        *base,
+    # Taking the result out of an array of one row keeps a caller's filter on it behind
+    # the parsing.  Spark would otherwise copy the parsing into the filter for each use.
+    result = F.struct(
         reason.cast("string").alias("reason"),
         *[F.when(well_typed_line, F.col(f"_f_{n}")).alias(n) for n in fields],
     )
+    return values.select(*base, F.inline(F.array(result)))
 
 
 def _width_value(name: str, value: Column) -> Column:

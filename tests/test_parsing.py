@@ -113,3 +113,9 @@ def test_only_one_whole_object_is_accepted(spark):
     lines = spark.createDataFrame([(k, REG, k, x) for k, x in enumerate(bad)], LOG_LINES)
     assert parse_register_lines(lines).count() == 0
     assert {r.reason for r in parse_lines(lines, "log_user_register").collect()} == {"malformed", "type"}
+
+
+def test_the_parsing_is_not_repeated_in_a_filter(spark, capsys):
+    parse_purchase_lines(_lines(spark)).explain("extended")
+    optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert optimized.count("parseJson") == 2  # the line in an array and in an object
