@@ -167,12 +167,19 @@ def priced_transactions(
     staged: DataFrame,
     rates: DataFrame,
     asof_days: int | None = None,
+    loaded: DataFrame | None = None,
 ) -> DataFrame:
     """Clean purchases in the transaction table's shape, priced in dollars.
 
     With ``asof_days`` set, a day without a rate falls back to the newest
-    rate of the same currency up to that many days earlier.
+    rate of the same currency up to that many days earlier.  With ``loaded``, lines
+    whose transaction id and user that table holds together are left out.
     """
     offered = rates if asof_days is None else asof_rates(rates, asof_days)
-    merged = merge_identical_lines(normalise_purchases(backfill_platform(purchases, staged)))
-    return price_lines(merged, rate_lookup(offered))
+    lines = normalise_purchases(backfill_platform(purchases, staged))
+    if loaded is not None:
+        # Merged lines agree in both keys, so what one shuffle by them brings together
+        # can be looked up and merged in place.
+        keys = ["order_transaction_id", "user_id"]
+        lines = lines.join(loaded.select(*keys), keys, "left_anti")
+    return price_lines(merge_identical_lines(lines), rate_lookup(offered))

@@ -303,13 +303,8 @@ def refresh_fx_rates(payloads: DataFrame, purchases: DataFrame, warehouse: Wareh
 
 def _new_rows(warehouse, registrations, purchases, rates, users, transactions):
     staged = warehouse.stage(staged_users(registrations), "staged_users")
-    priced = priced_transactions(purchases, staged, rates)
     new_users = staged.join(users.select("user_id"), "user_id", "left_anti")
-    new_transactions = priced.join(
-        transactions.select("order_transaction_id", "user_id"),
-        ["order_transaction_id", "user_id"],
-        "left_anti",
-    ).select(*TRANSACTION_COLUMNS)
+    new_transactions = priced_transactions(purchases, staged, rates, loaded=transactions)
     return staged, new_users, new_transactions
 
 

@@ -6,8 +6,11 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from gameledger.operators.cleaning import priced_transactions
 from gameledger.plans.warehouse import Warehouse, build_warehouse_quarantine
+from gameledger.schemas import FX_RATES, RAW_PURCHASES, STAGED_USERS
 from tests import golden
 
 T = dt.datetime
@@ -89,3 +92,15 @@ def test_load_over_base_tables_leaves_them_untouched(spark, tmp_path):
     assert spark.read.parquet(base_tx).count() == 1
     assert sorted(r.order_transaction_id for r in wh.read("transactions").collect()) == ["t1", "t10", "t2", "t99"]
     assert sorted(r.user_id for r in wh.read("users").collect()) == ["", "u1", "u2", "u4", "u9"]
+
+
+def test_loaded_purchase_lines_are_left_out_before_merging(spark):
+    # Made-up purchases: two lines of a loaded transaction, its id with another user, a new one.
+    lines = [(1, "t1", "u1", 1.0), (2, "t1", "u1", 2.0), (3, "t1", "u2", 4.0), (4, "t2", "u1", 8.0), (5, "t2", "u1", 16.0)]
+    named = spark.createDataFrame(lines, "index long, order_transaction_id string, user_id string, order_amount_gross double")
+    purchases = named.select(*[F.col(f.name) if f.name in named.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_PURCHASES])
+    users = spark.createDataFrame([], STAGED_USERS)
+    rates = spark.createDataFrame([], FX_RATES)
+    loaded = named.where("index = 1")
+    found = priced_transactions(purchases, users, rates, loaded=loaded).collect()
+    assert sorted((r.order_transaction_id, r.user_id, float(r.order_amount_gross)) for r in found) == [("t1", "u2", 4.0), ("t2", "u1", 24.0)]
