@@ -135,3 +135,14 @@ def row_count_check(df: DataFrame, table_name: str, key: str) -> DataFrame:
         "expected",
         (F.col("row_count") == F.col("expected")).alias("passed"),
     )
+
+
+def unique_key(df: DataFrame, key: str) -> bool:
+    """Whether hashes alone prove that every row has a key of its own.
+
+    As many different hashes as rows need as many different keys, and hashes are cheaper
+    to bring together than keys.  False decides nothing: two keys may share a hash.
+    """
+    hashed = F.when(F.col(key).isNotNull(), F.xxhash64(key))
+    rows, hashes = df.agg(F.count(F.lit(1)), F.count_distinct(hashed)).first()
+    return rows == hashes

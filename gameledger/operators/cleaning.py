@@ -9,6 +9,8 @@ merged amount to US dollars with the rate of its day.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,18 +105,42 @@ def backfill_platform(purchases: DataFrame, staged: DataFrame) -> DataFrame:
     return rest.unionByName(filled)
 
 
-def merge_identical_lines(purchases: DataFrame) -> DataFrame:
-    """One line per combination of the eleven non-amount fields, amounts summed.
+def merge_identical_lines(purchases: DataFrame, *also: str) -> DataFrame:
+    """One line per combination of the eleven non-amount fields (and ``also``), amounts summed.
 
     NULLs compare equal; the sum skips NULL amounts and is NULL if all are.
     Hashing on all eleven fields spreads a busy user over every partition,
     and the partial aggregate merges repeats before the shuffle.
     """
-    return purchases.groupBy(*PURCHASE_KEY_FIELDS).agg(
+    return purchases.groupBy(*PURCHASE_KEY_FIELDS, *also).agg(
         F.sum("order_amount_gross").alias("order_amount_gross")
     )
 
 
+def unseen_transactions(lines: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Merged lines whose transaction id and user ``loaded`` does not hold together.
+
+    ``rows_of_id`` counts the rows that would hold the transaction id if all of them were
+    added.  Lines and loaded keys meet by transaction id in one shuffle; merging, looking
+    up and counting then happen in place.
+    """
+    keys = ["order_transaction_id", "user_id"]
+    held = loaded.select(*keys, F.lit(True).alias("_loaded"))
+    merged = merge_identical_lines(
+        lines.withColumn("_loaded", F.lit(False))
+        .unionByName(held, allowMissingColumns=True)
+        .repartition("order_transaction_id"),
+        "_loaded",
+    )
+    return (
+        merged.withColumn("_held", F.bool_or("_loaded").over(Window.partitionBy(*keys)))
+        .where(F.col("_loaded") | ~F.col("_held"))
+        .withColumn("rows_of_id", F.count(F.lit(1)).over(Window.partitionBy("order_transaction_id")))
+        .where(~F.col("_loaded"))
+        .drop("_loaded", "_held")
+    )
+
+
 def asof_rates(rates: DataFrame, max_days_back: int = 7) -> DataFrame:
     """Rate per (currency, day) falling back to the newest rate up to N days earlier.
 
@@ -141,11 +167,11 @@ def rate_lookup(rates: DataFrame) -> DataFrame:
     return stored_lookup(rates.select("currency", "rate_date", money("rate").alias("rate")))
 
 
-def price_lines(merged: DataFrame, lookup: DataFrame) -> DataFrame:
+def price_lines(merged: DataFrame, lookup: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Round merged amounts to cents and convert them with the rate of their day.
 
     ``lookup`` comes from ``rate_lookup``.  No rate, time or amount gives NULL
-    dollars; a rate rounding to zero fails the job.
+    dollars; a rate rounding to zero fails the job.  Columns named in ``keep`` stay.
     """
     joined = merged.withColumn("rate_date", day_of("datetime")).join(
         lookup, ["currency", "rate_date"], "left"
@@ -158,7 +184,8 @@ def price_lines(merged: DataFrame, lookup: DataFrame) -> DataFrame:
             if c == "order_amount_gross_dollar"
             else F.col(c)
             for c in TRANSACTION_COLUMNS
-        ]
+        ],
+        *keep,
     )
 
 
