@@ -4,18 +4,24 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gameledger.functions.dates import day_of, wall_clock
-from gameledger.streaming.jobs import keyed_purchases, run_available, wall_clock_instant
+from gameledger.streaming.jobs import instant_wall_clock, keyed_purchases, run_available, wall_clock_instant
 from gameledger.streaming.sinks import KeyedChangelog
 
 MATCHES = T.StructType(
     [
         T.StructField("user_id", T.StringType()),
         T.StructField("register_date", T.DateType()),
+        T.StructField("purchase_date", T.DateType()),
+    ]
+)
+SEEN_PURCHASES = T.StructType(
+    [
+        T.StructField("user_id", T.StringType()),
         T.StructField("order_transaction_id", T.StringType()),
         T.StructField("datetime", T.TimestampNTZType()),
     ]
@@ -29,34 +35,36 @@ SEEN_REGISTRATIONS = T.StructType(
 )
 
 
-def _instant(day: Column) -> Column:
-    return wall_clock_instant(day.cast("timestamp_ntz"))
+def _user_days(lines: DataFrame, name: str, late_days: int) -> DataFrame:
+    """Each day on which a user has a line, once, as ``<name>_user`` and the instant ``<name>_day``."""
+    user, day = f"{name}_user", f"{name}_day"
+    return (
+        lines.where(F.col("user_id").isNotNull() & F.col("datetime").isNotNull())
+        .select(F.col("user_id").alias(user), wall_clock_instant(day_of("datetime").cast("timestamp_ntz")).alias(day))
+        .withWatermark(day, f"{late_days + 1} days")
+        .dropDuplicates([user, day])
+    )
 
 
 def first_days_stream(registrations: DataFrame, purchases: DataFrame, days: int, late_days: int) -> DataFrame:
-    """Purchases with each day on which their user registered, up to ``days`` days before.
+    """Days on which a user bought, with each day up to ``days`` days before on which they registered.
 
-    Only the day of a registration matters, so a user's registrations of one day are one
-    row, and a purchase is offered to the ``days`` + 1 days that it may belong to; both
-    sides then meet on user and day, and a busy user's rows never multiply.  The
-    watermarks let Spark forget a day once only lines over ``late_days`` days late could
-    still match it.
+    Only the days of the lines matter, so a user's lines of one day are one row of the
+    state, and a busy user has no more rows than days.  The watermarks let Spark forget a
+    day once only lines over ``late_days`` days late could still match it.
     """
-    registered = (
-        registrations.where(F.col("user_id").isNotNull() & F.col("datetime").isNotNull())
-        .select(F.col("user_id").alias("registered_user"), _instant(day_of("datetime")).alias("registered_day"))
-        .withWatermark("registered_day", f"{late_days + 1} days")
-        .dropDuplicates(["registered_user", "registered_day"])
+    registered = _user_days(registrations, "registered", late_days)
+    bought = _user_days(keyed_purchases(purchases), "bought", late_days)
+    belongs = (
+        (F.col("registered_user") == F.col("bought_user"))
+        & (F.col("bought_day") >= F.col("registered_day"))
+        & (F.col("bought_day") <= F.col("registered_day") + F.expr(f"INTERVAL {int(days)} DAYS"))
     )
-    offered = (
-        keyed_purchases(purchases)
-        .select("user_id", "order_transaction_id", "datetime", F.explode(F.sequence(F.lit(0), F.lit(days))).alias("_after"))
-        .withColumn("register_date", F.date_sub(day_of("datetime"), F.col("_after")))
-        .withColumn("offered_day", _instant(F.col("register_date")))
-        .withWatermark("offered_day", f"{late_days + 1 + days} days")
+    return registered.join(bought, belongs).select(
+        F.col("bought_user").alias("user_id"),
+        F.to_date(instant_wall_clock("registered_day")).alias("register_date"),
+        F.to_date(instant_wall_clock("bought_day")).alias("purchase_date"),
     )
-    same = (F.col("registered_user") == F.col("user_id")) & (F.col("registered_day") == F.col("offered_day"))
-    return registered.join(offered, same).select(*MATCHES.fieldNames())
 
 
 def run_first_days(
@@ -75,6 +83,7 @@ def run_first_days(
     days older than the newest one of the batches before; late registrations are left out.
     """
     matches = KeyedChangelog(f"{folder}/matches", ["user_id", "register_date"])
+    purchased = KeyedChangelog(f"{folder}/purchases", ["user_id"])
     seen = KeyedChangelog(f"{folder}/registrations", ["register_index"])
 
     def keep(batch: DataFrame, batch_id: int) -> None:
@@ -86,13 +95,23 @@ def run_first_days(
         seen.write_batch(own, batch_id)
 
     run_available(registrations.writeStream.foreachBatch(keep), f"{folder}/checkpoint-registrations")
+    run_available(
+        keyed_purchases(purchases)
+        .select(*SEEN_PURCHASES.fieldNames())
+        .writeStream.foreachBatch(lambda df, batch_id: purchased.write_batch(df, batch_id)),
+        f"{folder}/checkpoint-purchases",
+    )
     found = first_days_stream(registrations, purchases, days, late_days)
     run_available(
         found.writeStream.foreachBatch(lambda df, batch_id: matches.write_batch(df, batch_id)),
         f"{folder}/checkpoint-matches",
     )
-    bought = matches.rows(spark, MATCHES).groupBy("user_id", "register_date").agg(
-        F.count_distinct("order_transaction_id").alias("transactions"), F.min("datetime").alias("first_purchase_at")
+    bought = (
+        purchased.rows(spark, SEEN_PURCHASES)
+        .withColumn("purchase_date", day_of("datetime"))
+        .join(matches.rows(spark, MATCHES).drop("batch"), ["user_id", "purchase_date"])
+        .groupBy("user_id", "register_date")
+        .agg(F.count_distinct("order_transaction_id").alias("transactions"), F.min("datetime").alias("first_purchase_at"))
     )
     lines = seen.rows(spark, SEEN_REGISTRATIONS).withColumn("register_date", day_of("registered_at"))
     return lines.join(bought, ["user_id", "register_date"], "left").select(
