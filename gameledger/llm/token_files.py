@@ -13,7 +13,7 @@ from __future__ import annotations
 import gc
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from itertools import chain
 
 import numpy as np
@@ -37,7 +37,9 @@ _FIRST, _END = " ", "  end"
 # visible, and the others, in order, as the characters from 256 on.
 _VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _ALPHABET = {b: chr(256 + k) for k, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+_SPACE = _ALPHABET[32]
 _BEYOND_LATIN = "\u0250"
+_MARKS = {".", ","}
 _BEFORE_WORD = re.compile(r" (?=\S)")
 _LOOSE_SPACE = re.compile(r" (?!\S)")
 
@@ -69,6 +71,10 @@ class WordEncoder:
         self.end_id = end_id
         largest = max(self.tokenizer.get_vocab_size() - 1, end_id)
         self.dtype = np.dtype(np.uint16 if largest < 1 << 16 else np.uint32)
+        self.merges = Tokenizer(self.tokenizer.model)  # for words spelled in the vocabulary's characters
+        self.together = 1 if getattr(self.tokenizer.model, "ignore_merges", True) else 16  # words of a text
+        self.opens = np.zeros(largest + 1, bool)  # whether a token starts with a space
+        self.opens[[i for token, i in self.tokenizer.get_vocab().items() if token[:1] == _SPACE]] = True
         self.forget()
 
     def forget(self) -> None:
@@ -92,33 +98,52 @@ class WordEncoder:
         """Find the ids of the pieces that were numbered since the last call."""
         codes, new = self.codes, self.codes.new
         at = len(codes) - len(new)
-        whole, marked, pairs, ids, mixed = [], [], [], [], []
-        tokenize, alphabet = self.tokenizer.model.tokenize, _ALPHABET
+        words, spelled, spaced, other, marked, pairs = [], [], [], [], [], []
         for k, piece in enumerate(new):  # grows by words known only with a mark so far
-            spaced = piece[:1] != _FIRST
-            word = piece if spaced else piece[1:]
-            if word.isalpha() and (word.isascii() or max(word) < _BEYOND_LATIN):  # one word for the merges alone
-                if not word.isascii():
-                    word = word.encode().decode("latin-1").translate(alphabet)
-                ids.append([t.id for t in tokenize(alphabet[32] + word if spaced else word)])
-                whole.append(k)
-            elif (bare := piece.rstrip(".,")) != piece and bare[-1:].isalpha():
+            if piece.isalpha() and (piece.isascii() or max(piece) < _BEYOND_LATIN):  # one word for the merges alone
+                words.append(k)
+                spelled.append(piece if piece.isascii() else piece.encode().decode("latin-1").translate(_ALPHABET))
+            elif piece[-1:] in _MARKS and (bare := piece.rstrip(".,"))[-1:].isalpha():
                 marked.append(at + k)
                 pairs += codes[bare], codes[_FIRST + piece[len(bare) :]]
+            elif " " in piece:
+                other.append(k)
             else:
-                mixed.append(k)
-        texts = [new[k][1:] if new[k][:1] == _FIRST else " " + new[k] for k in mixed]
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids += [x.ids if new[k] != _END else [self.end_id] for k, x in zip(mixed, found)]
-        whole += mixed
+                spaced.append(k)
         more = np.zeros(len(new), np.uint32)
         self.starts, self.lengths = (np.concatenate([x, more]) for x in (self.starts, self.lengths))
-        self.put(np.array(whole, np.int64) + at, np.fromiter(map(len, ids), np.int64, len(ids)), np.fromiter(chain.from_iterable(ids), self.dtype))
+        for own, texts, tokenizer, space in (
+            (words, spelled, self.merges, _SPACE),
+            (spaced, [new[k] for k in spaced], self.tokenizer, " "),
+        ):
+            ids, lengths = self.encode_spaced(texts, tokenizer, space)
+            self.put(np.array(own, np.int64) + at, lengths, ids)
+        texts = [new[k][1:] if new[k][:1] == _FIRST else " " + new[k] for k in other]
+        ids, lengths = self.encode_each(texts, self.tokenizer, {i for i, k in enumerate(other) if new[k] == _END})
+        self.put(np.array(other, np.int64) + at, lengths, ids)
         if marked:
             pairs = np.array(pairs)
             self.put(np.array(marked), self.lengths[pairs].reshape(-1, 2).sum(1), self.spell(pairs))
         new.clear()
 
+    def encode_spaced(self, words: list[str], tokenizer, space: str) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of words that a space precedes and none is in, and how many each word has.
+
+        Several words are encoded as one text: the ids that start with a space tell them apart.
+        """
+        texts = [space + space.join(words[k : k + self.together]) for k in range(0, len(words), self.together)]
+        ids, _ = self.encode_each(texts, tokenizer)
+        first = np.flatnonzero(self.opens[ids])
+        if len(first) != len(words) or first[:1].any():  # a vocabulary with other tokens for spaces
+            return self.encode_each([space + w for w in words], tokenizer)
+        return ids, np.diff(first, append=len(ids))
+
+    def encode_each(self, texts: list[str], tokenizer, ends: Container[int] = ()) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of texts, just the end id for those numbered in ``ends``, and how many each text has."""
+        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = [[self.end_id] if k in ends else x.ids for k, x in enumerate(found)]
+        return np.fromiter(chain.from_iterable(ids), self.dtype), np.fromiter(map(len, ids), np.int64, len(ids))
+
     def put(self, codes: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> None:
         self.starts[codes] = len(self.ids) + np.cumsum(lengths) - lengths
         self.lengths[codes] = lengths

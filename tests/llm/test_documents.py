@@ -215,6 +215,23 @@ def test_word_cache_keeps_what_comes_up_again(monkeypatch):
         assert {" the", "end."} <= set(encoder.codes) and len(encoder.codes) < 50 + 60
 
 
+@pytest.mark.parametrize("together", [1, 16])
+def test_words_encoded_together_have_their_own_ids(together):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = token_files.WordEncoder(f.read(), 2)
+    encoder.together = together
+    asked = []
+    each = encoder.encode_each
+    encoder.encode_each = lambda texts, *more: asked.extend(texts) or each(texts, *more)
+    plain = " ".join(f"{a}{b}ing" for a in "abcdefgh" for b in "klmnopqr")
+    # Made up for the test: accents, other scripts, marks, digits and loose white space.
+    texts = [plain, "", " ", "na\u00efve caf\u00e9s, \u00b5 \u0120a \u4f60\u597d. x1 3.5 a\u00a0b \u3000 c", "a  b\n\nc \td. ", "... ,, end.,", "\u0120"]
+    ids, counts = encoder.encode(texts)
+    want = [[*encoder.tokenizer.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+    assert ids.tolist() == sum(want, []) and counts.tolist() == list(map(len, want))
+    assert (len(asked) < len(plain.split())) == (together > 1)
+
+
 def test_token_files_refuse_other_tokenizers(spark, none, tmp_path):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
