@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 import sys
 from types import ModuleType
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -70,7 +72,21 @@ def worker_memory() -> dict:
 
 def forget_words() -> None:
     """Free what the token writer left in this worker, for tasks that need the memory."""
-    worker_memory().pop("encoder", None)
+    if worker_memory().pop("encoder", None):
+        return_free_memory()
+
+
+def return_free_memory() -> None:
+    """Return to the system what this worker has freed.
+
+    A worker outlives its tasks, and the executor may start more of them than it has
+    cores; the allocators would keep the freed memory in each.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux":
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+        if trim:
+            trim(0)
 
 
 def small_batches(spark: SparkSession, rows: int = 1000) -> None:

@@ -11,6 +11,7 @@ the whole corpus is the sum of the parts before it.
 from __future__ import annotations
 
 import gc
+import os
 import re
 import zlib
 from collections.abc import Container, Iterator
@@ -23,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gameledger.llm.common import filled_id, own_id, whole_text, worker_memory
+from gameledger.llm.common import filled_id, own_id, return_free_memory, whole_text, worker_memory
 from gameledger.session import new_run_folder, staged
 
 MANIFEST = "part int, stem string, n_docs long, n_tokens long, width int"
@@ -178,7 +179,12 @@ class WordEncoder:
 
 
 def _encoder(tokenizer_json: str, end_id: int) -> WordEncoder:
-    """The worker's encoder, which keeps the words of earlier tasks."""
+    """The worker's encoder, which keeps the words of earlier tasks.
+
+    It works in the task's own thread: each further thread of the tokenizer would hold memory
+    of its own for as long as the worker lives, and Spark fills the cores with tasks already.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     key, memory = (zlib.crc32(tokenizer_json.encode()), end_id), worker_memory()
     if memory.get("encoder", (None, None))[0] != key:
         memory["encoder"] = key, WordEncoder(tokenizer_json, end_id)
@@ -226,6 +232,7 @@ def write_token_files(
                     n += len(tokens)
                 ids.append(batch["doc_id"].to_numpy(np.int64))
         gc.enable()
+        return_free_memory()
         if ids:
             for end, parts in ((".offsets", offsets), (".docs", ids)):
                 with fs.open_output_stream(f"{path}/{stem}{end}") as out:

@@ -6,6 +6,8 @@ import hashlib
 import os
 import random
 import re
+import subprocess
+import sys
 import zlib
 
 import numpy as np
@@ -232,6 +234,22 @@ def test_words_encoded_together_have_their_own_ids(together):
     assert (len(asked) < len(plain.split())) == (together > 1)
 
 
+def test_a_worker_encodes_without_further_threads():
+    # A new process, since threads that another test started would hide those of the encoder.
+    code = """if True:
+        import os
+        from gameledger.llm import token_files
+        with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+            encoder = token_files._encoder(f.read(), 2)
+        before = len(os.listdir("/proc/self/task"))
+        encoder.encode([" ".join(f"w{k}" for k in range(5000))])
+        print(len(os.listdir("/proc/self/task")) - before)
+    """
+    env = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"} | {"PYTHONPATH": os.pathsep.join(sys.path)}
+    found = subprocess.run([sys.executable, "-c", code], env=env, capture_output=True, text=True, check=True)
+    assert found.stdout.strip() == "0"
+
+
 def test_token_files_refuse_other_tokenizers(spark, none, tmp_path):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
